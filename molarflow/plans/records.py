@@ -141,3 +141,140 @@ def text_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(F.lit("Inference result for "), stem,
                  F.lit(".features.txt: AI detected something based on "),
                  F.col("value")).alias("value"))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+_PARSED_LINES = """
+WITH l AS (SELECT DISTINCT ON (run_id, file_name, line_no) * FROM feature_lines),
+p AS (
+  SELECT *, json_valid(line) AND regexp_matches(line, '^\\s*\\{[\\s\\S]*\\}\\s*$') AS valid
+  FROM l),
+r AS (
+  SELECT run_id, file_name, line_no, written_at, valid,
+         CASE WHEN valid THEN json_extract_string(line, '$.file_path') END AS file_path,
+         CASE WHEN valid THEN json_extract_string(line, '$.processed_info') END AS processed_info,
+         CASE WHEN valid THEN json_extract_string(line, '$.status') END AS status,
+         CASE WHEN valid THEN json_extract_string(line, '$.error_message') END AS error_message
+  FROM p),
+v AS (
+  SELECT *, CASE WHEN NOT valid THEN 'malformed'
+                 WHEN file_path IS NULL OR file_path = '' THEN 'no_path'
+                 WHEN status IS NULL OR status NOT IN ('SUCCESS', 'FAILED') THEN 'bad_status'
+                 ELSE 'ok' END AS verdict
+  FROM r)
+"""
+
+FEATURE_LINE_VALIDATION_SQL = _PARSED_LINES + """
+SELECT run_id, file_name, line_no, file_path, status, verdict FROM v
+"""
+
+RUN_STATUS_REPORT_SQL = _PARSED_LINES + """
+SELECT run_id, count(*) AS lines,
+       count(*) FILTER (WHERE verdict = 'ok' AND status = 'SUCCESS') AS succeeded,
+       count(*) FILTER (WHERE verdict = 'ok' AND status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE verdict <> 'ok') AS quarantined,
+       count(DISTINCT file_path) FILTER (WHERE verdict = 'ok') AS files,
+       max(written_at) AS last_written
+FROM v GROUP BY run_id
+"""
+
+FAILURE_REASONS_SQL = _PARSED_LINES + """
+SELECT error_message, count(*) AS records, count(DISTINCT file_path) AS files
+FROM v WHERE verdict = 'ok' AND status = 'FAILED' GROUP BY error_message
+"""
+
+FEATURES_UPSERT_SQL = _PARSED_LINES + """,
+k AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_path
+    ORDER BY written_at DESC, run_id DESC, file_name DESC, line_no DESC) AS rn
+  FROM v WHERE verdict = 'ok')
+SELECT file_path, processed_info, status, error_message, run_id, written_at
+FROM k WHERE rn = 1
+"""
+
+RESULTS_UPSERT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM result_records WHERE status IS NOT NULL),
+k AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY file_path
+    ORDER BY written_at DESC, run_id DESC, (status = 'SUCCESS') DESC,
+             inference_result DESC NULLS LAST, error_message DESC NULLS LAST) AS rn
+  FROM r)
+SELECT file_path, inference_result, status, error_message, run_id, written_at
+FROM k WHERE rn = 1
+"""
+
+STAGE_RECONCILIATION_SQL = f"""
+WITH f AS ({FEATURES_UPSERT_SQL}), r AS ({RESULTS_UPSERT_SQL})
+SELECT coalesce(f.file_path, r.file_path) AS file_path,
+       f.status AS feature_status, r.status AS result_status,
+       CASE WHEN f.status = 'SUCCESS' AND r.status = 'SUCCESS' THEN 'done'
+            WHEN f.status = 'SUCCESS' THEN 'pending'
+            WHEN r.status = 'SUCCESS' THEN 'orphan_result'
+            ELSE 'failed' END AS state
+FROM f FULL OUTER JOIN r ON f.file_path = r.file_path
+"""
+
+INFERENCE_RESUME_SQL = f"""
+WITH f AS ({FEATURES_UPSERT_SQL}), r AS ({RESULTS_UPSERT_SQL})
+SELECT f.file_path,
+       'AI 推論結果: 針對 ''' || coalesce(f.processed_info, 'None') || ''' 偵測到特定模式。'
+         AS inference_result,
+       'SUCCESS' AS status, NULL::VARCHAR AS error_message
+FROM f LEFT JOIN r ON f.file_path = r.file_path
+WHERE f.status = 'SUCCESS' AND (r.file_path IS NULL OR r.status <> 'SUCCESS')
+"""
+
+INFERENCE_JOB_SQL = _PARSED_LINES + """
+SELECT run_id, file_name, line_no, file_path,
+       'AI 推論結果: 針對 ''' || coalesce(processed_info, 'None') || ''' 偵測到特定模式。'
+         AS inference_result,
+       'SUCCESS' AS status, NULL::VARCHAR AS error_message
+FROM v WHERE status = 'SUCCESS'
+"""
+
+_RAW = """
+WITH raw AS (
+  SELECT DISTINCT path, modification_time, content IS NOT NULL AS readable,
+         octet_length(content) AS n
+  FROM scan_files
+  WHERE starts_with(path, 's3://dentscan-raw-east/data/raw_images/')
+    AND position('/' IN substr(path, length('s3://dentscan-raw-east/data/raw_images/') + 1)) = 0
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+    AND length <> 0)
+"""
+
+PREPROCESS_JOB_SQL = _RAW + """
+SELECT path AS file_path,
+       CASE WHEN readable THEN '檔案已處理。內容長度: ' || n || ' 位元組。' ELSE '處理失敗。' END
+         AS processed_info,
+       CASE WHEN readable THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+       CASE WHEN readable THEN NULL ELSE 'object of type ''NoneType'' has no len()' END
+         AS error_message
+FROM raw
+"""
+
+INCREMENTAL_PREPROCESS_SQL = f"""
+SELECT * FROM ({PREPROCESS_JOB_SQL}) p
+WHERE file_path IN (SELECT path FROM scan_files
+                    WHERE modification_time > TIMESTAMPTZ '2026-01-01 00:00:00+00')
+"""
+
+PREPROCESS_THEN_INFER_SQL = _RAW + """
+SELECT path AS file_path,
+       'AI 推論結果: 針對 ''檔案已處理。內容長度: ' || n || ' 位元組。'' 偵測到特定模式。'
+         AS inference_result,
+       'SUCCESS' AS status, NULL::VARCHAR AS error_message
+FROM raw WHERE readable
+"""
+
+REPROCESS_CANDIDATES_SQL = f"""
+WITH f AS ({FEATURES_UPSERT_SQL}),
+raw AS (SELECT file_path FROM ({PREPROCESS_JOB_SQL}) x)
+SELECT raw.file_path, CASE WHEN f.file_path IS NULL THEN 'missing' ELSE 'failed' END AS reason
+FROM raw LEFT JOIN f ON raw.file_path = f.file_path
+WHERE f.file_path IS NULL OR f.status = 'FAILED'
+"""

@@ -71,3 +71,85 @@ def approx_file_size_quantiles(spark: SparkSession, tables_dir: str
 def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored files whose bytes equal another stored file's."""
     return cat.duplicate_content(read_table(spark, tables_dir, SCAN_FILES))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+_URI_RE = "'^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)/*([^?#]*)'"
+
+SPLIT_OBJECT_URI_SQL = f"""
+SELECT uri,
+       CASE WHEN regexp_matches(uri, {_URI_RE}) THEN regexp_extract(uri, {_URI_RE}, 1) END AS bucket,
+       CASE WHEN regexp_matches(uri, {_URI_RE}) THEN regexp_extract(uri, {_URI_RE}, 2) END AS key
+FROM (SELECT DISTINCT uri FROM required_paths)
+"""
+
+_GRADED = f"""
+WITH req AS (
+  SELECT DISTINCT uri, is_file{{extra}},
+         CASE WHEN regexp_matches(uri, {_URI_RE}) THEN regexp_extract(uri, {_URI_RE}, 1) END AS bucket,
+         CASE WHEN regexp_matches(uri, {_URI_RE}) THEN regexp_extract(uri, {_URI_RE}, 2) END AS key
+  FROM required_paths),
+obj AS (SELECT DISTINCT bucket, key FROM object_inventory),
+g AS (
+  SELECT req.*,
+    CASE WHEN bucket IS NULL THEN 'ERROR'
+         WHEN is_file AND EXISTS (SELECT 1 FROM obj o WHERE o.bucket = req.bucket AND o.key = req.key) THEN 'OK'
+         WHEN is_file THEN 'ERROR'
+         WHEN EXISTS (SELECT 1 FROM obj o WHERE o.bucket = req.bucket AND starts_with(o.key, req.key)) THEN 'OK'
+         ELSE 'WARN' END AS level
+  FROM req)
+"""
+
+PATH_AUDIT_SQL = _GRADED.format(extra="") + """
+SELECT uri, is_file, bucket, key, level, level <> 'ERROR' AS passed FROM g
+"""
+
+AUDIT_SUMMARY_SQL = _GRADED.format(extra="") + """
+SELECT count(*) AS checks, coalesce(bool_and(level <> 'ERROR'), true) AS passed FROM g
+"""
+
+PREFLIGHT_AUDIT_JOB_SQL = _GRADED.format(extra=", job_name") + """
+SELECT job_name, count(*) AS checks,
+       count(*) FILTER (WHERE level = 'ERROR') AS errors,
+       count(*) FILTER (WHERE level = 'WARN') AS warnings,
+       count(*) FILTER (WHERE level = 'ERROR') = 0 AS passed
+FROM g GROUP BY job_name
+"""
+
+INVENTORY_GAPS_SQL = """
+SELECT DISTINCT path, length FROM scan_files
+WHERE path NOT IN (SELECT 's3://' || bucket || '/' || key FROM object_inventory)
+"""
+
+STORAGE_ROLLUP_SQL = """
+WITH o AS (
+  SELECT DISTINCT bucket, key, size,
+         CASE WHEN position('/' IN key) > 0 THEN split_part(key, '/', 1) ELSE key END AS top_prefix
+  FROM object_inventory)
+SELECT bucket, top_prefix, count(*) AS objects, sum(size)::BIGINT AS bytes
+FROM o GROUP BY ROLLUP (bucket, top_prefix)
+"""
+
+_FILE_TYPE = """
+CASE WHEN lower(regexp_extract(path, '([^/]*)$', 1)) LIKE '%.nii.gz' THEN 'nii.gz'
+     WHEN position('.' IN regexp_extract(path, '([^/]*)$', 1)) > 0
+       THEN lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\\.([^.]*)$', 1))
+     ELSE '' END
+"""
+
+FILE_TYPE_SUMMARY_SQL = f"""
+WITH f AS (SELECT DISTINCT path, length, content IS NULL AS null_content FROM scan_files)
+SELECT {_FILE_TYPE} AS file_type, count(*) AS files, sum(length)::BIGINT AS bytes,
+       count(*) FILTER (WHERE null_content) AS null_content,
+       count(*) FILTER (WHERE length = 0) AS zero_byte
+FROM f GROUP BY 1
+"""
+
+DUPLICATE_CONTENT_SQL = """
+WITH f AS (
+  SELECT DISTINCT path, sha256(content) AS h FROM scan_files
+  WHERE content IS NOT NULL AND octet_length(content) >= 1),
+g AS (SELECT h, count(*) AS copies FROM f GROUP BY h HAVING count(*) >= 2)
+SELECT path, f.h AS content_sha256, copies FROM f JOIN g USING (h)
+"""

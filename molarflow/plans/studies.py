@@ -65,3 +65,64 @@ def study_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("patient_id", "cbct_found", "nx", "ny", "nz",
                     "min_value", "max_value", "lower_vertices",
                     "upper_vertices"))
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return.
+
+EXPECTED_STUDY_FILES_SQL = """
+WITH r AS (
+  SELECT DISTINCT patient_id,
+         CASE WHEN base_uri LIKE '%/' THEN base_uri ELSE base_uri || '/' END
+           || patient_id || '/' || patient_id AS b
+  FROM patients)
+SELECT patient_id, 'cbct' AS asset, b || '_cbct/' || patient_id || '_cbct.nii.gz' AS path FROM r
+UNION ALL
+SELECT patient_id, 'lower', b || '_ios/' || patient_id || '_LowerJawScan.stl' FROM r
+UNION ALL
+SELECT patient_id, 'upper', b || '_ios/' || patient_id || '_UpperJawScan.stl' FROM r
+"""
+
+MISSING_ASSETS_SQL = f"""
+WITH e AS ({EXPECTED_STUDY_FILES_SQL})
+SELECT patient_id, asset, path FROM e
+WHERE path NOT IN (SELECT path FROM scan_files)
+"""
+
+STUDY_COMPLETENESS_SQL = f"""
+WITH e AS ({EXPECTED_STUDY_FILES_SQL}),
+f AS (
+  SELECT patient_id, asset,
+         EXISTS (SELECT 1 FROM scan_files s
+                 WHERE s.path = e.path
+                    OR (e.asset = 'cbct' AND s.path = regexp_replace(e.path, '\\.gz$', ''))) AS hit
+  FROM e)
+SELECT patient_id,
+       bool_or(hit) FILTER (WHERE asset = 'cbct') AS has_cbct,
+       bool_or(hit) FILTER (WHERE asset = 'lower') AS has_lower,
+       bool_or(hit) FILTER (WHERE asset = 'upper') AS has_upper,
+       bool_and(hit) AS complete
+FROM f GROUP BY patient_id
+"""
+
+SITE_STORAGE_SQL = """
+WITH files AS (
+  SELECT DISTINCT path, length, regexp_extract(path, '/teeth_data/([^/]+)/', 1) AS pid
+  FROM scan_files WHERE regexp_extract(path, '/teeth_data/([^/]+)/', 1) <> ''),
+people AS (SELECT DISTINCT patient_id, site FROM patients),
+per AS (SELECT pid, count(*) AS files, sum(length) AS bytes FROM files GROUP BY pid)
+SELECT site, count(*) AS patients, coalesce(sum(files), 0)::BIGINT AS files,
+       coalesce(sum(bytes), 0)::BIGINT AS bytes
+FROM people LEFT JOIN per ON per.pid = people.patient_id
+GROUP BY site
+"""
+
+LARGEST_STUDY_FILES_SQL = """
+WITH files AS (
+  SELECT DISTINCT path, length, regexp_extract(path, '/teeth_data/([^/]+)/', 1) AS pid
+  FROM scan_files WHERE regexp_extract(path, '/teeth_data/([^/]+)/', 1) <> ''),
+ranked AS (
+  SELECT pid AS patient_id, path, length,
+         row_number() OVER (PARTITION BY pid ORDER BY length DESC, path ASC) AS rank
+  FROM files)
+SELECT patient_id, rank::INTEGER AS rank, path, length FROM ranked WHERE rank <= 2
+"""
