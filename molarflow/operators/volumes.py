@@ -152,9 +152,11 @@ def _bin_of(v):
 def intensity_histogram(slices: DataFrame) -> DataFrame:
     """Voxels per fixed CT bin per volume; out-of-range values go to the end
     bins and NaN to none.  Counts are made per slice inside the row."""
-    counts = F.array(*[
-        F.size(F.filter("values", lambda v, b=b: ~_isnan(v) & (_bin_of(v) == b)))
-        for b in range(HISTOGRAM_BINS)])
+    def in_bin(b):
+        # A one-argument lambda: Spark reads a second argument as the index.
+        return lambda v: ~_isnan(v) & (_bin_of(v) == b)
+    counts = F.array(*[F.size(F.filter("values", in_bin(b)))
+                       for b in range(HISTOGRAM_BINS)])
     per_slice = slices.select("file_path", F.posexplode(counts).alias("bin", "n"))
     agg = per_slice.groupBy("file_path", "bin").agg(
         F.sum("n").cast("long").alias("voxels"))
@@ -240,7 +242,9 @@ def bone_components(slices: DataFrame, threshold: float = BONE_THRESHOLD
                     ) -> DataFrame:
     """Bone voxels (value >= threshold), their 6-connected groups and the
     size of the largest group per volume."""
-    v = voxels(slices).where(F.col("value") >= F.lit(threshold))
+    # Spark orders NaN above every number, so NaN is excluded explicitly.
+    v = voxels(slices).where((F.col("value") >= F.lit(threshold))
+                             & ~F.isnan("value"))
     node = (F.col("i").cast("long") + F.col("nx").cast("long")
             * (F.col("j").cast("long") + F.col("ny").cast("long")
                * F.col("k").cast("long")))
