@@ -48,7 +48,10 @@ def apply_pose(x: Column, y: Column, z: Column, tx, ty, tz, rx, ry, rz):
 
 
 def clamp(v: Column, limit: float) -> Column:
-    return F.greatest(F.least(v, F.lit(limit)), F.lit(-limit))
+    """v limited to [-limit, limit]; null stays null (``least`` and
+    ``greatest`` skip nulls, so the null case is kept apart)."""
+    return F.when(v.isNotNull(),
+                  F.greatest(F.least(v, F.lit(limit)), F.lit(-limit)))
 
 
 def pose_limit(param: str) -> float:

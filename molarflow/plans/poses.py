@@ -49,10 +49,10 @@ def _pose_sql(where: str = "TRUE") -> str:
     cols = []
     for p in ("tx", "ty", "tz", "rx", "ry", "rz"):
         lim = 100 if p.startswith("t") else 180
-        cols.append(
-            f"coalesce(greatest(least(arg_max(value, (event_time, event_id)) "
-            f"FILTER (WHERE param = '{p}' AND value IS NOT NULL), {lim}), -{lim}), 0)"
-            f"::DOUBLE AS {p}")
+        v = (f"arg_max(value, (event_time, event_id)) "
+             f"FILTER (WHERE param = '{p}' AND value IS NOT NULL)")
+        cols.append(f"CASE WHEN {v} IS NULL THEN 0 ELSE "
+                    f"greatest(least({v}, {lim}), -{lim}) END::DOUBLE AS {p}")
     return (f"SELECT patient_id, jaw, {', '.join(cols)} FROM pose_events "
             f"WHERE {where} GROUP BY patient_id, jaw")
 
@@ -66,9 +66,9 @@ def _history_sql() -> str:
     cols = []
     for p in ("tx", "ty", "tz", "rx", "ry", "rz"):
         lim = 100 if p.startswith("t") else 180
-        cols.append(
-            f"coalesce(greatest(least(last(CASE WHEN param = '{p}' THEN value END "
-            f"IGNORE NULLS) OVER w, {lim}), -{lim}), 0)::DOUBLE AS {p}")
+        v = f"last(CASE WHEN param = '{p}' THEN value END IGNORE NULLS) OVER w"
+        cols.append(f"CASE WHEN {v} IS NULL THEN 0 ELSE "
+                    f"greatest(least({v}, {lim}), -{lim}) END::DOUBLE AS {p}")
     return f"""
 WITH e AS (
   SELECT DISTINCT event_id, patient_id, jaw, event_time, param, value FROM pose_events
