@@ -6,9 +6,9 @@ stage-1 lines, writing into a fresh folder under the shared checkpoint root.
 
 Command lines::
 
-    python -m molarflow.plans.jobs preprocess <raw_folder> <features_folder>
-    python -m molarflow.plans.jobs inference <features_folder> <results_folder>
-    python -m molarflow.plans.jobs both <raw> <features> <results>
+    python -m molarflow.preprocess <raw_folder> <features_folder>
+    python -m molarflow.infer <features_folder> <results_folder>
+    python -m molarflow.plans.jobs <raw> <features> <results>   (both stages)
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json_lines import FEATURE_SCHEMA, RESULT_SCHEMA, parse_record
+from ..functions.json_lines import FEATURE_SCHEMA, RESULT_SCHEMA
 from ..operators import records as rec
 from ..operators.stages import (filter_success, infer_records,
                                 preprocess_counted, preprocess_files)
@@ -141,22 +141,15 @@ def incremental_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> int:
-    usage = ("usage: python -m molarflow.plans.jobs "
-             "preprocess <raw> <features> | inference <features> <results> | "
-             "both <raw> <features> <results>")
-    arity = {"preprocess": 2, "inference": 2, "both": 3}
-    if len(argv) < 1 or argv[0] not in arity or len(argv) - 1 != arity[argv[0]]:
-        print(usage, file=sys.stderr)
+    """Both stages: ``<raw> <features> <results>``."""
+    if len(argv) != 3:
+        print("usage: python -m molarflow.plans.jobs <raw_path> "
+              "<features_path> <results_path>", file=sys.stderr)
         return 1
     from ..session import build_session
-    spark = build_session(app_name=f"molarflow-{argv[0]}")
+    spark = build_session(app_name="molarflow-stages")
     try:
-        if argv[0] == "preprocess":
-            preprocess_folder(spark, argv[1], argv[2])
-        elif argv[0] == "inference":
-            inference_folder(spark, argv[1], argv[2])
-        else:
-            run_both(spark, argv[1], argv[2], argv[3])
+        run_both(spark, *argv)
     finally:
         spark.stop()
     return 0
