@@ -22,24 +22,39 @@ from ..functions.geometry import POSE_PARAMS, clamp, pose_limit
 JAW_KEY = ("patient_id", "jaw")
 
 
-def _latest_struct(param: str) -> F.Column:
-    return F.when((F.col("param") == param) & F.col("value").isNotNull(),
-                  F.struct("event_time", "event_id", "value"))
+def event_order() -> F.Column:
+    """(event_time, event_id) as one decimal(38, 0) that sorts the same way.
+
+    A single fixed-width key lets ``max_by`` run in a hash aggregate with
+    partial aggregation, where a struct key would force a sort aggregate.
+    """
+    def big(n: int) -> F.Column:
+        return F.lit(str(n)).cast("decimal(38,0)")
+    micros = F.unix_micros("event_time").cast("decimal(38,0)")
+    # event_id + 2^63 lies in [0, 2^64), below the 10^20 step of one micro.
+    ident = F.col("event_id").cast("decimal(38,0)") + big(2 ** 63)
+    return (micros * big(10 ** 20) + ident).cast("decimal(38,0)")
+
+
+def _latest_value(param: str) -> F.Column:
+    """The value of the latest event that sets ``param`` (null if none)."""
+    valid = (F.col("param") == param) & F.col("value").isNotNull()
+    return F.max_by(F.col("value"), F.when(valid, event_order()))
 
 
-def _pose_value(latest: F.Column, param: str) -> F.Column:
-    return F.coalesce(clamp(latest["value"], pose_limit(param)), F.lit(0.0))
+def _pose_value(value: F.Column, param: str) -> F.Column:
+    return F.coalesce(clamp(value, pose_limit(param)), F.lit(0.0))
 
 
 def current_pose(events: DataFrame) -> DataFrame:
     """One row per (patient_id, jaw) in the events with its current pose.
 
-    Repeated rows and arrival order do not matter: a max over
+    Repeated rows and arrival order do not matter: the maximum of
     (event_time, event_id) picks the same event either way, so no
     de-duplication shuffle is needed.
     """
     latest = events.groupBy(*JAW_KEY).agg(
-        *[F.max(_latest_struct(p)).alias(p) for p in POSE_PARAMS])
+        *[_latest_value(p).alias(p) for p in POSE_PARAMS])
     return latest.select(*JAW_KEY, *[_pose_value(F.col(p), p).alias(p)
                                      for p in POSE_PARAMS])
 
@@ -76,9 +91,7 @@ def pose_history(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         (F.lag("event_id").over(w_order) == F.col("event_id"))
         .alias("repeat"))
     finals = valid.groupBy(*seg).agg(
-        *[F.max(F.when(F.col("param") == p,
-                       F.struct("event_time", "event_id", "value")))["value"]
-          .alias("end_" + p) for p in POSE_PARAMS])
+        *[_latest_value(p).alias("end_" + p) for p in POSE_PARAMS])
     w_carry = (Window.partitionBy(*JAW_KEY).orderBy("bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = finals.select(

@@ -37,22 +37,27 @@ def build_session(master: str | None = None, app_name: str = "molarflow",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only a local-mode session without one gets a fresh folder of its
-    own; a cluster session without one is an error, because a machine-local
-    folder would not survive the loss of an executor.
+    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
+    without one gets a fresh folder of its own (kept for the application);
+    a cluster session without one is an error, because a machine-local folder
+    would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="molarflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

@@ -63,6 +63,39 @@ def distinct_paths(listing: DataFrame, *columns: str | Column,
     return projected if unique_paths else projected.dropDuplicates(["path"])
 
 
+def drop_path_copies(listing: DataFrame, max_copies: int = 1_000_000
+                     ) -> DataFrame:
+    """Keep one row per path without moving file bodies through a shuffle.
+
+    For a listing read from Parquet, each row has a stable identity (its file
+    and row index).  Only (path, identity) pairs are shuffled to find the
+    copies beyond the first; the copies, counted first, are dropped with a
+    broadcast anti-join, so the bytes stay where they were read.  When there
+    are more than ``max_copies`` copies, or the listing is not a Parquet
+    scan, rows are de-duplicated by a shuffle on the path.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        ident = listing.select(
+            "path", F.col("_metadata.file_path").alias("_mf"),
+            F.col("_metadata.row_index").alias("_mr"))
+    except AnalysisException:
+        return listing.dropDuplicates(["path"])
+    first = ident.groupBy("path").agg(
+        F.min(F.struct("_mf", "_mr")).alias("_first"),
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    copies = (ident.join(first, "path")
+              .where(F.struct("_mf", "_mr") != F.col("_first"))
+              .select("_mf", "_mr"))
+    if copies.limit(max_copies + 1).count() > max_copies:
+        return listing.dropDuplicates(["path"])
+    tagged = listing.withColumns({"_mf": F.col("_metadata.file_path"),
+                                  "_mr": F.col("_metadata.row_index")})
+    return (tagged.join(F.broadcast(copies), ["_mf", "_mr"], "left_anti")
+            .drop("_mf", "_mr"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files as raw text lines with their file and line order."""
     return (spark.read.text(path)

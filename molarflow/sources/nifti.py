@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import FAILED, SUCCESS
+from .files import drop_path_copies
 
 # NIfTI-1 datatype codes and their numpy types:
 # 2 uint8, 4 int16, 8 int32, 16 float32, 64 float64, 256 int8, 512 uint16,
@@ -240,26 +241,29 @@ def _slice_batches(batches):
         yield flush()
 
 
-def volume_files(listing: DataFrame) -> DataFrame:
-    """CT volume files of a listing with their patient id and compression."""
+def volume_files(listing: DataFrame, unique_paths: bool = False
+                 ) -> DataFrame:
+    """CT volume files of a listing with their patient id and compression,
+    one row per path."""
     p = F.col("path")
     g = [F.regexp_extract(p, VOLUME_PATH, i) for i in (1, 2, 3)]
-    return (listing
-            .where(p.rlike(VOLUME_PATH) & (g[0] == g[1]) & (g[1] == g[2]))
-            .select(p.alias("file_path"), g[0].alias("patient_id"),
-                    F.col("content"),
-                    p.endswith(".gz").alias("gzipped")))
+    picked = listing.where(p.rlike(VOLUME_PATH) & (g[0] == g[1])
+                           & (g[1] == g[2]))
+    if not unique_paths:
+        picked = drop_path_copies(picked)
+    return picked.select(p.alias("file_path"), g[0].alias("patient_id"),
+                         F.col("content"), p.endswith(".gz").alias("gzipped"))
 
 
 def volume_slices(listing: DataFrame, unique_paths: bool = False) -> DataFrame:
     """Decode every CT volume of a listing into one row per z-slice.
 
-    Copies of a path are removed before decoding, on the compressed bytes.
+    Copies of a path are dropped before decoding without shuffling the
+    bytes (see ``drop_path_copies``); a binary file scan is unique by path
+    and can pass ``unique_paths=True``.
     """
-    files = volume_files(listing)
-    if not unique_paths:
-        files = files.dropDuplicates(["file_path"])
-    return files.mapInArrow(_slice_batches, SLICE_SCHEMA)
+    return volume_files(listing, unique_paths).mapInArrow(_slice_batches,
+                                                          SLICE_SCHEMA)
 
 
 def decoded_volumes(slices: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import FAILED, SUCCESS
+from .files import drop_path_copies
 
 # .../{pid}/{pid}_ios/{pid}_LowerJawScan.stl or _UpperJawScan.stl
 MESH_PATH = r"/([^/]+)/([^/]+)_ios/([^/]+)_(Lower|Upper)JawScan\.stl$"
@@ -178,22 +179,23 @@ def _element_batches(batches):
                 yield build(path, pid, jaw, "face", nf, fill)
 
 
-def mesh_files(listing: DataFrame) -> DataFrame:
-    """Jaw scan files of a listing with patient id and jaw."""
+def mesh_files(listing: DataFrame, unique_paths: bool = False) -> DataFrame:
+    """Jaw scan files of a listing with patient id and jaw, one row per
+    path."""
     p = F.col("path")
     g = [F.regexp_extract(p, MESH_PATH, i) for i in (1, 2, 3, 4)]
-    return (listing
-            .where(p.rlike(MESH_PATH) & (g[0] == g[1]) & (g[1] == g[2]))
-            .select(p.alias("file_path"), g[0].alias("patient_id"),
-                    F.lower(g[3]).alias("jaw"), F.col("content")))
+    picked = listing.where(p.rlike(MESH_PATH) & (g[0] == g[1])
+                           & (g[1] == g[2]))
+    if not unique_paths:
+        picked = drop_path_copies(picked)
+    return picked.select(p.alias("file_path"), g[0].alias("patient_id"),
+                         F.lower(g[3]).alias("jaw"), F.col("content"))
 
 
 def mesh_elements(listing: DataFrame, unique_paths: bool = False) -> DataFrame:
     """Decode every jaw scan of a listing; copies of a path decode once."""
-    files = mesh_files(listing)
-    if not unique_paths:
-        files = files.dropDuplicates(["file_path"])
-    return files.mapInArrow(_element_batches, ELEMENT_SCHEMA)
+    return mesh_files(listing, unique_paths).mapInArrow(_element_batches,
+                                                        ELEMENT_SCHEMA)
 
 
 def meshes(elements: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ def spark():
     session = build_session("local[4]", app_name="molarflow-tests",
                             shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="molarflow-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    # Uses spark.checkpoint.dir when the environment sets it; a local session
+    # without one gets a temporary folder.
+    from molarflow.session import checkpoint_root
+    checkpoint_root(session)
     yield session
     session.stop()
 
