@@ -30,10 +30,11 @@ def _large_star(edges: DataFrame, g: list[str]) -> DataFrame:
     both = _undirected(edges, g)
     low = both.groupBy(*g, "src").agg(F.min("dst").alias("m"))
     low = low.withColumn("m", F.least("m", "src"))
+    # No de-duplication here: the small-star step that follows groups and
+    # de-duplicates its edges anyway.
     return (both.where(F.col("dst") > F.col("src"))
             .join(low, [*g, "src"])
-            .select(*g, F.col("dst").alias("src"), F.col("m").alias("dst"))
-            .distinct())
+            .select(*g, F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(edges: DataFrame, g: list[str]) -> DataFrame:
@@ -49,15 +50,22 @@ def _small_star(edges: DataFrame, g: list[str]) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame, g: list[str]) -> bool:
-    """True when every leaf has one center and no center is a leaf."""
+    """True when every leaf has one center and no center is a leaf.
+
+    One aggregation over both ends of every edge answers both questions.
+    """
     oriented = edges.select(*g, F.greatest("src", "dst").alias("leaf"),
                             F.least("src", "dst").alias("center"))
-    per_leaf = oriented.groupBy(*g, "leaf").agg(F.count(F.lit(1)).alias("c"))
-    if per_leaf.where(F.col("c") > 1).limit(1).count():
-        return False
-    leaves = oriented.select(*g, F.col("leaf").alias("node")).distinct()
-    centers = oriented.select(*g, F.col("center").alias("node")).distinct()
-    return centers.join(leaves, [*g, "node"], "left_semi").limit(1).count() == 0
+    ends = oriented.select(*g, F.col("leaf").alias("node"),
+                           F.lit(1).alias("as_leaf")).unionByName(
+        oriented.select(*g, F.col("center").alias("node"),
+                        F.lit(0).alias("as_leaf")))
+    per_node = ends.groupBy(*g, "node").agg(
+        F.sum("as_leaf").alias("centers"),
+        F.min("as_leaf").alias("min_role"))
+    bad = (F.col("centers") > 1) | ((F.col("centers") >= 1)
+                                    & (F.col("min_role") == 0))
+    return per_node.where(bad).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame,

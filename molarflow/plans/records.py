@@ -13,9 +13,12 @@ from ..functions.text import SUCCESS, file_name, file_stem
 from ..operators import records as rec
 from ..operators.stages import safe_map
 from ..session import fresh_work_dir
-from ..sources.files import directory_files, distinct_paths, write_json_overwrite
+from ..sources import snapshots
+from ..sources.files import (directory_files, drop_path_copies,
+                             write_json_overwrite)
 from .jobs import raw_files, stage_lines
-from .tables import (RAW_IMAGES_FOLDER, RESULT_RECORDS, SCAN_FILES, read_table)
+from .tables import (FEATURE_LINES, RAW_IMAGES_FOLDER, RESULT_RECORDS,
+                     SCAN_FILES, read_table)
 
 
 def feature_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,36 +42,97 @@ def route_lines(parsed: DataFrame, folder: str) -> None:
      .write.mode("overwrite").parquet(f"{folder}/quarantine"))
 
 
+FEATURE_STORE_COLUMNS = ("file_path", "processed_info", "status",
+                         "error_message", "run_id", "written_at", "file_name",
+                         "line_no")
+
+
+def upsert_feature_store(spark: SparkSession, lines: DataFrame, store: str
+                         ) -> DataFrame:
+    """Merge every valid record of ``lines`` into the keyed feature store at
+    ``store``; the later record per file path wins, so an older record never
+    replaces a newer one and a rerun over the same lines changes nothing."""
+    parsed = rec.parse_lines(rec.distinct_lines(lines))
+    updates = rec.ok_records(parsed).select(*FEATURE_STORE_COLUMNS)
+    return snapshots.upsert(spark, store, updates, rec.merge_latest_features)
+
+
 def features_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature store: latest valid record per file path over all runs."""
+    """The feature store: latest valid record per file path over all runs,
+    upserted into a fresh keyed store and read back from it."""
+    lines = read_table(spark, tables_dir, FEATURE_LINES)
+    table = upsert_feature_store(spark, lines,
+                                 fresh_work_dir(spark, "feature-store"))
+    return table.select("file_path", "processed_info", "status",
+                        "error_message", "run_id", "written_at")
+
+
+def current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature store computed straight from the stored lines."""
     return rec.latest_features(stage_lines(spark, tables_dir))
 
 
+def upsert_results_store(spark: SparkSession, results: DataFrame, store: str
+                         ) -> DataFrame:
+    """Merge result rows into the keyed results store at ``store``."""
+    def merge(current: DataFrame, new: DataFrame) -> DataFrame:
+        return rec.latest_results(current.unionByName(new))
+    return snapshots.upsert(spark, store, rec.latest_results(results), merge)
+
+
 def results_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The results store: latest stored inference result per file path."""
+    """The results store: latest stored inference result per file path,
+    upserted into a fresh keyed store and read back from it."""
+    return upsert_results_store(spark,
+                                read_table(spark, tables_dir, RESULT_RECORDS),
+                                fresh_work_dir(spark, "results-store"))
+
+
+def current_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.latest_results(read_table(spark, tables_dir, RESULT_RECORDS))
 
 
+def resume_run(spark: SparkSession, features: DataFrame, stored: DataFrame,
+               log: str) -> DataFrame:
+    """One restart of stage 2: infer the successful features whose current
+    result (over ``stored`` plus everything in ``log``) is missing or not
+    successful, and append them to ``log`` as a new run.
+
+    A second run right after finds nothing to do; a run that stopped midway
+    and is started again appends the same rows as one uninterrupted run.
+    """
+    cols = ["file_path", "inference_result", "status", "error_message",
+            "run_id", "written_at"]
+    everything = stored.select(*cols)
+    if snapshots.has_files(spark, log):
+        everything = everything.unionByName(spark.read.parquet(log).select(*cols))
+    todo = rec.resume_inference(features, rec.latest_results(everything))
+    run_id = (everything.agg(F.max("run_id")).first()[0] or 0) + 1
+    new = todo.withColumn("written_at", F.current_timestamp())
+    snapshots.append_run(new, log, run_id)
+    return spark.read.parquet(f"{log.rstrip('/')}/run_id={run_id}")
+
+
 def inference_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inference for successful features whose current result is missing or
-    not successful; the new results are appended to a results store."""
-    todo = rec.resume_inference(features_upsert(spark, tables_dir),
-                                results_upsert(spark, tables_dir))
-    out = fresh_work_dir(spark, "resumed")
-    todo.write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    not successful, appended to the results log as a new run."""
+    out = resume_run(spark, current_features(spark, tables_dir),
+                     read_table(spark, tables_dir, RESULT_RECORDS),
+                     fresh_work_dir(spark, "resumed"))
+    return out.select("file_path", "inference_result", "status",
+                      "error_message")
 
 
 def reprocess_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw files never processed or last processed with a failure."""
     return rec.reprocess_candidates(raw_files(spark, tables_dir),
-                                    features_upsert(spark, tables_dir))
+                                    current_features(spark, tables_dir))
 
 
 def stage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature store against results store per file path."""
-    return rec.reconcile_stages(features_upsert(spark, tables_dir),
-                                results_upsert(spark, tables_dir))
+    return rec.reconcile_stages(current_features(spark, tables_dir),
+                                current_results(spark, tables_dir))
 
 
 def run_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +169,7 @@ def byte_count_grade(processed: str | None) -> str:
 def safe_model_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A supplied per-record model over the successful current features;
     a record that makes it raise becomes a FAILED row."""
-    features = features_upsert(spark, tables_dir).where(
+    features = current_features(spark, tables_dir).where(
         F.col("status") == SUCCESS)
     from ..functions.text import INFERENCE_FAILED
     return safe_map(features, byte_count_grade, inputs=["processed_info"],
@@ -121,8 +185,8 @@ def text_features(spark: SparkSession, tables_dir: str,
     picked = directory_files(listing, folder).where(
         F.col("content").isNotNull())
     text = F.col("content").cast("string")
-    files = distinct_paths(
-        picked, F.when(F.is_valid_utf8(text), F.upper(text)).alias("upper"))
+    files = drop_path_copies(picked).select(
+        "path", F.when(F.is_valid_utf8(text), F.upper(text)).alias("upper"))
     name = file_name(F.col("path"))
     return files.select(
         F.col("path").alias("file_path"),

@@ -114,3 +114,31 @@ def test_safe_map_keeps_one_row_per_input(spark):
     for k in "bcd":
         assert rows[k].status == "FAILED" and rows[k].error_message
         assert rows[k].inference_result == INFERENCE_FAILED
+
+
+def test_feature_store_upserts_are_idempotent(spark, scratch):
+    from molarflow.plans import records
+    from tests.conftest import data_dir
+    lines = spark.read.parquet(f"{data_dir('sf0.01')}/feature_lines.parquet")
+    store = os.path.join(scratch, "store")
+    first = sorted(records.upsert_feature_store(spark, lines, store).collect())
+    again = sorted(records.upsert_feature_store(spark, lines, store).collect())
+    assert first == again
+    # An older copy of a record arriving later does not replace the newer one.
+    older = lines.withColumn("written_at", lines.written_at - __import__(
+        "pyspark.sql.functions", fromlist=["expr"]).expr("INTERVAL 1000 DAYS"))
+    after = sorted(records.upsert_feature_store(spark, older, store).collect())
+    assert after == first
+
+
+def test_resume_twice_adds_nothing(spark, scratch):
+    from molarflow.plans import records
+    from tests.conftest import data_dir
+    tables = data_dir("sf0.01")
+    stored = spark.read.parquet(f"{tables}/result_records.parquet")
+    features = records.current_features(spark, tables)
+    log = os.path.join(scratch, "log")
+    first = records.resume_run(spark, features, stored, log)
+    assert first.count() > 0
+    second = records.resume_run(spark, features, stored, log)
+    assert second.count() == 0
