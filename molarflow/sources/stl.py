@@ -117,66 +117,89 @@ def index_vertices(corners: np.ndarray):
     return c[first[order]], ids.reshape(-1, 3)
 
 
+_ROWS_PER_BATCH = 1 << 16
+
+
 def _element_batches(batches):
-    """mapInArrow body: (file_path, patient_id, jaw, content) -> elements."""
+    """mapInArrow body: (file_path, patient_id, jaw, content) -> elements.
+
+    Rows of several files are gathered into Arrow batches of about
+    ``_ROWS_PER_BATCH`` rows; a large mesh is cut into several batches.
+    """
     import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
     schema = to_arrow_schema(ELEMENT_SCHEMA)
+    names = [f.name for f in ELEMENT_SCHEMA.fields]
+    parts: list[dict] = []
+    pending = 0
 
-    def column(name, n, values=None):
-        typ = schema.field(name).type
-        if values is None:
-            return pa.nulls(n, typ)
-        return pa.array(values, typ)
-
-    def build(path, pid, jaw, element, n, fill):
+    def flush():
+        nonlocal parts, pending
         arrays = []
-        for f in ELEMENT_SCHEMA.fields:
-            if f.name == "file_path":
-                arrays.append(pa.array([path] * n, pa.string()))
-            elif f.name == "patient_id":
-                arrays.append(pa.array([pid] * n, pa.string()))
-            elif f.name == "jaw":
-                arrays.append(pa.array([jaw] * n, pa.string()))
-            elif f.name == "element":
-                arrays.append(pa.array([element] * n, pa.string()))
-            else:
-                arrays.append(column(f.name, n, fill.get(f.name)))
+        for name in names:
+            typ = schema.field(name).type
+            chunks = []
+            for part in parts:
+                n, v = part["_n"], part.get(name)
+                if v is None:
+                    chunks.append(pa.nulls(n, typ))
+                elif isinstance(v, str):
+                    chunks.append(pa.array([v] * n, typ))
+                else:
+                    chunks.append(pa.array(v, typ))
+            arrays.append(pa.concat_arrays(chunks))
+        parts, pending = [], 0
         return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
+    def add(part):
+        nonlocal pending
+        parts.append(part)
+        pending += part["_n"]
+
     for batch in batches:
         paths = batch.column("file_path").to_pylist()
         pids = batch.column("patient_id").to_pylist()
         jaws = batch.column("jaw").to_pylist()
         contents = batch.column("content")
         for row, path in enumerate(paths):
-            pid, jaw = pids[row], jaws[row]
+            key = {"file_path": path, "patient_id": pids[row],
+                   "jaw": jaws[row]}
             try:
                 verts, faces = index_vertices(stl_corners(contents[row].as_py()))
             except Exception as exc:
-                yield build(path, pid, jaw, "mesh", 1, {
-                    "status": [FAILED],
-                    "error_message": [str(exc) or type(exc).__name__]})
+                add({**key, "_n": 1, "element": "mesh", "status": FAILED,
+                     "error_message": [str(exc) or type(exc).__name__]})
                 continue
             nv, nf = len(verts), len(faces)
-            yield build(path, pid, jaw, "mesh", 1, {
-                "n_vertices": [nv], "n_faces": [nf], "status": [SUCCESS]})
-            if nv:
-                v64 = verts.astype(np.float64)
-                yield build(path, pid, jaw, "vertex", nv, {
-                    "idx": np.arange(nv, dtype=np.int32),
-                    "x": v64[:, 0], "y": v64[:, 1], "z": v64[:, 2],
-                    "status": [SUCCESS] * nv})
-            if nf:
-                corners = v64[faces]
-                fill = {"idx": np.arange(nf, dtype=np.int32),
-                        "v0": faces[:, 0], "v1": faces[:, 1],
-                        "v2": faces[:, 2], "status": [SUCCESS] * nf}
+            add({**key, "_n": 1, "element": "mesh", "status": SUCCESS,
+                 "n_vertices": [nv], "n_faces": [nf]})
+            v64 = verts.astype(np.float64)
+            for lo in range(0, nv, _ROWS_PER_BATCH):
+                hi = min(nv, lo + _ROWS_PER_BATCH)
+                add({**key, "_n": hi - lo, "element": "vertex",
+                     "status": SUCCESS, "idx": np.arange(lo, hi, dtype=np.int32),
+                     "x": v64[lo:hi, 0], "y": v64[lo:hi, 1], "z": v64[lo:hi, 2]})
+                if pending >= _ROWS_PER_BATCH:
+                    yield flush()
+            for lo in range(0, nf, _ROWS_PER_BATCH):
+                hi = min(nf, lo + _ROWS_PER_BATCH)
+                f = faces[lo:hi]
+                corners = v64[f]
+                part = {**key, "_n": hi - lo, "element": "face",
+                        "status": SUCCESS,
+                        "idx": np.arange(lo, hi, dtype=np.int32),
+                        "v0": f[:, 0], "v1": f[:, 1], "v2": f[:, 2]}
                 for c, name in enumerate("abc"):
                     for a, axis in enumerate("xyz"):
-                        fill[name + axis] = corners[:, c, a]
-                yield build(path, pid, jaw, "face", nf, fill)
+                        part[name + axis] = corners[:, c, a]
+                add(part)
+                if pending >= _ROWS_PER_BATCH:
+                    yield flush()
+            if pending >= _ROWS_PER_BATCH:
+                yield flush()
+    if parts:
+        yield flush()
 
 
 def mesh_files(listing: DataFrame, unique_paths: bool = False) -> DataFrame:

@@ -75,13 +75,14 @@ def read_pose_table(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------- hourly activity
 
 def run_event_counts(events: DataFrame, store: str, checkpoint: str,
-                     once: bool = True):
+                     once: bool = True, span_days: int = 30):
     """Maintain hourly counts of distinct events and patients.
 
     Each batch adds its (hour, event_id, patient_id) rows to an event store
-    partitioned by UTC day, then recounts only the hours it touched, reading
-    only their days.  Counting distinct ids makes a repeated or replayed row
-    harmless, and late rows land in their own hour whenever they arrive.
+    partitioned by spans of ``span_days`` UTC days, then recounts only the
+    hours it touched, reading only their spans.  Counting distinct ids makes
+    a repeated or replayed row harmless, and late rows land in their own hour
+    whenever they arrive.
     """
     events_path = f"{store.rstrip('/')}/events"
     counts_path = f"{store.rstrip('/')}/counts"
@@ -92,13 +93,13 @@ def run_event_counts(events: DataFrame, store: str, checkpoint: str,
         hour = F.floor(F.unix_micros("event_time") / F.lit(hour_us))
         rows = (batch.select(hour.alias("hour"), "event_id", "patient_id")
                 .distinct()
-                .withColumn("day", F.floor(F.col("hour") / 24)))
-        rows.write.mode("append").partitionBy("day").parquet(events_path)
-        touched = rows.select("day", "hour").distinct()
+                .withColumn("span", F.floor(F.col("hour") / (24 * span_days))))
+        rows.write.mode("append").partitionBy("span").parquet(events_path)
+        touched = rows.select("span", "hour").distinct()
         # The semi-join on the partition column lets dynamic partition
-        # pruning read only the touched days.
+        # pruning read only the touched spans.
         stored = spark.read.parquet(events_path)
-        counts = (stored.join(touched, ["day", "hour"], "left_semi")
+        counts = (stored.join(touched, ["span", "hour"], "left_semi")
                   .groupBy("hour").agg(
                       F.count_distinct("event_id").alias("events"),
                       F.count_distinct("patient_id").alias("patients"))
