@@ -209,3 +209,47 @@ def jaw_gap(points: DataFrame, levels: int = 40) -> DataFrame:
                             .alias("min_gap")).limit(0)
     return result.join(done, "patient_id").select("patient_id", "min_gap",
                                                   "pairs")
+
+
+def jaw_contacts(points: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Per patient with both jaws: vertices of each jaw within ``tolerance``
+    of some vertex of the other jaw (occlusal contacts).
+
+    Exact with a spatial hash join: with cells of side ``tolerance`` every
+    pair that close lies in neighbouring cells, so each vertex is compared
+    only with the other jaw's vertices in the 27 cells around it.
+    """
+    side = float(tolerance)
+    cell = [F.floor(F.col(a) / F.lit(side)).cast("long") for a in "xyz"]
+    pts = points.select("patient_id", "jaw", "vertex_id", "x", "y", "z",
+                        *[c.alias("c" + a) for c, a in zip(cell, "xyz")])
+    offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz))
+                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)
+                        for dz in (-1, 0, 1)])
+    lower = (pts.where(F.col("jaw") == "lower")
+             .select("patient_id", "vertex_id", "x", "y", "z",
+                     *[F.col("c" + a) for a in "xyz"],
+                     F.explode(offsets).alias("o"))
+             .select("patient_id", "vertex_id", "x", "y", "z",
+                     *[(F.col("c" + a) + F.col("o")[i]).alias("c" + a)
+                       for i, a in enumerate("xyz")]))
+    upper = pts.where(F.col("jaw") == "upper").select(
+        "patient_id", F.col("vertex_id").alias("uid"),
+        *[F.col(a).alias("u" + a) for a in "xyz"],
+        *[F.col("c" + a) for a in "xyz"])
+    d2 = sum((F.col(a) - F.col("u" + a)) ** 2 for a in "xyz")
+    close = (lower.join(upper, ["patient_id", "cx", "cy", "cz"])
+             .where(d2 <= F.lit(side * side)))
+    per = close.groupBy("patient_id").agg(
+        F.count_distinct("vertex_id").alias("lower_contacts"),
+        F.count_distinct("uid").alias("upper_contacts"))
+    both = points.groupBy("patient_id").agg(
+        F.count(F.when(F.col("jaw") == "lower", 1)).alias("lower_vertices"),
+        F.count(F.when(F.col("jaw") == "upper", 1)).alias("upper_vertices")
+    ).where((F.col("lower_vertices") > 0) & (F.col("upper_vertices") > 0))
+    return both.join(per, "patient_id", "left").select(
+        "patient_id", "lower_vertices", "upper_vertices",
+        F.coalesce("lower_contacts", F.lit(0)).cast("long")
+        .alias("lower_contacts"),
+        F.coalesce("upper_contacts", F.lit(0)).cast("long")
+        .alias("upper_contacts"))

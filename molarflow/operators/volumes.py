@@ -349,3 +349,39 @@ def volume_features(slices: DataFrame) -> DataFrame:
         (mean / 1000.0).alias("mean_k"),
         (F.sqrt(F.greatest(F.col("ss") / n - mean * mean, F.lit(0.0))) / 1000.0)
         .alias("std_k"))
+
+
+def orientation(slices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """How each volume's affine departs from the axis-aligned grid that the
+    viewer's spacing and origin assume.
+
+    True spacing is the length of each affine column; the viewer uses the
+    diagonal.  ``swapped`` marks a voxel axis that maps mostly onto another
+    world axis, ``flipped`` counts axes whose diagonal entry is negative,
+    ``sheared`` marks non-orthogonal columns and ``viewer_grid_ok`` is true
+    when the viewer's grid positions equal the true voxel centres.
+    """
+    a = F.col("affine")
+    e = [[affine_entry(a, r, c) for c in range(3)] for r in range(3)]
+    norms = [F.sqrt(e[0][c] * e[0][c] + e[1][c] * e[1][c] + e[2][c] * e[2][c])
+             for c in range(3)]
+    swapped = F.lit(False)
+    for c in range(3):
+        off = F.greatest(*[F.abs(e[r][c]) for r in range(3) if r != c])
+        swapped = swapped | (off > F.abs(e[c][c]))
+    dots = [e[0][i] * e[0][j] + e[1][i] * e[1][j] + e[2][i] * e[2][j]
+            for i, j in ((0, 1), (0, 2), (1, 2))]
+    sheared = F.lit(False)
+    for d, (i, j) in zip(dots, ((0, 1), (0, 2), (1, 2))):
+        sheared = sheared | (F.abs(d) > F.lit(tolerance) * norms[i] * norms[j])
+    flipped = sum(F.when(e[c][c] < 0, 1).otherwise(0) for c in range(3))
+    off_diagonal = F.greatest(*[F.abs(e[r][c]) for r in range(3)
+                                for c in range(3) if r != c])
+    grid_ok = (off_diagonal <= F.lit(tolerance)) & (flipped == 0)
+    return slices.where(F.col("k") == 0).select(
+        *VOLUME_KEY,
+        *[n.alias(f"spacing_{ax}") for n, ax in zip(norms, "xyz")],
+        *[F.abs(e[c][c]).alias(f"viewer_spacing_{ax}")
+          for c, ax in zip(range(3), "xyz")],
+        swapped.alias("swapped"), flipped.cast("int").alias("flipped"),
+        sheared.alias("sheared"), grid_ok.alias("viewer_grid_ok"))

@@ -115,3 +115,9 @@ def posed_vertex_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vol.sample_at_points(points, _single_volume_slices(spark, tables_dir))\
         .select("file_path", "patient_id", "jaw", "vertex_id", "i", "j", "k",
                 "value")
+
+
+def jaw_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occlusal contacts: posed vertices of each jaw within 0.5 mm of the
+    other jaw, per patient."""
+    return mesh_ops.jaw_contacts(posed_vertices(spark, tables_dir))

@@ -207,6 +207,28 @@ def text_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.col("value")).alias("value"))
 
 
+def stage_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scanned raw file: when stage 1 first and last recorded it, how
+    long after the file's modification the first record came, and whether
+    the file changed after its latest record (stale)."""
+    raw = raw_files(spark, tables_dir).select(
+        F.col("path").alias("file_path"), "modification_time")
+    ok = rec.ok_records(stage_lines(spark, tables_dir)).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("written_at").alias("first_record"),
+        F.max("written_at").alias("latest_record"))
+    joined = raw.join(ok, "file_path", "left")
+    latency = (F.unix_micros("first_record")
+               - F.unix_micros("modification_time")) / 1e6
+    return joined.select(
+        "file_path", "modification_time",
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        "first_record", "latest_record",
+        latency.cast("double").alias("latency_seconds"),
+        F.coalesce(F.col("latest_record") < F.col("modification_time"),
+                   F.lit(False)).alias("stale"))
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return.
 
 _PARSED_LINES = """
@@ -342,3 +364,22 @@ SELECT raw.file_path, CASE WHEN f.file_path IS NULL THEN 'missing' ELSE 'failed'
 FROM raw LEFT JOIN f ON raw.file_path = f.file_path
 WHERE f.file_path IS NULL OR f.status = 'FAILED'
 """
+
+STAGE_LATENCY_SQL = _PARSED_LINES + """,
+raw AS (
+  SELECT DISTINCT path AS file_path, modification_time FROM scan_files
+  WHERE starts_with(path, 's3://dentscan-raw-east/data/raw_images/')
+    AND position('/' IN substr(path, length('s3://dentscan-raw-east/data/raw_images/') + 1)) = 0
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+    AND length <> 0),
+ok AS (
+  SELECT file_path, count(*) AS records, min(written_at) AS first_record,
+         max(written_at) AS latest_record
+  FROM v WHERE verdict = 'ok' GROUP BY file_path)
+SELECT raw.file_path, raw.modification_time, coalesce(records, 0) AS records,
+       first_record, latest_record,
+       (epoch_us(first_record) - epoch_us(raw.modification_time)) / 1e6 AS latency_seconds,
+       coalesce(latest_record < raw.modification_time, false) AS stale
+FROM raw LEFT JOIN ok ON raw.file_path = ok.file_path
+"""

@@ -77,3 +77,9 @@ def approx_intensity_quantiles(spark: SparkSession, tables_dir: str
 def bone_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected bone regions per volume."""
     return vol.bone_components(decoded(spark, tables_dir))
+
+
+def volume_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volumes whose affine swaps, flips or shears axes, where the viewer's
+    diagonal spacing and grid positions are not the true ones."""
+    return vol.orientation(decoded(spark, tables_dir))

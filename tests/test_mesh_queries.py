@@ -234,3 +234,15 @@ def test_points_against_the_volume(spark, tables):
                 assert (i, j, k, value) == (fi, fj, fk, vol[fk, fj, fi])
             else:
                 assert (i, j, k, value) == (None, None, None, None)
+
+
+def test_jaw_contacts_match_all_pairs(spark, tables):
+    out = {r.patient_id: r for r in q.jaw_contacts(spark, tables).collect()}
+    assert sorted(out) == ["0000001", "0000002"]
+    for pid, r in out.items():
+        lower = pose_points(decoded(MESHES[(pid, "lower")])[0], POSES[(pid, "lower")])
+        upper = pose_points(decoded(MESHES[(pid, "upper")])[0], POSES[(pid, "upper")])
+        d = np.sqrt(((lower[:, None, :] - upper[None, :, :]) ** 2).sum(-1))
+        assert r.lower_contacts == int((d.min(axis=1) <= 0.5).sum())
+        assert r.upper_contacts == int((d.min(axis=0) <= 0.5).sum())
+        assert (r.lower_vertices, r.upper_vertices) == (len(lower), len(upper))

@@ -53,6 +53,7 @@ CASES = {
                                records.INCREMENTAL_PREPROCESS_SQL),
     "preprocess_then_infer": (jobs.preprocess_then_infer,
                               records.PREPROCESS_THEN_INFER_SQL),
+    "stage_latency": (records.stage_latency, records.STAGE_LATENCY_SQL),
 }
 
 

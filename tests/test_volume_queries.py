@@ -204,3 +204,17 @@ def test_quantiles_are_within_rank_tolerance(spark, tables):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             tol = max(1, 0.01 * n)
             assert any(abs(rk - target) <= tol for rk in ranks)
+
+
+def test_orientation_flags(spark, tables):
+    out = by_patient(q.volume_orientation(spark, tables).collect())
+    one = out["0000001"]      # x flipped and sheared by A01 = 0.25
+    assert one.flipped == 1 and one.sheared and not one.swapped
+    assert one.spacing_y == pytest.approx(math.hypot(0.25, 0.75))
+    assert not one.viewer_grid_ok
+    two = out["0000002"]      # identity rotation, scaled
+    assert (two.flipped, two.sheared, two.swapped, two.viewer_grid_ok) == \
+        (0, False, False, True)
+    assert (two.spacing_x, two.viewer_spacing_z) == (0.5, 2.0)
+    six = out["0000006"]      # x and y swapped
+    assert six.swapped and not six.viewer_grid_ok and six.viewer_spacing_x == 0
