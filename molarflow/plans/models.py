@@ -36,3 +36,14 @@ def metal_artifact_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     print(f"metal artifact model: held-out accuracy {row['accuracy']} "
           f"on {row['volumes']} volumes")
     return scores
+
+
+# Reference SQL (DuckDB dialect) stating what the query above returns.
+
+LABEL_CONSENSUS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM scan_labels WHERE label_name = 'metal_artifact')
+SELECT patient_id, count(*) AS readings, count(*) FILTER (WHERE label = 1) AS positives,
+       CASE WHEN 2 * count(*) FILTER (WHERE label = 1) > count(*) THEN 1
+            WHEN 2 * count(*) FILTER (WHERE label = 1) < count(*) THEN 0 END AS consensus
+FROM r GROUP BY patient_id
+"""

@@ -25,21 +25,26 @@ def feature_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every distinct stage-1 line; ok records are written to a
     feature folder and all other lines, with their verdict, to a quarantine
     table."""
-    parsed = stage_lines(spark, tables_dir)
-    route_lines(parsed, fresh_work_dir(spark, "validated"))
-    return parsed.select(*rec.LINE_KEY, "file_path", "status", "verdict")
-
-
-def route_lines(parsed: DataFrame, folder: str) -> None:
-    """Write ok records to ``{folder}/features`` (JSON Lines) and the rest to
-    ``{folder}/quarantine`` (Parquet, with the raw line and verdict)."""
+    folder = fresh_work_dir(spark, "validated")
+    validated = route_lines(spark, stage_lines(spark, tables_dir), folder)
+    return validated.select(*rec.LINE_KEY, "file_path", "status", "verdict")
+
+
+def route_lines(spark: SparkSession, parsed: DataFrame, folder: str
+                ) -> DataFrame:
+    """Write the validated lines once to ``{folder}/validated``, then the ok
+    records to ``{folder}/features`` (JSON Lines) and every other line with
+    its verdict to ``{folder}/quarantine``; returns the validated table."""
+    parsed.write.mode("overwrite").parquet(f"{folder}/validated")
+    validated = spark.read.parquet(f"{folder}/validated")
     write_json_overwrite(
-        rec.ok_records(parsed).select(
+        rec.ok_records(validated).select(
             "file_path", "processed_info", "status", "error_message"),
         f"{folder}/features")
-    (parsed.where(F.col("verdict") != OK)
+    (validated.where(F.col("verdict") != OK)
      .select(*rec.LINE_KEY, "line", "written_at", "verdict")
      .write.mode("overwrite").parquet(f"{folder}/quarantine"))
+    return validated
 
 
 FEATURE_STORE_COLUMNS = ("file_path", "processed_info", "status",

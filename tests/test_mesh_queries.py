@@ -246,3 +246,31 @@ def test_jaw_contacts_match_all_pairs(spark, tables):
         assert r.lower_contacts == int((d.min(axis=1) <= 0.5).sum())
         assert r.upper_contacts == int((d.min(axis=0) <= 0.5).sum())
         assert (r.lower_vertices, r.upper_vertices) == (len(lower), len(upper))
+
+
+def test_study_overview(spark, tables, tmp_path):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from molarflow.plans import studies
+    folder = str(tmp_path)
+    shutil.copy(f"{tables}/scan_files.parquet", folder)
+    pq.write_table(pa.table({
+        "patient_id": ["0000001", "0000002", "0000003", "0000004", "0000004"],
+        "site": ["a", None, "b", "b", "b"],
+        "base_uri": [BASE, BASE + "/", BASE, BASE, BASE],
+        "birth_year": [1970, None, 1980, 1990, 1990],
+    }), f"{folder}/patients.parquet")
+    out = {r.patient_id: r for r in studies.study_overview(spark, folder).collect()}
+    assert sorted(out) == ["0000001", "0000002", "0000003", "0000004"]
+    one = out["0000001"]
+    assert one.cbct_found and (one.nx, one.ny, one.nz) == (6, 6, 4)
+    assert (one.min_value, one.max_value) == (0.0, 6 * 6 * 4 - 1.0)
+    assert one.lower_vertices == len(decoded(LOWER1)[0])
+    assert one.upper_vertices == len(decoded(UPPER1)[0])
+    three = out["0000003"]       # empty lower mesh, failed upper mesh
+    assert (three.lower_vertices, three.upper_vertices) == (0, None)
+    assert not three.cbct_found and three.nx is None
+    assert out["0000004"].lower_vertices is None

@@ -3,7 +3,7 @@ evaluated by DuckDB over the same tables."""
 
 import pytest
 
-from molarflow.plans import jobs, poses, records, storage, studies
+from molarflow.plans import jobs, models, poses, records, storage, studies
 
 from .compare import assert_same, duck_rows, spark_rows
 from .conftest import data_dir
@@ -54,6 +54,7 @@ CASES = {
     "preprocess_then_infer": (jobs.preprocess_then_infer,
                               records.PREPROCESS_THEN_INFER_SQL),
     "stage_latency": (records.stage_latency, records.STAGE_LATENCY_SQL),
+    "label_consensus": (models.label_consensus, models.LABEL_CONSENSUS_SQL),
 }
 
 
