@@ -96,14 +96,6 @@ def drop_path_copies(listing: DataFrame, max_copies: int = 1_000_000
             .drop("_mf", "_mr"))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines files as raw text lines with their file and line order."""
-    return (spark.read.text(path)
-            .withColumnRenamed("value", "line")
-            .withColumn("file_name", F.regexp_extract(F.input_file_name(),
-                                                      r"([^/]*)$", 1)))
-
-
 def scan_json_records(spark: SparkSession, path: str,
                       schema: T.StructType = FEATURE_SCHEMA) -> DataFrame:
     """Records of JSON Lines files under a declared schema, no inference.

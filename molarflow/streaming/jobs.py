@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geometry import POSE_PARAMS, clamp, pose_limit
-from ..functions.json_lines import FEATURE_SCHEMA, OK, RESULT_SCHEMA
+from ..functions.json_lines import FEATURE_SCHEMA, OK
 from ..operators import records as rec
 from ..operators.stages import (filter_success, infer_records,
                                 preprocess_counted)
@@ -207,8 +207,3 @@ def read_features(spark: SparkSession, features: str) -> DataFrame:
     return spark.read.schema(FEATURE_SCHEMA).json(features).select(
         *FEATURE_SCHEMA.fieldNames())
 
-
-__all__ = ["pose_updates", "run_current_pose", "read_pose_table",
-           "run_event_counts", "read_event_counts", "run_feature_upsert",
-           "read_feature_store", "run_inference", "read_inference_results",
-           "run_preprocess", "read_features", "RESULT_SCHEMA"]

@@ -4,7 +4,6 @@ queries over all rows."""
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from molarflow.operators import poses as pose_ops
 from molarflow.plans import jobs, poses, records
