@@ -10,11 +10,14 @@ groups voxels.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geometry import affine_entry, apply_affine, inverse_affine
-from .graph import component_sizes, connected_components
+from ..session import checkpoint_root
+from .graph import connected_components
 
 VOLUME_KEY = ("file_path", "patient_id")
 
@@ -238,45 +241,150 @@ def otsu_threshold(slices: DataFrame) -> DataFrame:
         F.col("b.c0").cast("long").alias("below"))
 
 
+def label_mask(mask: np.ndarray):
+    """4-connected components of a 2-D boolean mask.
+
+    Returns (labels, ids, sizes): every mask pixel is labelled with the
+    smallest flat index (i + nx*j) of its component and other pixels with
+    -1; ``ids`` and ``sizes`` list the components.  Works on runs of
+    consecutive pixels in each row: runs of neighbouring rows that share a
+    column are joined by a vectorised union-find with pointer jumping.
+    """
+    ny, nx = mask.shape
+    w = nx + 2
+    padded = np.zeros((ny, w), np.int8)
+    padded[:, 1:-1] = mask
+    step = np.diff(padded, axis=1)
+    row, start = np.nonzero(step == 1)
+    _, stop = np.nonzero(step == -1)
+    labels = np.full(ny * nx, -1, np.int64)
+    n = len(start)
+    if n == 0:
+        return labels, np.empty(0, np.int64), np.empty(0, np.int64)
+    # Runs of the next row that overlap a run: [lo, hi) in row-major order.
+    lo = np.searchsorted(row * w + stop, (row + 1) * w + start, side="right")
+    hi = np.searchsorted(row * w + start, (row + 1) * w + stop, side="left")
+    count = np.maximum(hi - lo, 0)
+    src = np.repeat(np.arange(n), count)
+    dst = np.repeat(lo, count) + (np.arange(len(src))
+                                  - np.repeat(np.cumsum(count) - count, count))
+    root = np.arange(n)
+    while True:
+        a, b = root[src], root[dst]
+        if np.array_equal(a, b):
+            break
+        low = np.minimum(a, b)
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        while True:
+            jumped = root[root]
+            if np.array_equal(jumped, root):
+                break
+            root = jumped
+    first_pixel = row * nx + start
+    comp_min = np.full(n, np.iinfo(np.int64).max)
+    np.minimum.at(comp_min, root, first_pixel)
+    size = np.zeros(n, np.int64)
+    np.add.at(size, root, stop - start)
+    length = stop - start
+    pixels = np.repeat(first_pixel, length) + (
+        np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length))
+    labels[pixels] = np.repeat(comp_min[root], length)
+    roots = np.unique(root)
+    return labels, comp_min[roots], size[roots]
+
+
+_LABEL_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("patient_id", T.StringType()),
+    T.StructField("nx", T.IntegerType()),
+    T.StructField("ny", T.IntegerType()),
+    T.StructField("k", T.IntegerType()),
+    T.StructField("labels", T.ArrayType(T.IntegerType())),
+    T.StructField("component", T.ArrayType(T.LongType())),
+    T.StructField("size", T.ArrayType(T.LongType())),
+])
+
+
+def _label_batches(threshold: float):
+    def run(batches):
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+        schema = to_arrow_schema(_LABEL_SCHEMA)
+        for batch in batches:
+            out = {f.name: [] for f in _LABEL_SCHEMA.fields}
+            cols = {c: batch.column(c) for c in ("file_path", "patient_id",
+                                                 "k", "nx", "ny", "values")}
+            for r in range(batch.num_rows):
+                nx, ny = cols["nx"][r].as_py(), cols["ny"][r].as_py()
+                vals = cols["values"][r].values.to_numpy(zero_copy_only=False)
+                with np.errstate(invalid="ignore"):
+                    mask = (vals >= threshold) & ~np.isnan(vals)
+                labels, ids, sizes = label_mask(mask.reshape(ny, nx))
+                for c in ("file_path", "patient_id", "k"):
+                    out[c].append(cols[c][r].as_py())
+                out["nx"].append(nx)
+                out["ny"].append(ny)
+                out["labels"].append(labels.astype(np.int32))
+                out["component"].append(ids)
+                out["size"].append(sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out[f.name], schema.field(f.name).type)
+                 for f in _LABEL_SCHEMA.fields], schema=schema)
+    return run
+
+
 def bone_components(slices: DataFrame, threshold: float = BONE_THRESHOLD
                     ) -> DataFrame:
-    """Bone voxels (value >= threshold), their 6-connected groups and the
-    size of the largest group per volume."""
-    # Spark orders NaN above every number, so NaN is excluded explicitly.
-    v = voxels(slices).where((F.col("value") >= F.lit(threshold))
-                             & ~F.isnan("value"))
-    node = (F.col("i").cast("long") + F.col("nx").cast("long")
-            * (F.col("j").cast("long") + F.col("ny").cast("long")
-               * F.col("k").cast("long")))
-    bone = v.select("file_path", "nx", "ny", "nz", "i", "j", "k",
-                    node.alias("node"))
-    step = F.array(
-        F.struct(F.lit(1).alias("di"), F.lit(0).alias("dj"), F.lit(0).alias("dk")),
-        F.struct(F.lit(0).alias("di"), F.lit(1).alias("dj"), F.lit(0).alias("dk")),
-        F.struct(F.lit(0).alias("di"), F.lit(0).alias("dj"), F.lit(1).alias("dk")))
-    nb = bone.select("file_path", "nx", "ny", "node", "i", "j", "k",
-                     F.inline(step))
-    nb = nb.select("file_path", F.col("node").alias("src"),
-                   (F.col("i") + F.col("di")).alias("i"),
-                   (F.col("j") + F.col("dj")).alias("j"),
-                   (F.col("k") + F.col("dk")).alias("k"))
-    edges = nb.join(bone.select("file_path", "i", "j", "k",
-                                F.col("node").alias("dst")),
-                    ["file_path", "i", "j", "k"]).select("file_path", "src", "dst")
-    labels = connected_components(edges, bone.select("file_path", "node"),
+    """Bone voxels (value >= threshold, NaN excluded), their 6-connected
+    groups and the size of the largest group per volume.
+
+    Slice first: each slice row is labelled into 4-connected 2-D components
+    inside its own task.  Consecutive slices are then joined on (volume, k)
+    and every pair of 2-D components that share an (i, j) becomes an edge.
+    Connected components run on that graph of slice components, which is
+    far smaller than the voxel graph, and component sizes are summed.
+    """
+    checkpoint_root(slices.sparkSession)
+    # Labelled once and checkpointed: three branches read it.
+    labelled = (slices.select("file_path", "patient_id", "k", "nx", "ny",
+                              "values")
+                .mapInArrow(_label_batches(threshold), _LABEL_SCHEMA)
+                .withColumn("plane", (F.col("nx") * F.col("ny")).cast("long"))
+                .checkpoint(eager=True))
+    nodes = labelled.select(
+        "file_path", "k", "plane",
+        F.explode(F.arrays_zip("component", "size")).alias("c")).select(
+        "file_path",
+        (F.col("k").cast("long") * F.col("plane") + F.col("c.component"))
+        .alias("node"), F.col("c.size").alias("size"))
+    lower = labelled.select("file_path", "k", "plane",
+                            F.col("labels").alias("a"))
+    upper = labelled.select("file_path", (F.col("k") - 1).alias("k"),
+                            F.col("labels").alias("b"))
+    pairs = lower.join(upper, ["file_path", "k"]).select(
+        "file_path", "k", "plane",
+        F.explode(F.array_distinct(F.filter(
+            F.zip_with("a", "b", lambda x, y: F.when(
+                (x >= 0) & (y >= 0), F.struct(x.alias("x"), y.alias("y")))),
+            lambda p: p.isNotNull()))).alias("p"))
+    edges = pairs.select(
+        "file_path",
+        (F.col("k").cast("long") * F.col("plane") + F.col("p.x")).alias("src"),
+        ((F.col("k") + 1).cast("long") * F.col("plane") + F.col("p.y"))
+        .alias("dst"))
+    labels = connected_components(edges, nodes.select("file_path", "node"),
                                   ["file_path"])
-    sizes = component_sizes(labels, ["file_path"])
-    counts = v.groupBy("file_path").agg(F.count(F.lit(1)).alias("bone_voxels"))
-    volumes = slices.where(F.col("k") == 0).select(*VOLUME_KEY)
-    return (volumes.join(counts, "file_path", "left")
-            .join(sizes, "file_path", "left")
-            .select(*VOLUME_KEY,
-                    F.coalesce("bone_voxels", F.lit(0)).cast("long")
-                    .alias("bone_voxels"),
-                    F.coalesce("components", F.lit(0)).cast("long")
-                    .alias("components"),
-                    F.coalesce("largest", F.lit(0)).cast("long")
-                    .alias("largest")))
+    grouped = (labels.join(nodes, ["file_path", "node"])
+               .groupBy("file_path", "component")
+               .agg(F.sum("size").alias("n")))
+    per_volume = grouped.groupBy("file_path").agg(
+        F.sum("n").alias("bone_voxels"), F.count(F.lit(1)).alias("components"),
+        F.max("n").alias("largest"))
+    volumes = labelled.where(F.col("k") == 0).select(*VOLUME_KEY)
+    return volumes.join(per_volume, "file_path", "left").select(
+        *VOLUME_KEY, *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                       for c in ("bone_voxels", "components", "largest")])
 
 
 def single_volume_per_patient(slices: DataFrame) -> DataFrame:
