@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,3 +104,28 @@ def component_sizes(labels: DataFrame, group_cols: Sequence[str] = ()
     sizes = labels.groupBy(*g, "component").agg(F.count(F.lit(1)).alias("n"))
     return sizes.groupBy(*g).agg(F.count(F.lit(1)).alias("components"),
                                  F.max("n").alias("largest"))
+
+
+def union_roots(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Component root (smallest member) of each of ``n`` nodes joined by the
+    edges (src, dst), for a graph that fits in one task.
+
+    Vectorised hooking and pointer jumping: each pass hooks the larger root
+    of every edge onto the smaller one and then jumps pointers until every
+    node points at a root.
+    """
+    root = np.arange(n)
+    if len(src) == 0:
+        return root
+    while True:
+        a, b = root[src], root[dst]
+        if np.array_equal(a, b):
+            return root
+        low = np.minimum(a, b)
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        while True:
+            jumped = root[root]
+            if np.array_equal(jumped, root):
+                break
+            root = jumped

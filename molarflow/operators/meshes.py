@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import POSE_PARAMS, apply_pose, rotate, translate
 from ..session import checkpoint_root
-from .graph import component_sizes, connected_components
 
 MESH_KEY = ("file_path", "patient_id", "jaw")
 
@@ -109,17 +108,14 @@ def edge_check(meshes: DataFrame, faces: DataFrame) -> DataFrame:
                   "degenerate_faces")])
 
 
-def mesh_components(vertices: DataFrame, faces: DataFrame) -> DataFrame:
-    """Number of connected vertex groups and the size of the largest per mesh."""
-    sides = F.array(F.struct(F.col("v0").alias("src"), F.col("v1").alias("dst")),
-                    F.struct(F.col("v1").alias("src"), F.col("v2").alias("dst")),
-                    F.struct(F.col("v0").alias("src"), F.col("v2").alias("dst")))
-    edges = faces.select("file_path", F.inline(sides))
-    nodes = vertices.select("file_path", F.col("vertex_id").alias("node"))
-    labels = connected_components(edges, nodes, ["file_path"])
-    jaws = vertices.select("file_path", "jaw").distinct()
-    return component_sizes(labels, ["file_path"]).join(jaws, "file_path").select(
-        "file_path", "jaw", "components", "largest")
+def mesh_components(vertices: DataFrame) -> DataFrame:
+    """Number of connected vertex groups and the size of the largest per
+    mesh, from the component each vertex was given when its file was
+    decoded."""
+    sizes = vertices.groupBy("file_path", "jaw", "component").agg(
+        F.count(F.lit(1)).alias("n"))
+    return sizes.groupBy("file_path", "jaw").agg(
+        F.count(F.lit(1)).alias("components"), F.max("n").alias("largest"))
 
 
 def points_inside_box(points: DataFrame, boxes: DataFrame) -> DataFrame:

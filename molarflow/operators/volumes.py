@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.geometry import affine_entry, apply_affine, inverse_affine
 from ..session import checkpoint_root
-from .graph import connected_components
+from .graph import connected_components, union_roots
 
 VOLUME_KEY = ("file_path", "patient_id")
 
@@ -268,19 +268,7 @@ def label_mask(mask: np.ndarray):
     src = np.repeat(np.arange(n), count)
     dst = np.repeat(lo, count) + (np.arange(len(src))
                                   - np.repeat(np.cumsum(count) - count, count))
-    root = np.arange(n)
-    while True:
-        a, b = root[src], root[dst]
-        if np.array_equal(a, b):
-            break
-        low = np.minimum(a, b)
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        while True:
-            jumped = root[root]
-            if np.array_equal(jumped, root):
-                break
-            root = jumped
+    root = union_roots(n, src, dst)
     first_pixel = row * nx + start
     comp_min = np.full(n, np.iinfo(np.int64).max)
     np.minimum.at(comp_min, root, first_pixel)

@@ -51,7 +51,7 @@ def rotate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = stl.vertices(_elements(spark, tables_dir))
+    v = stl.vertices(_elements(spark, tables_dir)).drop("component")
     p = pose_ops.current_pose(read_table(spark, tables_dir, POSE_EVENTS))
     return mesh_ops.apply_poses(v, p)
 
@@ -86,8 +86,7 @@ def mesh_edge_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mesh_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Separate surface pieces of every decoded mesh."""
-    el = _elements(spark, tables_dir)
-    return mesh_ops.mesh_components(stl.vertices(el), stl.faces(el))
+    return mesh_ops.mesh_components(stl.vertices(_elements(spark, tables_dir)))
 
 
 def jaw_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 ``mesh_elements`` decodes every jaw scan of a listing into one long table:
 
 * one ``mesh`` row per file with its status and vertex and triangle counts,
-* one ``vertex`` row per distinct vertex (``idx`` = vertex id, x, y, z),
+* one ``vertex`` row per distinct vertex (``idx`` = vertex id, x, y, z and
+  ``component``, the smallest vertex id of its connected piece),
 * one ``face`` row per triangle (``idx`` = face id, vertex ids v0, v1, v2 and
   the corner coordinates a*, b*, c*).
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import FAILED, SUCCESS
+from ..operators.graph import union_roots
 from .files import drop_path_copies
 
 # .../{pid}/{pid}_ios/{pid}_LowerJawScan.stl or _UpperJawScan.stl
@@ -37,7 +39,7 @@ ELEMENT_SCHEMA = T.StructType(
         ("v0", _I), ("v1", _I), ("v2", _I),
         ("ax", _D), ("ay", _D), ("az", _D), ("bx", _D), ("by", _D),
         ("bz", _D), ("cx", _D), ("cy", _D), ("cz", _D),
-        ("n_vertices", _I), ("n_faces", _I),
+        ("component", _I), ("n_vertices", _I), ("n_faces", _I),
         ("status", _S), ("error_message", _S)]])
 
 _BINARY_RECORD = np.dtype([("normal", "<f4", (3,)), ("corners", "<f4", (3, 3)),
@@ -120,6 +122,17 @@ def index_vertices(corners: np.ndarray):
 _ROWS_PER_BATCH = 1 << 16
 
 
+def vertex_components(n: int, faces: np.ndarray) -> np.ndarray:
+    """Component of each vertex (its smallest vertex id): two vertices are
+    connected when a triangle holds both.  The whole mesh is already in
+    the decoding task, so its components are found there."""
+    if n == 0:
+        return np.empty(0, np.int32)
+    src = np.concatenate([faces[:, 0], faces[:, 1]]).astype(np.int64)
+    dst = np.concatenate([faces[:, 1], faces[:, 2]]).astype(np.int64)
+    return union_roots(n, src, dst).astype(np.int32)
+
+
 def _element_batches(batches):
     """mapInArrow body: (file_path, patient_id, jaw, content) -> elements.
 
@@ -175,11 +188,13 @@ def _element_batches(batches):
             add({**key, "_n": 1, "element": "mesh", "status": SUCCESS,
                  "n_vertices": [nv], "n_faces": [nf]})
             v64 = verts.astype(np.float64)
+            component = vertex_components(nv, faces)
             for lo in range(0, nv, _ROWS_PER_BATCH):
                 hi = min(nv, lo + _ROWS_PER_BATCH)
                 add({**key, "_n": hi - lo, "element": "vertex",
                      "status": SUCCESS, "idx": np.arange(lo, hi, dtype=np.int32),
-                     "x": v64[lo:hi, 0], "y": v64[lo:hi, 1], "z": v64[lo:hi, 2]})
+                     "x": v64[lo:hi, 0], "y": v64[lo:hi, 1], "z": v64[lo:hi, 2],
+                     "component": component[lo:hi]})
                 if pending >= _ROWS_PER_BATCH:
                     yield flush()
             for lo in range(0, nf, _ROWS_PER_BATCH):
@@ -232,7 +247,7 @@ def vertices(elements: DataFrame) -> DataFrame:
     """Distinct vertices of SUCCESS meshes."""
     return elements.where(F.col("element") == "vertex").select(
         "file_path", "patient_id", "jaw", F.col("idx").alias("vertex_id"),
-        "x", "y", "z")
+        "x", "y", "z", "component")
 
 
 def faces(elements: DataFrame, with_corners: bool = False) -> DataFrame:
