@@ -135,76 +135,99 @@ def points_inside_box(points: DataFrame, boxes: DataFrame) -> DataFrame:
     return counts.withColumn("fraction", F.col("inside") / F.col("vertices"))
 
 
-def jaw_gap(points: DataFrame, levels: int = 40) -> DataFrame:
+def _cells(upper: DataFrame, level: int) -> DataFrame:
+    """Upper-jaw octree cells at ``level``: bounding box, a member point and
+    whether all members coincide (a leaf)."""
+    side = F.col("extent") / F.lit(float(2 ** level))
+    top = F.lit(2 ** level - 1)
+    coords = [F.least(F.greatest(F.floor((F.col("u" + a) - F.col("o" + a)) / side),
+                                 F.lit(0)), top).cast("long").alias("c" + a)
+              for a in "xyz"]
+    cells = upper.select("patient_id", *coords, "ux", "uy", "uz").groupBy(
+        "patient_id", "cx", "cy", "cz").agg(
+        *[F.min("u" + a).alias("lo" + a) for a in "xyz"],
+        *[F.max("u" + a).alias("hi" + a) for a in "xyz"],
+        F.min(F.struct("ux", "uy", "uz")).alias("rep"))
+    leaf = F.lit(True)
+    for a in "xyz":
+        leaf = leaf & (F.col("lo" + a) == F.col("hi" + a))
+    return cells.withColumn("leaf", leaf)
+
+
+def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
     """Least distance between each patient's lower and upper vertices.
 
-    Exact, without pairing every lower vertex with every upper vertex.
-    Points are hashed to cubic cells of side ``s`` (per patient); each lower
-    vertex is compared only with upper vertices in the 27 cells around it,
-    which finds every pair closer than ``s``.  If the closest candidate found
-    is within ``s`` it is the answer.  If it is farther (d > s) the next round
-    uses cells of side d, which is then exact.  If no candidate is found the
-    side grows fourfold.  Only patients still open go to the next round.
-    ``pairs`` is the product of the two vertex counts.
+    Exact, without pairing every lower vertex with every upper vertex: a
+    branch-and-bound over an implicit octree of the upper jaw.  Each lower
+    vertex starts paired with the root cell of its patient's upper jaw.
+    Every round computes, for each (vertex, cell) pair, the distance to the
+    cell's box (a lower bound) and to one of its points (an upper bound);
+    the patient's best upper bound so far prunes every pair whose lower
+    bound exceeds it, and the surviving pairs move to the cell's children.
+    Cells whose points all coincide are final.  The pair holding the true
+    minimum is never pruned, and the bound is always a real distance, so
+    the result is exact; the work concentrates on the vertices that face
+    the other jaw, however far apart the jaws are.  Each round is
+    checkpointed.  ``pairs`` is the product of the two vertex counts.
     """
     spark = points.sparkSession
     checkpoint_root(spark)
-    pts = points.select("patient_id", "jaw", "x", "y", "z").checkpoint(eager=True)
+    pts = points.select("patient_id", "file_path", "jaw", "vertex_id", "x", "y",
+                        "z").checkpoint(eager=True)
     stats = pts.groupBy("patient_id").agg(
         F.count(F.when(F.col("jaw") == "lower", 1)).alias("n_lower"),
         F.count(F.when(F.col("jaw") == "upper", 1)).alias("n_upper"),
-        *[F.min(a).alias("lo_" + a) for a in "xyz"],
-        *[F.max(a).alias("hi_" + a) for a in "xyz"])
+        *[F.min(F.when(F.col("jaw") == "upper", F.col(a))).alias("o" + a)
+          for a in "xyz"],
+        *[F.max(F.when(F.col("jaw") == "upper", F.col(a))).alias("e" + a)
+          for a in "xyz"])
     stats = stats.where((F.col("n_lower") > 0) & (F.col("n_upper") > 0))
-    extent = F.greatest(*[F.col("hi_" + a) - F.col("lo_" + a) for a in "xyz"])
-    # Start with cells holding a handful of points of a surface scan.
-    side0 = F.greatest(extent / F.sqrt(F.greatest("n_lower", "n_upper")),
-                       F.lit(1e-9))
-    open_ = stats.select("patient_id", side0.alias("side")).checkpoint(eager=True)
-    done = None
-    offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)
-                        for dz in (-1, 0, 1)])
-    for _ in range(levels):
-        if open_.limit(1).count() == 0:
+    extent = F.greatest(*[F.col("e" + a) - F.col("o" + a) for a in "xyz"])
+    frame = stats.select("patient_id", *[F.col("o" + a) for a in "xyz"],
+                         (extent * F.lit(1.0000001) + F.lit(1e-12))
+                         .alias("extent"))
+    upper = pts.where(F.col("jaw") == "upper").join(frame, "patient_id").select(
+        "patient_id", *[F.col(a).alias("u" + a) for a in "xyz"],
+        "ox", "oy", "oz", "extent").checkpoint(eager=True)
+    lower = pts.where(F.col("jaw") == "lower").select(
+        "patient_id", "file_path", "vertex_id", "x", "y", "z")
+
+    def bounds(df: DataFrame) -> DataFrame:
+        gap = [F.greatest(F.col("lo" + a) - F.col(a), F.col(a) - F.col("hi" + a),
+                          F.lit(0.0)) for a in "xyz"]
+        rep = [F.col(a) - F.col("rep")["u" + a] for a in "xyz"]
+        return df.withColumns({
+            "lb": F.sqrt(sum(g * g for g in gap)),
+            "ub": F.sqrt(sum(r * r for r in rep))})
+
+    cells = _cells(upper, 0)
+    cand = bounds(lower.join(cells, "patient_id"))
+    best = None
+    for level in range(max_levels + 1):
+        found = cand.groupBy("patient_id").agg(F.min("ub").alias("found"))
+        best = (found if best is None else
+                best.join(found, "patient_id", "full_outer").select(
+                    "patient_id", F.least("best", "found").alias("found")))
+        best = best.withColumnRenamed("found", "best").checkpoint(eager=True)
+        # Pairs that may still beat the best distance and can be split.
+        alive = (cand.join(best, "patient_id")
+                 .where((F.col("lb") <= F.col("best")) & ~F.col("leaf")))
+        alive = alive.select("patient_id", "file_path", "vertex_id", "x", "y",
+                             "z", "cx", "cy", "cz").checkpoint(eager=True)
+        if alive.limit(1).count() == 0:
             break
-        sized = pts.join(open_, "patient_id")
-        cell = [F.floor(F.col(a) / F.col("side")).cast("long") for a in "xyz"]
-        upper = sized.where(F.col("jaw") == "upper").select(
-            "patient_id", *[c.alias("c" + a) for c, a in zip(cell, "xyz")],
-            F.col("x").alias("ux"), F.col("y").alias("uy"),
-            F.col("z").alias("uz"))
-        lower = (sized.where(F.col("jaw") == "lower")
-                 .select("patient_id", "side", "x", "y", "z",
-                         *[c.alias("l" + a) for c, a in zip(cell, "xyz")],
-                         F.explode(offsets).alias("o"))
-                 .select("patient_id", "side", "x", "y", "z",
-                         *[(F.col("l" + a) + F.col("o")[i]).alias("c" + a)
-                           for i, a in enumerate("xyz")]))
-        dist = F.sqrt((F.col("x") - F.col("ux")) ** 2
-                      + (F.col("y") - F.col("uy")) ** 2
-                      + (F.col("z") - F.col("uz")) ** 2)
-        found = (lower.join(upper, ["patient_id", "cx", "cy", "cz"])
-                 .groupBy("patient_id", "side")
-                 .agg(F.min(dist).alias("d")))
-        level = open_.join(found.drop("side"), "patient_id", "left").checkpoint(
-            eager=True)
-        exact = level.where(F.col("d") <= F.col("side")).select(
-            "patient_id", F.col("d").alias("min_gap"))
-        done = exact if done is None else done.unionByName(exact)
-        open_ = level.where(F.col("d").isNull() | (F.col("d") > F.col("side")))\
-            .select("patient_id",
-                    F.when(F.col("d").isNull(), F.col("side") * 4)
-                    .otherwise(F.col("d") * (1 + 1e-9)).alias("side"))
-    if open_.limit(1).count():
-        raise RuntimeError("jaw_gap did not finish within the round limit")
+        if level == max_levels:
+            raise RuntimeError("jaw_gap did not separate the points")
+        children = _cells(upper, level + 1).withColumns(
+            {"p" + a: F.floor(F.col("c" + a) / 2).cast("long") for a in "xyz"})
+        cand = bounds(
+            alive.select("patient_id", "file_path", "vertex_id", "x", "y", "z",
+                         *[F.col("c" + a).alias("p" + a) for a in "xyz"])
+            .join(children, ["patient_id", "px", "py", "pz"]))
     result = stats.select("patient_id", (F.col("n_lower") * F.col("n_upper"))
                           .alias("pairs"))
-    if done is None:
-        done = open_.select("patient_id", F.lit(None).cast("double")
-                            .alias("min_gap")).limit(0)
-    return result.join(done, "patient_id").select("patient_id", "min_gap",
-                                                  "pairs")
+    return result.join(best, "patient_id").select(
+        "patient_id", F.col("best").alias("min_gap"), "pairs")
 
 
 def jaw_contacts(points: DataFrame, tolerance: float = 0.5) -> DataFrame:
