@@ -195,9 +195,11 @@ def intensity_quantiles(slices: DataFrame, accuracy: int = 10_000
     v = (slices.select("file_path", F.explode("values").alias("value"))
          .where(~F.isnan("value")))
     q = F.percentile_approx("value", [0.5, 0.99], accuracy)
-    return v.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "file_path", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
+    per = v.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    volumes = slices.where(F.col("k") == 0).select("file_path")
+    return volumes.join(per, "file_path", "left").select(
+        "file_path", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
 
 
 def otsu_threshold(slices: DataFrame) -> DataFrame:

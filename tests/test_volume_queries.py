@@ -26,6 +26,8 @@ RAW2[1, 3, 5] = 700
 V2 = RAW2 * 2.0 - 1000.0
 # Patient 6: every value equal (no Otsu threshold), axis-swapping sform.
 V6 = np.full((2, 2, 3), 50.0)
+# Patient 8: every value NaN.
+V8 = np.full((2, 2, 2), math.nan)
 A6 = [[0.0, 1.0, 0.0, 0.0], [1.0, 0.0, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]]
 
 
@@ -46,11 +48,13 @@ def tables(tmp_path_factory):
         (f"{BASE}/0000005/0000006_cbct/0000006_cbct.nii.gz", f1, None),
         (f"{BASE}/0000006/0000006_cbct/0000006_cbct.nii.gz", f6, None),
         (f"{BASE}/0000007/0000007_cbct/0000007_cbct.nii.gz", None, 500),
+        (f"{BASE}/0000008/0000008_cbct/0000008_cbct.nii",
+         nifti_bytes(V8, datatype=64), None),
     ])
     return folder
 
 
-EXPECTED = {"0000001": V1, "0000002": V2, "0000006": V6}
+EXPECTED = {"0000001": V1, "0000002": V2, "0000006": V6, "0000008": V8}
 
 
 def by_patient(rows):
@@ -61,14 +65,15 @@ def test_slices_and_failures(spark, tables):
     rows = q.volume_slices(spark, tables).collect()
     ok = [r for r in rows if r.status == "SUCCESS"]
     bad = [r for r in rows if r.status != "SUCCESS"]
-    assert sorted({r.patient_id for r in ok}) == ["0000001", "0000002", "0000006"]
+    assert sorted({r.patient_id for r in ok}) == ["0000001", "0000002", "0000006",
+                                                  "0000008"]
     assert sorted(r.patient_id for r in bad) == ["0000003", "0000007"]
     assert all(r.error_message and r.k is None for r in bad)
     for r in ok:
         vol = EXPECTED[r.patient_id]
         np.testing.assert_array_equal(np.array(r["values"], dtype=float),
                                       vol[r.k].reshape(-1))
-    assert len(ok) == 3 + 4 + 2
+    assert len(ok) == 3 + 4 + 2 + 2
 
 
 def test_geometry_and_extent(spark, tables):
@@ -107,7 +112,7 @@ def test_intensity_range_and_slices(spark, tables):
     assert (rng["0000002"].min_value, rng["0000002"].max_value) == (V2.min(), V2.max())
     stats = q.slice_statistics(spark, tables).collect()
     for r in stats:
-        vol = V1 if "0000001" in r.file_path else V2 if "0000002" in r.file_path else V6
+        vol = EXPECTED[r.file_path.rsplit("/", 1)[1][:7]]
         sl = vol[r.k].reshape(-1)
         assert r.voxels == sl.size
         if np.isnan(sl).any():
@@ -195,10 +200,13 @@ def test_quantiles_are_within_rank_tolerance(spark, tables):
         q.approx_intensity_quantiles(spark, tables)
         .join(q.volume_geometry(spark, tables).select("file_path", "patient_id"),
               "file_path").collect())
+    assert (out["0000008"].n, out["0000008"].p50) == (0, None)
     for name, vol in EXPECTED.items():
         v = np.sort(vol[~np.isnan(vol)])
         n = len(v)
         assert out[name].n == n
+        if n == 0:
+            continue
         for p, got in ((0.5, out[name].p50), (0.99, out[name].p99)):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
