@@ -202,30 +202,46 @@ def intensity_quantiles(slices: DataFrame, accuracy: int = 10_000
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
 
 
-def otsu_threshold(slices: DataFrame) -> DataFrame:
+def otsu_threshold(slices: DataFrame, buckets: int = 4096) -> DataFrame:
     """Otsu's threshold per volume over its distinct non-NaN values.
 
-    Value counts are aggregated first (partially, map-side), then a running
-    sum over the volume's distinct values gives each candidate's class
-    weights and means.  The candidate with the greatest between-class
-    variance wins, the smallest value on ties; the largest value is never a
-    candidate.
+    Value counts are aggregated first (partially, map-side).  Running sums
+    over each volume's sorted distinct values are a two-level scan: values
+    fall into ``buckets`` equal ranges of the volume's span; a window over
+    the (at most ``buckets``) range totals gives what lies below each range,
+    and a window inside each range adds the rest, so no task sorts a whole
+    volume's values.  The candidate with the greatest between-class variance
+    w0*w1*(m0-m1)^2 wins, the smallest value on ties; the largest value is
+    never a candidate.
     """
     from pyspark.sql import Window
     hist = (slices.select(*VOLUME_KEY, F.explode("values").alias("value"))
             .where(~F.isnan("value"))
             .groupBy(*VOLUME_KEY, "value")
             .agg(F.count(F.lit(1)).alias("c")))
-    w_all = Window.partitionBy("file_path")
-    w_run = (Window.partitionBy("file_path").orderBy("value")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = hist.select(
-        *VOLUME_KEY, "value", "c",
-        F.sum("c").over(w_run).alias("c0"),
-        F.sum(F.col("value") * F.col("c")).over(w_run).alias("s0"),
-        F.sum("c").over(w_all).alias("n"),
-        F.sum(F.col("value") * F.col("c")).over(w_all).alias("s"),
-        F.max("value").over(w_all).alias("top"))
+    span = hist.groupBy("file_path").agg(
+        F.min("value").alias("lo"), F.max("value").alias("top"),
+        F.sum("c").alias("n"), F.sum(F.col("value") * F.col("c")).alias("s"))
+    width = (F.col("top") - F.col("lo")) / F.lit(float(buckets))
+    placed = hist.join(span, "file_path").withColumn(
+        "bucket", F.when(width > 0, F.least(
+            F.floor((F.col("value") - F.col("lo")) / width),
+            F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int"))
+    totals = placed.groupBy("file_path", "bucket").agg(
+        F.sum("c").alias("bc"), F.sum(F.col("value") * F.col("c")).alias("bs"))
+    w_before = (Window.partitionBy("file_path").orderBy("bucket")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    below = totals.select(
+        "file_path", "bucket",
+        F.coalesce(F.sum("bc").over(w_before), F.lit(0)).alias("c_before"),
+        F.coalesce(F.sum("bs").over(w_before), F.lit(0.0)).alias("s_before"))
+    w_in = (Window.partitionBy("file_path", "bucket").orderBy("value")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = placed.join(below, ["file_path", "bucket"]).select(
+        *VOLUME_KEY, "value", "n", "s", "top",
+        (F.col("c_before") + F.sum("c").over(w_in)).alias("c0"),
+        (F.col("s_before") + F.sum(F.col("value") * F.col("c")).over(w_in))
+        .alias("s0"))
     n, c0 = F.col("n").cast("double"), F.col("c0").cast("double")
     w0 = c0 / n
     w1 = (n - c0) / n

@@ -226,3 +226,14 @@ def test_orientation_flags(spark, tables):
     assert (two.spacing_x, two.viewer_spacing_z) == (0.5, 2.0)
     six = out["0000006"]      # x and y swapped
     assert six.swapped and not six.viewer_grid_ok and six.viewer_spacing_x == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 4096])
+def test_otsu_bucket_count_does_not_change_results(spark, tables, buckets):
+    from molarflow.operators import volumes as ops
+    slices = q.decoded(spark, tables)
+    got = {r.patient_id: (r.threshold, r.below)
+           for r in ops.otsu_threshold(slices, buckets=buckets).collect()}
+    for name in ("0000001", "0000002"):
+        _, t, below = brute_otsu(EXPECTED[name].reshape(-1))
+        assert got[name] == (t, below)
