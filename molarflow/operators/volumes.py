@@ -499,3 +499,29 @@ def orientation(slices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
           for c, ax in zip(range(3), "xyz")],
         swapped.alias("swapped"), flipped.cast("int").alias("flipped"),
         sheared.alias("sheared"), grid_ok.alias("viewer_grid_ok"))
+
+
+def slice_outliers(slices: DataFrame, cutoff: float = 3.5) -> DataFrame:
+    """Slices whose mean intensity departs from the rest of their volume.
+
+    Robust z-score of each slice mean against the volume's median slice mean
+    and the median absolute deviation (scaled by 1.4826); a slice is an
+    outlier when |z| exceeds ``cutoff``.  Slices holding NaN are left out,
+    and a volume whose deviation is 0 flags any slice that differs at all.
+    Medians are exact (``percentile``) over a volume's slices only.
+    """
+    stats = slice_statistics(slices).where(~F.isnan("mean_value")).select(
+        "file_path", "k", "mean_value")
+    med = stats.groupBy("file_path").agg(
+        F.percentile("mean_value", 0.5).alias("median"))
+    dev = stats.join(med, "file_path").withColumn(
+        "dev", F.abs(F.col("mean_value") - F.col("median")))
+    mad = dev.groupBy("file_path").agg(
+        (F.percentile("dev", 0.5) * F.lit(1.4826)).alias("mad"))
+    scored = dev.join(mad, "file_path")
+    z = F.when(F.col("mad") > 0, (F.col("mean_value") - F.col("median"))
+               / F.col("mad"))
+    outlier = F.when(F.col("mad") > 0, F.abs(z) > F.lit(cutoff)).otherwise(
+        F.col("dev") > 0)
+    return scored.select("file_path", "k", "mean_value", "median", "mad",
+                         z.alias("z_score"), outlier.alias("outlier"))

@@ -83,3 +83,9 @@ def volume_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volumes whose affine swaps, flips or shears axes, where the viewer's
     diagonal spacing and grid positions are not the true ones."""
     return vol.orientation(decoded(spark, tables_dir))
+
+
+def slice_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slices whose mean intensity departs from the rest of their volume,
+    for catching scanner faults."""
+    return vol.slice_outliers(decoded(spark, tables_dir))

@@ -237,3 +237,24 @@ def test_otsu_bucket_count_does_not_change_results(spark, tables, buckets):
     for name in ("0000001", "0000002"):
         _, t, below = brute_otsu(EXPECTED[name].reshape(-1))
         assert got[name] == (t, below)
+
+
+def test_slice_outliers(spark, tables):
+    rows = q.slice_outliers(spark, tables).collect()
+    for name, vol in EXPECTED.items():
+        means = {k: vol[k].mean() for k in range(vol.shape[0])
+                 if not np.isnan(vol[k]).any()}
+        got = {r.k: r for r in rows if f"/{name}_cbct" in r.file_path}
+        assert set(got) == set(means)
+        if not means:
+            continue
+        m = np.array(list(means.values()))
+        med = np.median(m)
+        mad = np.median(np.abs(m - med)) * 1.4826
+        for k, mean in means.items():
+            r = got[k]
+            assert r.median == pytest.approx(med) and r.mad == pytest.approx(mad)
+            if mad > 0:
+                assert r.outlier == (abs((mean - med) / mad) > 3.5)
+            else:
+                assert r.z_score is None and r.outlier == (abs(mean - med) > 0)
