@@ -77,7 +77,8 @@ def pose_history(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     bucket_us = int(bucket_seconds) * 1_000_000
     valid = (events.where(F.col("param").isin(*POSE_PARAMS)
                           & F.col("value").isNotNull())
-             .select(*JAW_KEY, "event_id", "event_time", "param", "value")
+             .select(*JAW_KEY, "session_id", "event_id", "event_time", "param",
+                     "value")
              .withColumn("bucket", F.floor(F.unix_micros("event_time")
                                            / F.lit(bucket_us))))
     seg = [*JAW_KEY, "bucket"]
@@ -85,7 +86,7 @@ def pose_history(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_order = Window.partitionBy(*seg).orderBy("event_time", "event_id")
     running = valid.select(
-        *seg, "event_id", "event_time",
+        *seg, "session_id", "event_id", "event_time",
         *[F.last(F.when(F.col("param") == p, F.col("value")), True)
           .over(w_run).alias("run_" + p) for p in POSE_PARAMS],
         (F.lag("event_id").over(w_order) == F.col("event_id"))
@@ -100,12 +101,34 @@ def pose_history(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     joined = running.where(~F.coalesce(F.col("repeat"), F.lit(False))).join(
         carry, seg, "left")
     return joined.select(
-        "event_id", *JAW_KEY, "event_time",
+        "event_id", *JAW_KEY, "event_time", "session_id",
         *[F.coalesce(clamp(F.coalesce(F.col("run_" + p), F.col("in_" + p)),
                            pose_limit(p)), F.lit(0.0)).alias(p)
           for p in POSE_PARAMS])
 
 
+def session_alignment(history: DataFrame) -> DataFrame:
+    """Per viewer session and jaw: moves made and how far the pose changed
+    from right after the first move to right after the last one
+    (translation distance in mm, largest rotation change in degrees).
+
+    ``history`` is the output of ``pose_history``; first and last are picked
+    with hash aggregates over the (event_time, event_id) order key.
+    """
+    key = event_order()
+    agg = history.groupBy("session_id", *JAW_KEY).agg(
+        F.count(F.lit(1)).alias("moves"),
+        *[F.min_by(F.col(p), key).alias("first_" + p) for p in POSE_PARAMS],
+        *[F.max_by(F.col(p), key).alias("last_" + p) for p in POSE_PARAMS])
+    shift = F.sqrt(sum((F.col("last_" + p) - F.col("first_" + p)) ** 2
+                       for p in ("tx", "ty", "tz")))
+    turn = F.greatest(*[F.abs(F.col("last_" + p) - F.col("first_" + p))
+                        for p in ("rx", "ry", "rz")])
+    return agg.select("session_id", *JAW_KEY, "moves",
+                      shift.alias("translation_change"),
+                      turn.alias("rotation_change"))
+
+
 def event_quality(events: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per patient: distinct events, repeated rows, unknown parameters, null
     values, out-of-range values and late arrivals."""

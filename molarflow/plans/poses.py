@@ -25,7 +25,15 @@ def pose_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pose_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pose in force right after each valid slider event."""
-    return poses.pose_history(read_table(spark, tables_dir, POSE_EVENTS))
+    return poses.pose_history(read_table(spark, tables_dir, POSE_EVENTS)).select(
+        "event_id", "patient_id", "jaw", "event_time", "tx", "ty", "tz", "rx",
+        "ry", "rz")
+
+
+def session_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each viewer session moved each jaw's pose."""
+    history = poses.pose_history(read_table(spark, tables_dir, POSE_EVENTS))
+    return poses.session_alignment(history)
 
 
 def pose_event_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def test_history_by_hand(spark, tables):
 def test_history_buckets_do_not_change_results(spark, tables, bucket):
     from molarflow.operators import poses as ops
     events = spark.read.parquet(f"{tables}/pose_events.parquet")
-    got = spark_rows(ops.pose_history(events, bucket_seconds=bucket))
     cols, expected = duck_rows(tables, q.POSE_HISTORY_SQL)
+    got = spark_rows(ops.pose_history(events, bucket_seconds=bucket), cols)
     assert_same(got, expected)
 
 
@@ -63,3 +63,15 @@ def test_against_reference_sql(spark, tables, name):
     sql = getattr(q, name.upper() + "_SQL")
     cols, expected = duck_rows(tables, sql)
     assert_same(spark_rows(getattr(q, name)(spark, tables), cols), expected)
+
+
+def test_session_alignment_by_hand(spark, tables):
+    rows = {(r.patient_id, r.jaw): r for r in
+            q.session_alignment(spark, tables).collect()}
+    # Lower jaw of 0000001: after event 1 tx=10; after event 2 also rz=90.
+    low = rows[("0000001", "lower")]
+    assert (low.moves, low.translation_change, low.rotation_change) == (2, 0.0, 90.0)
+    # Upper jaw: four moves; first (event 5) rx=180, last (event 10) tz=2.
+    up = rows[("0000001", "upper")]
+    assert (up.moves, up.translation_change, up.rotation_change) == (4, 2.0, 0.0)
+    assert ("0000002", "lower") not in rows
