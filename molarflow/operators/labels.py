@@ -49,7 +49,11 @@ def train_artifact_model(features: DataFrame, consensus: DataFrame,
         LogisticRegression(featuresCol="features", labelCol="label",
                            maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(labelled.where(~F.col("holdout")))
+    # One small row per labelled volume; cached because fitting passes over
+    # it once per optimiser step.
+    train = labelled.where(~F.col("holdout")).cache()
+    model = pipeline.fit(train)
+    train.unpersist()
     return model, labelled
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import labels as lab
 from ..operators import volumes as vol
-from ..session import fresh_work_dir
+from ..session import checkpoint_root, fresh_work_dir
 from .tables import SCAN_LABELS, read_table
 from .volumes import decoded
 
@@ -20,7 +20,11 @@ def train_and_score(spark: SparkSession, tables_dir: str,
                     model_dir: str | None = None):
     """Train on the labelled volumes outside the held-out fifth of patients,
     save the model, and return (scores, held-out accuracy, model path)."""
-    features = vol.volume_features(decoded(spark, tables_dir)).cache()
+    checkpoint_root(spark)
+    # One row per volume, written once: training and scoring both read it,
+    # and the volumes are decoded a single time.
+    features = vol.volume_features(decoded(spark, tables_dir)).checkpoint(
+        eager=True)
     model, labelled = lab.train_artifact_model(
         features, label_consensus(spark, tables_dir))
     path = model_dir or fresh_work_dir(spark, "artifact-model")
