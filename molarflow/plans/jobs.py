@@ -43,20 +43,22 @@ def preprocess_folder(spark: SparkSession, raw: str, features: str) -> None:
     write_json_overwrite(preprocess_files(files, trust_length=True), features)
 
 
-def inference_folder(spark: SparkSession, features: str, results: str) -> None:
+def inference_folder(spark: SparkSession, features: str, results: str,
+                     model=None) -> None:
     """Stage 2 over a folder of stage-1 JSON Lines with the declared schema;
-    only SUCCESS records are inferred; JSON Lines replace ``results``."""
+    only SUCCESS records are inferred, with ``model`` (a function of the
+    feature text) when given; JSON Lines replace ``results``."""
     refuse_overlap(results=results, features=features)
     records = scan_json_records(spark, features, FEATURE_SCHEMA)
-    write_json_overwrite(infer_records(filter_success(records)), results)
+    write_json_overwrite(infer_records(filter_success(records), model), results)
 
 
-def run_both(spark: SparkSession, raw: str, features: str, results: str
-             ) -> None:
+def run_both(spark: SparkSession, raw: str, features: str, results: str,
+             model=None) -> None:
     """Stage 1 then stage 2; stage 2 starts after stage 1's write finished."""
     refuse_overlap(raw=raw, features=features, results=results)
     preprocess_folder(spark, raw, features)
-    inference_folder(spark, features, results)
+    inference_folder(spark, features, results, model)
 
 
 # ---------------------------------------------------------------- tables

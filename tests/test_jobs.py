@@ -142,3 +142,21 @@ def test_resume_twice_adds_nothing(spark, scratch):
     assert first.count() > 0
     second = records.resume_run(spark, features, stored, log)
     assert second.count() == 0
+
+
+def test_both_stages_with_a_supplied_model(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    # Made-up raw payloads for the test.
+    write_raw(raw, {"a.dcm": b"x" * 26, "b.dcm": b"y" * 7})
+    features, results = (os.path.join(scratch, n) for n in ("features", "results"))
+
+    def model(text):
+        n = int(text.split(": ")[1].split(" ")[0])
+        if n % 13 == 0:
+            raise ValueError("unlucky")
+        return f"size-{n}"
+
+    jobs.run_both(spark, raw, features, results, model)
+    res = {os.path.basename(r["file_path"]): r for r in read_lines(results)}
+    assert res["b.dcm"]["inference_result"] == "size-7"
+    assert res["a.dcm"]["status"] == "FAILED" and res["a.dcm"]["error_message"]
