@@ -54,7 +54,9 @@ def upsert(spark: SparkSession, folder: str, updates: DataFrame,
     base = updates.limit(0) if current is None else current
     merged = merge(base, updates)
     target = f"{folder.rstrip('/')}/snapshot={(found[-1] + 1) if found else 0}"
-    merged.write.mode("errorifexists").parquet(target)
+    # The next snapshot number is never a complete snapshot; a folder there
+    # can only be the remains of an upsert that failed, so it is replaced.
+    merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
