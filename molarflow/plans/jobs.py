@@ -14,7 +14,7 @@ Command lines::
 from __future__ import annotations
 
 import sys
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,16 +119,29 @@ def preprocess_then_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_preprocess_run(raw: DataFrame, store: str, mark_path: str,
-                               since: datetime) -> DataFrame:
+                               since: datetime) -> None:
     """Stage 1 over raw files modified after ``since``; appends the records to
     ``store`` (older records are untouched) and writes the new mark, the
-    greatest modification time processed, to ``mark_path``."""
+    greatest modification time processed, to ``mark_path`` (nothing when no
+    file is new, so the old mark stays in force)."""
     new = raw.where(F.col("modification_time") > F.lit(since))
     write_json_append(preprocess_counted(new), store)
     (new.agg(F.max("modification_time").alias("mark"))
      .where(F.col("mark").isNotNull())
      .write.mode("overwrite").json(mark_path))
-    return new
+
+
+def read_mark(spark: SparkSession, mark_path: str, default: datetime):
+    """The high-water mark written by the previous incremental run."""
+    try:
+        row = (spark.read.schema("mark timestamp").json(mark_path)
+               .select(F.unix_micros("mark").alias("us")).first())
+    except Exception:
+        return default
+    if row is None or row["us"] is None:
+        return default
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(
+        microseconds=row["us"])
 
 
 def incremental_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +149,8 @@ def incremental_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     records as appended to a fresh feature store."""
     work = fresh_work_dir(spark, "incremental")
     store = f"{work}/features"
-    new = incremental_preprocess_run(raw_files(spark, tables_dir), store,
-                                     f"{work}/mark", PREVIOUS_MARK)
-    del new
+    incremental_preprocess_run(raw_files(spark, tables_dir), store,
+                               f"{work}/mark", PREVIOUS_MARK)
     return scan_json_records(spark, store, FEATURE_SCHEMA)
 
 

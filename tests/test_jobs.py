@@ -160,3 +160,25 @@ def test_both_stages_with_a_supplied_model(spark, scratch):
     res = {os.path.basename(r["file_path"]): r for r in read_lines(results)}
     assert res["b.dcm"]["inference_result"] == "size-7"
     assert res["a.dcm"]["status"] == "FAILED" and res["a.dcm"]["error_message"]
+
+
+def test_incremental_runs_append_and_move_the_mark(spark, scratch):
+    from datetime import datetime, timezone
+
+    from tests.tables import write_scan_files
+    raw = "s3://dentscan-raw-east/data/raw_images/"
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    # Made-up raw files; modification times are 2025-03-01 .. 2025-03-04.
+    write_scan_files(tables, [(f"{raw}f{n}.dcm", b"x" * n, None)
+                              for n in range(1, 5)])
+    store, mark = os.path.join(scratch, "store"), os.path.join(scratch, "mark")
+    start = datetime(2025, 3, 2, tzinfo=timezone.utc)
+    jobs.incremental_preprocess_run(jobs.raw_files(spark, tables), store, mark,
+                                    start)
+    first = jobs.read_mark(spark, mark, start)
+    assert len(read_lines(store)) == 3 and first > start
+    jobs.incremental_preprocess_run(jobs.raw_files(spark, tables), store, mark,
+                                    first)
+    assert len(read_lines(store)) == 3
+    assert jobs.read_mark(spark, mark, start) == first
