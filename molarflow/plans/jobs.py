@@ -126,9 +126,9 @@ def incremental_preprocess_run(raw: DataFrame, store: str, mark_path: str,
     file is new, so the old mark stays in force)."""
     new = raw.where(F.col("modification_time") > F.lit(since))
     write_json_append(preprocess_counted(new), store)
-    (new.agg(F.max("modification_time").alias("mark"))
-     .where(F.col("mark").isNotNull())
-     .write.mode("overwrite").json(mark_path))
+    mark = new.agg(F.max("modification_time").alias("mark"))
+    if mark.first()["mark"] is not None:
+        mark.write.mode("overwrite").json(mark_path)
 
 
 def read_mark(spark: SparkSession, mark_path: str, default: datetime):
