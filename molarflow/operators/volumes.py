@@ -34,11 +34,20 @@ def _isnan(v):
     return F.isnan(v)
 
 
-def geometry(slices: DataFrame) -> DataFrame:
+def first_slices(slices: DataFrame) -> DataFrame:
+    """One row per volume (its k = 0 slice row) from decoded slices."""
+    return slices.where(F.col("k") == 0)
+
+
+def geometry(volumes: DataFrame) -> DataFrame:
     """Dimensions, spacing (|A00|, |A11|, |A22|) and origin (A03, A13, A23)
-    of each volume, as the viewer derives them from the affine."""
+    of each volume, as the viewer derives them from the affine.
+
+    ``volumes`` has one row per decoded volume with ``nx``, ``ny``, ``nz``
+    and ``affine`` (``sources.nifti.volume_headers`` or ``first_slices``).
+    """
     a = F.col("affine")
-    return slices.where(F.col("k") == 0).select(
+    return volumes.select(
         *VOLUME_KEY, "nx", "ny", "nz",
         F.abs(affine_entry(a, 0, 0)).alias("spacing_x"),
         F.abs(affine_entry(a, 1, 1)).alias("spacing_y"),
@@ -84,10 +93,11 @@ def world_positions(slices: DataFrame) -> DataFrame:
                     wy.alias("wy"), wz.alias("wz"), "value")
 
 
-def world_extent(slices: DataFrame) -> DataFrame:
+def world_extent(volumes: DataFrame) -> DataFrame:
     """World bounding box of the voxel centres, from the eight corner voxels
-    (an affine map reaches its extremes over a box at the corners)."""
-    corners = slices.where(F.col("k") == 0).select(
+    (an affine map reaches its extremes over a box at the corners); one row
+    per volume in ``volumes``."""
+    corners = volumes.select(
         *VOLUME_KEY, "affine",
         F.explode(F.array(*[
             F.array(ci, cj, ck)
@@ -393,26 +403,26 @@ def bone_components(slices: DataFrame, threshold: float = BONE_THRESHOLD
                        for c in ("bone_voxels", "components", "largest")])
 
 
-def single_volume_per_patient(slices: DataFrame) -> DataFrame:
-    """Slices of volumes whose patient has exactly one decoded volume."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("patient_id")
-    firsts = slices.where(F.col("k") == 0).select(
-        "patient_id", "file_path",
-        F.count(F.lit(1)).over(w).alias("volumes"))
-    keep = firsts.where(F.col("volumes") == 1).select("file_path")
-    return slices.join(keep, "file_path", "left_semi")
+def single_volume_per_patient(volumes: DataFrame) -> DataFrame:
+    """Volumes whose patient has exactly one decoded volume."""
+    counts = volumes.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("volumes"))
+    return volumes.join(counts.where(F.col("volumes") == 1), "patient_id",
+                        "left_semi")
 
 
-def sample_at_points(points: DataFrame, slices: DataFrame) -> DataFrame:
+def sample_at_points(points: DataFrame, volumes: DataFrame,
+                     slices: DataFrame) -> DataFrame:
     """Nearest-voxel intensity of each point in its patient's volume.
 
-    The point is mapped through the inverse affine and rounded to voxel
-    indices; points outside the volume get null indices and value.  The
-    lookup joins each point to its one slice row and reads the value from
-    that row, so the volume is never exploded to voxels.
+    ``volumes`` holds one row per volume to sample (geometry only) and
+    ``slices`` its decoded slice rows.  The point is mapped through the
+    inverse affine and rounded to voxel indices; points outside the volume
+    get null indices and value.  The lookup joins each point to its one
+    slice row and reads the value from that row, so the volume is never
+    exploded to voxels.
     """
-    vol = slices.where(F.col("k") == 0).select(
+    vol = volumes.select(
         "patient_id", F.col("file_path").alias("volume_path"), "nx", "ny", "nz",
         inverse_affine(F.col("affine")).alias("inv"))
     inv = F.col("inv")
@@ -429,7 +439,8 @@ def sample_at_points(points: DataFrame, slices: DataFrame) -> DataFrame:
         *points.columns, "volume_path", "nx",
         *[F.when(inside, F.col(n)).cast("int").alias(n[1])
           for n in ("fi", "fj", "fk")])
-    rows = slices.select(F.col("file_path").alias("volume_path"), "k", "values")
+    rows = slices.join(volumes.select("file_path"), "file_path", "left_semi")\
+        .select(F.col("file_path").alias("volume_path"), "k", "values")
     joined = located.join(rows, ["volume_path", "k"], "left")
     value = F.element_at("values", F.col("i") + F.col("nx") * F.col("j") + 1)
     return joined.select(*points.columns, "i", "j", "k",
@@ -465,7 +476,7 @@ def volume_features(slices: DataFrame) -> DataFrame:
         .alias("std_k"))
 
 
-def orientation(slices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def orientation(volumes: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """How each volume's affine departs from the axis-aligned grid that the
     viewer's spacing and origin assume.
 
@@ -492,7 +503,7 @@ def orientation(slices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     off_diagonal = F.greatest(*[F.abs(e[r][c]) for r in range(3)
                                 for c in range(3) if r != c])
     grid_ok = (off_diagonal <= F.lit(tolerance)) & (flipped == 0)
-    return slices.where(F.col("k") == 0).select(
+    return volumes.select(
         *VOLUME_KEY,
         *[n.alias(f"spacing_{ax}") for n, ax in zip(norms, "xyz")],
         *[F.abs(e[c][c]).alias(f"viewer_spacing_{ax}")

@@ -94,15 +94,16 @@ def jaw_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mesh_ops.jaw_gap(posed_vertices(spark, tables_dir))
 
 
-def _single_volume_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _single_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geometry of the volumes of patients with exactly one decoded volume."""
     listing = read_table(spark, tables_dir, SCAN_FILES)
-    slices = nifti.decoded_volumes(nifti.volume_slices(listing))
-    return vol.single_volume_per_patient(slices)
+    heads = nifti.decoded_volumes(nifti.volume_headers(listing))
+    return vol.single_volume_per_patient(heads)
 
 
 def cbct_mesh_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each posed mesh inside its patient's CT volume box."""
-    boxes = vol.world_extent(_single_volume_slices(spark, tables_dir))
+    boxes = vol.world_extent(_single_volumes(spark, tables_dir))
     return mesh_ops.points_inside_box(posed_vertices(spark, tables_dir), boxes)\
         .select("file_path", "patient_id", "jaw", "vertices", "inside",
                 "fraction")
@@ -111,7 +112,10 @@ def cbct_mesh_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posed_vertex_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CT intensity at every posed vertex, sampled at the nearest voxel."""
     points = posed_vertices(spark, tables_dir)
-    return vol.sample_at_points(points, _single_volume_slices(spark, tables_dir))\
+    listing = read_table(spark, tables_dir, SCAN_FILES)
+    slices = nifti.decoded_volumes(nifti.volume_slices(listing))
+    return vol.sample_at_points(points, _single_volumes(spark, tables_dir),
+                                slices)\
         .select("file_path", "patient_id", "jaw", "vertex_id", "i", "j", "k",
                 "value")
 

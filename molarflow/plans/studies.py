@@ -47,7 +47,7 @@ def study_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
         expected_study_files(spark, tables_dir), listing).select(
         "patient_id", F.col("has_cbct").alias("cbct_found"))
     slices = nifti.decoded_volumes(nifti.volume_slices(listing))
-    size = slices.where(F.col("k") == 0).groupBy("patient_id").agg(
+    size = vol.first_slices(slices).groupBy("patient_id").agg(
         F.min(F.struct("file_path", "nx", "ny", "nz")).alias("v"))
     ranges = vol.intensity_range(slices)
     volumes = size.select("patient_id", F.col("v.file_path").alias("file_path"),

@@ -18,9 +18,15 @@ def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nifti.decoded_volumes(volume_slices(spark, tables_dir))
 
 
+def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per decodable volume with its geometry, no voxel values."""
+    return nifti.decoded_volumes(
+        nifti.volume_headers(read_table(spark, tables_dir, SCAN_FILES)))
+
+
 def volume_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimensions, spacing and origin as the viewer derives them."""
-    return vol.geometry(decoded(spark, tables_dir))
+    return vol.geometry(headers(spark, tables_dir))
 
 
 def voxel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +66,7 @@ def voxel_downsample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """World bounding box of the voxel centres."""
-    return vol.world_extent(decoded(spark, tables_dir))
+    return vol.world_extent(headers(spark, tables_dir))
 
 
 def otsu_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def bone_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def volume_orientation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volumes whose affine swaps, flips or shears axes, where the viewer's
     diagonal spacing and grid positions are not the true ones."""
-    return vol.orientation(decoded(spark, tables_dir))
+    return vol.orientation(headers(spark, tables_dir))
 
 
 def slice_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

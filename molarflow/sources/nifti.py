@@ -241,6 +241,88 @@ def _slice_batches(batches):
         yield flush()
 
 
+HEADER_SCHEMA = T.StructType([f for f in SLICE_SCHEMA.fields
+                              if f.name not in ("k", "values")])
+
+
+def check_volume(content: bytes, gzipped: bool) -> dict:
+    """Header of a NIfTI-1 file after checking that its voxel data is all
+    there, without building the voxel array.
+
+    A gzipped file is decompressed as a stream and only its length is kept,
+    so the check costs the decompression but no conversion.  A file passes
+    exactly when ``decode_volume`` would decode it.
+    """
+    if content is None:
+        raise NiftiError("content is null")
+    if not gzipped:
+        hdr = parse_header(content)
+        total = len(content)
+    else:
+        stream = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        try:
+            head = b""
+            total = 0
+            for start in range(0, len(content), 1 << 20):
+                out = stream.decompress(content[start:start + (1 << 20)])
+                if len(head) < HEADER_SIZE:
+                    head += out[:HEADER_SIZE - len(head)]
+                total += len(out)
+            out = stream.flush()
+            if len(head) < HEADER_SIZE:
+                head += out[:HEADER_SIZE - len(head)]
+            total += len(out)
+        except zlib.error as exc:
+            raise NiftiError(f"bad gzip data: {exc}") from exc
+        if not stream.eof:
+            raise NiftiError("bad gzip data: compressed file ended before "
+                             "the end-of-stream marker was reached")
+        if stream.unused_data:
+            # Concatenated gzip members: decode fully, as the decoder does.
+            hdr, _ = decode_volume(content, True)
+            return hdr
+        hdr = parse_header(head)
+    itemsize = np.dtype(DATATYPES[hdr["datatype"]]).itemsize
+    need = hdr["vox_offset"] + hdr["nx"] * hdr["ny"] * hdr["nz"] * itemsize
+    if total < need:
+        raise NiftiError(f"data too short: {total} bytes, {need} needed")
+    return hdr
+
+
+def _header_batches(batches):
+    """mapInArrow body: (file_path, patient_id, content, gzipped) -> one
+    header row per file."""
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(HEADER_SCHEMA)
+    for batch in batches:
+        cols = {f.name: [] for f in HEADER_SCHEMA.fields}
+        paths = batch.column("file_path").to_pylist()
+        pids = batch.column("patient_id").to_pylist()
+        gz = batch.column("gzipped").to_pylist()
+        contents = batch.column("content")
+        for row, path in enumerate(paths):
+            cols["file_path"].append(path)
+            cols["patient_id"].append(pids[row])
+            try:
+                hdr = check_volume(contents[row].as_py(), gz[row])
+            except Exception as exc:
+                for key in ("nx", "ny", "nz", "affine"):
+                    cols[key].append(None)
+                cols["status"].append(FAILED)
+                cols["error_message"].append(str(exc) or type(exc).__name__)
+                continue
+            for key in ("nx", "ny", "nz"):
+                cols[key].append(hdr[key])
+            cols["affine"].append(hdr["affine"].tolist())
+            cols["status"].append(SUCCESS)
+            cols["error_message"].append(None)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(cols[f.name], schema.field(f.name).type)
+             for f in HEADER_SCHEMA.fields], schema=schema)
+
+
 def volume_files(listing: DataFrame, unique_paths: bool = False
                  ) -> DataFrame:
     """CT volume files of a listing with their patient id and compression,
@@ -266,6 +348,15 @@ def volume_slices(listing: DataFrame, unique_paths: bool = False) -> DataFrame:
                                                           SLICE_SCHEMA)
 
 
+def volume_headers(listing: DataFrame, unique_paths: bool = False
+                   ) -> DataFrame:
+    """One row per CT volume file with its dimensions and affine, status and
+    error, without producing voxel values.  A volume is SUCCESS here exactly
+    when ``volume_slices`` decodes it."""
+    return volume_files(listing, unique_paths).mapInArrow(_header_batches,
+                                                          HEADER_SCHEMA)
+
+
 def decoded_volumes(slices: DataFrame) -> DataFrame:
     """SUCCESS slice rows only (the input of every volume operator)."""
     return slices.where(F.col("status") == SUCCESS)

@@ -130,3 +130,28 @@ def test_nan_values_survive_decoding():
     vals[1, 2, 3] = math.nan
     _, out = nifti.decode_volume(nifti_bytes(vals, datatype=64), gzipped=False)
     assert math.isnan(out[1, 2, 3]) and np.nansum(out) == np.nansum(vals)
+
+
+@pytest.mark.parametrize("raw,gz", [
+    (nifti_bytes(VOL, gz=True), True),
+    (nifti_bytes(VOL, gz=True)[:-10], True),            # truncated gzip
+    (nifti_bytes(VOL, gz=True) + nifti_bytes(VOL, gz=True), True),  # two members
+    (nifti_bytes(VOL), False),
+    (nifti_bytes(VOL)[:-8], False),                     # short data
+    (nifti_bytes(VOL) + b"trailing", False),
+    (b"not gzip at all", True),
+    (b"x" * 10, False),
+])
+def test_header_check_agrees_with_full_decoding(raw, gz):
+    try:
+        full = nifti.decode_volume(raw, gz)[0]
+    except ValueError:
+        full = None
+    try:
+        head = nifti.check_volume(raw, gz)
+    except ValueError:
+        head = None
+    assert (full is None) == (head is None)
+    if full is not None:
+        assert (full["nx"], full["ny"], full["nz"]) == (head["nx"], head["ny"], head["nz"])
+        np.testing.assert_array_equal(full["affine"], head["affine"])
