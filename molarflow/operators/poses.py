@@ -36,7 +36,7 @@ def event_order() -> F.Column:
     return (micros * big(10 ** 20) + ident).cast("decimal(38,0)")
 
 
-def _latest_value(param: str) -> F.Column:
+def latest_value(param: str) -> F.Column:
     """The value of the latest event that sets ``param`` (null if none)."""
     valid = (F.col("param") == param) & F.col("value").isNotNull()
     return F.max_by(F.col("value"), F.when(valid, event_order()))
@@ -54,7 +54,7 @@ def current_pose(events: DataFrame) -> DataFrame:
     de-duplication shuffle is needed.
     """
     latest = events.groupBy(*JAW_KEY).agg(
-        *[_latest_value(p).alias(p) for p in POSE_PARAMS])
+        *[latest_value(p).alias(p) for p in POSE_PARAMS])
     return latest.select(*JAW_KEY, *[_pose_value(F.col(p), p).alias(p)
                                      for p in POSE_PARAMS])
 
@@ -92,7 +92,7 @@ def pose_history(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         (F.lag("event_id").over(w_order) == F.col("event_id"))
         .alias("repeat"))
     finals = valid.groupBy(*seg).agg(
-        *[_latest_value(p).alias("end_" + p) for p in POSE_PARAMS])
+        *[latest_value(p).alias("end_" + p) for p in POSE_PARAMS])
     w_carry = (Window.partitionBy(*JAW_KEY).orderBy("bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = finals.select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import POSE_PARAMS, clamp, pose_limit
 from ..functions.json_lines import FEATURE_SCHEMA, OK
 from ..operators import records as rec
+from ..operators.poses import latest_value
 from ..operators.stages import (filter_success, infer_records,
                                 preprocess_counted)
 from ..sources.files import directory_files
@@ -41,13 +42,12 @@ def _run(writer, checkpoint: str, once: bool):
 # ------------------------------------------------------------ pose table
 
 def pose_updates(events: DataFrame) -> DataFrame:
-    """Streaming aggregation: per jaw, the latest (event_time, event_id,
-    value) of each parameter.  Spark keeps the per-jaw maxima in its state
-    store, so late events and repeats are folded in whenever they arrive."""
+    """Streaming aggregation: per jaw, the value of the latest event of each
+    parameter by (event_time, event_id).  Spark keeps each jaw's running
+    ``max_by`` in its state store, so late events and repeats are folded in
+    whenever they arrive."""
     return events.groupBy(*JAW_KEY).agg(*[
-        F.max(F.when((F.col("param") == p) & F.col("value").isNotNull(),
-                     F.struct("event_time", "event_id", "value"))).alias(p)
-        for p in POSE_PARAMS])
+        latest_value(p).alias(p) for p in POSE_PARAMS])
 
 
 def run_current_pose(events: DataFrame, table: str, checkpoint: str,
@@ -68,7 +68,7 @@ def read_pose_table(spark: SparkSession, table: str) -> DataFrame:
     latest = log.groupBy(*JAW_KEY).agg(
         F.max_by(F.struct(*POSE_PARAMS), F.col("batch_id")).alias("p"))
     return latest.select(*JAW_KEY, *[
-        F.coalesce(clamp(F.col("p")[p]["value"], pose_limit(p)), F.lit(0.0))
+        F.coalesce(clamp(F.col("p")[p], pose_limit(p)), F.lit(0.0))
         .alias(p) for p in POSE_PARAMS])
 
 
