@@ -204,6 +204,10 @@ def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
     cand = bounds(lower.join(cells, "patient_id"))
     best = None
     for level in range(max_levels + 1):
+        # The round's pairs are written once and read twice below.
+        cand = cand.select("patient_id", "file_path", "vertex_id", "x", "y",
+                           "z", "cx", "cy", "cz", "lb", "ub", "leaf"
+                           ).checkpoint(eager=True)
         found = cand.groupBy("patient_id").agg(F.min("ub").alias("found"))
         best = (found if best is None else
                 best.join(found, "patient_id", "full_outer").select(
@@ -212,8 +216,6 @@ def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
         # Pairs that may still beat the best distance and can be split.
         alive = (cand.join(best, "patient_id")
                  .where((F.col("lb") <= F.col("best")) & ~F.col("leaf")))
-        alive = alive.select("patient_id", "file_path", "vertex_id", "x", "y",
-                             "z", "cx", "cy", "cz").checkpoint(eager=True)
         if alive.limit(1).count() == 0:
             break
         if level == max_levels:
