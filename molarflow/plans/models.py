@@ -29,7 +29,11 @@ def train_and_score(spark: SparkSession, tables_dir: str,
         features, label_consensus(spark, tables_dir))
     path = model_dir or fresh_work_dir(spark, "artifact-model")
     model.write().overwrite().save(path)
-    accuracy = lab.holdout_accuracy(model, labelled)
+    # The held-out accuracy is kept beside the model as a one-line report.
+    lab.holdout_accuracy(model, labelled).write.mode("overwrite").json(
+        f"{path.rstrip('/')}-metrics")
+    accuracy = spark.read.schema("volumes bigint, accuracy double").json(
+        f"{path.rstrip('/')}-metrics")
     return lab.score_volumes(model, features), accuracy, path
 
 
