@@ -64,14 +64,20 @@ def _cross_norm(faces: DataFrame) -> F.Column:
     return F.sqrt(cx * cx + cy * cy + cz * cz)
 
 
-def surface_area(meshes: DataFrame, faces: DataFrame) -> DataFrame:
-    """Triangles and total area per SUCCESS mesh (0 for an empty mesh)."""
-    per_mesh = faces.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("faces"),
-        F.sum(_cross_norm(faces) / 2.0).alias("area"))
-    ok = meshes.where(F.col("status") == "SUCCESS").select(*MESH_KEY)
-    return ok.join(per_mesh, "file_path", "left").select(
-        *MESH_KEY, F.coalesce("faces", F.lit(0)).cast("bigint").alias("faces"),
+def surface_area(elements: DataFrame) -> DataFrame:
+    """Triangles and total area per SUCCESS mesh (0 for an empty mesh).
+
+    One aggregation over the decoder's mesh and face rows, so each file is
+    decoded once.
+    """
+    face = F.col("element") == "face"
+    mesh = F.col("element") == "mesh"
+    per_file = elements.where(face | mesh).groupBy(*MESH_KEY).agg(
+        F.count(F.when(face, 1)).alias("faces"),
+        F.sum(F.when(face, _cross_norm(elements) / 2.0)).alias("area"),
+        F.max(F.when(mesh, F.col("status"))).alias("status"))
+    return per_file.where(F.col("status") == "SUCCESS").select(
+        *MESH_KEY, F.col("faces").cast("bigint").alias("faces"),
         F.coalesce("area", F.lit(0.0)).alias("area"))
 
 

@@ -112,22 +112,26 @@ def world_extent(volumes: DataFrame) -> DataFrame:
           for n, f in (("min", F.min), ("max", F.max))])
 
 
-def _slice_partials(slices: DataFrame) -> DataFrame:
+def _slice_partials(slices: DataFrame, keep=()) -> DataFrame:
     vals = F.col("values")
     clean = F.filter(vals, lambda v: ~_isnan(v))
     return slices.select(
-        *VOLUME_KEY, "k", F.size(vals).alias("voxels"),
+        *VOLUME_KEY, *keep, "k", F.size(vals).alias("voxels"),
         F.exists(vals, _isnan).alias("has_nan"),
         F.array_min(clean).alias("lo"), F.array_max(clean).alias("hi"))
 
 
-def intensity_range(slices: DataFrame) -> DataFrame:
-    """Minimum and maximum intensity per volume; both NaN if any voxel is."""
-    p = _slice_partials(slices).groupBy(*VOLUME_KEY).agg(
+def intensity_range(slices: DataFrame, keep=()) -> DataFrame:
+    """Minimum and maximum intensity per volume; both NaN if any voxel is.
+
+    ``keep`` names per-volume columns (such as the dimensions) to carry
+    through the same aggregation.
+    """
+    p = _slice_partials(slices, keep).groupBy(*VOLUME_KEY, *keep).agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"),
         F.max("has_nan").alias("has_nan"))
     nan = F.lit(float("nan"))
-    return p.select(*VOLUME_KEY,
+    return p.select(*VOLUME_KEY, *keep,
                     F.when(F.col("has_nan"), nan).otherwise(F.col("lo"))
                     .alias("min_value"),
                     F.when(F.col("has_nan"), nan).otherwise(F.col("hi"))

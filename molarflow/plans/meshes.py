@@ -74,8 +74,7 @@ def mesh_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mesh_surface_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surface area of every decoded mesh."""
-    el = _elements(spark, tables_dir)
-    return mesh_ops.surface_area(stl.meshes(el), stl.faces(el, True))
+    return mesh_ops.surface_area(_elements(spark, tables_dir))
 
 
 def mesh_edge_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,12 +47,14 @@ def study_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
         expected_study_files(spark, tables_dir), listing).select(
         "patient_id", F.col("has_cbct").alias("cbct_found"))
     slices = nifti.decoded_volumes(nifti.volume_slices(listing))
-    size = vol.first_slices(slices).groupBy("patient_id").agg(
-        F.min(F.struct("file_path", "nx", "ny", "nz")).alias("v"))
-    ranges = vol.intensity_range(slices)
-    volumes = size.select("patient_id", F.col("v.file_path").alias("file_path"),
-                          "v.nx", "v.ny", "v.nz").join(
-        ranges.drop("patient_id"), "file_path", "left").drop("file_path")
+    # Size and intensity range in one aggregation over one decode; a
+    # patient with several decoded volumes shows the first by path.
+    ranges = vol.intensity_range(slices, keep=("nx", "ny", "nz"))
+    volumes = ranges.groupBy("patient_id").agg(
+        F.min(F.struct("file_path", "nx", "ny", "nz", "min_value",
+                       "max_value")).alias("v")).select(
+        "patient_id", *[F.col("v." + c).alias(c) for c in
+                        ("nx", "ny", "nz", "min_value", "max_value")])
     meshes = stl.meshes(stl.mesh_elements(listing)).where(
         F.col("status") == "SUCCESS")
     counts = meshes.groupBy("patient_id").agg(
