@@ -81,37 +81,45 @@ def surface_area(elements: DataFrame) -> DataFrame:
         F.coalesce("area", F.lit(0.0)).alias("area"))
 
 
-def _face_sides(faces: DataFrame) -> DataFrame:
-    sides = F.array(
-        F.struct(F.least("v0", "v1").alias("a"), F.greatest("v0", "v1").alias("b")),
-        F.struct(F.least("v1", "v2").alias("a"), F.greatest("v1", "v2").alias("b")),
-        F.struct(F.least("v0", "v2").alias("a"), F.greatest("v0", "v2").alias("b")))
-    return (faces.select("file_path", "face_id", F.inline(sides))
-            .where(F.col("a") != F.col("b")))
-
-
-def edge_check(meshes: DataFrame, faces: DataFrame) -> DataFrame:
+def edge_check(elements: DataFrame) -> DataFrame:
     """Distinct edges, open (boundary) edges, edges shared by three or more
-    triangles, and degenerate triangles per SUCCESS mesh."""
-    per_edge = (_face_sides(faces).distinct()
-                .groupBy("file_path", "a", "b")
-                .agg(F.count(F.lit(1)).alias("tri")))
-    edge_stats = per_edge.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count(F.when(F.col("tri") == 1, 1)).alias("boundary_edges"),
-        F.count(F.when(F.col("tri") >= 3, 1)).alias("nonmanifold_edges"))
+    triangles, and degenerate triangles (a repeated vertex or zero area)
+    per SUCCESS mesh, empty meshes included.
+
+    One pass over the decoder's mesh and face rows: each triangle becomes
+    its three sides, a degenerate triangle is counted on its first side
+    only, and mesh rows carry the status, so each file is decoded once.
+    """
+    face = F.col("element") == "face"
+    mesh = F.col("element") == "mesh"
     repeated = ((F.col("v0") == F.col("v1")) | (F.col("v1") == F.col("v2"))
                 | (F.col("v0") == F.col("v2")))
-    degenerate = faces.groupBy("file_path").agg(
-        F.count(F.when(repeated | (_cross_norm(faces) == 0), 1))
-        .alias("degenerate_faces"))
-    ok = meshes.where(F.col("status") == "SUCCESS").select("file_path", "jaw")
-    out = ok.join(edge_stats, "file_path", "left").join(degenerate, "file_path",
-                                                         "left")
-    return out.select("file_path", "jaw", *[
-        F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-        for c in ("edges", "boundary_edges", "nonmanifold_edges",
-                  "degenerate_faces")])
+    degenerate = face & (repeated | (_cross_norm(elements) == 0))
+    sides = F.when(face, F.array(
+        F.struct(F.least("v0", "v1").alias("a"), F.greatest("v0", "v1").alias("b")),
+        F.struct(F.least("v1", "v2").alias("a"), F.greatest("v1", "v2").alias("b")),
+        F.struct(F.least("v0", "v2").alias("a"), F.greatest("v0", "v2").alias("b"))))
+    rows = elements.where(face | mesh).select(
+        "file_path", "jaw", "element", "status", "idx",
+        degenerate.alias("degenerate"),
+        F.posexplode_outer(sides).alias("pos", "side"))
+    per_side = rows.groupBy("file_path", "jaw", F.col("side.a").alias("a"),
+                            F.col("side.b").alias("b")).agg(
+        F.count_distinct(F.when(face, F.col("idx"))).alias("tri"),
+        F.max(F.when(mesh, F.col("status"))).alias("status"),
+        F.count(F.when(F.col("degenerate") & (F.col("pos") == 0), 1))
+        .alias("degenerate"))
+    edge = F.col("a").isNotNull() & (F.col("a") != F.col("b"))
+    per_file = per_side.groupBy("file_path", "jaw").agg(
+        F.count(F.when(edge, 1)).alias("edges"),
+        F.count(F.when(edge & (F.col("tri") == 1), 1)).alias("boundary_edges"),
+        F.count(F.when(edge & (F.col("tri") >= 3), 1)).alias("nonmanifold_edges"),
+        F.sum("degenerate").alias("degenerate_faces"),
+        F.max("status").alias("status"))
+    return per_file.where(F.col("status") == "SUCCESS").select(
+        "file_path", "jaw", *[F.col(c).cast("bigint").alias(c) for c in
+                              ("edges", "boundary_edges", "nonmanifold_edges",
+                               "degenerate_faces")])
 
 
 def mesh_components(vertices: DataFrame) -> DataFrame:

@@ -79,8 +79,7 @@ def mesh_surface_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mesh_edge_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open, over-shared and degenerate topology counts per mesh."""
-    el = _elements(spark, tables_dir)
-    return mesh_ops.edge_check(stl.meshes(el), stl.faces(el, True))
+    return mesh_ops.edge_check(_elements(spark, tables_dir))
 
 
 def mesh_components(spark: SparkSession, tables_dir: str) -> DataFrame:
