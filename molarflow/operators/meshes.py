@@ -149,26 +149,32 @@ def points_inside_box(points: DataFrame, boxes: DataFrame) -> DataFrame:
     return counts.withColumn("fraction", F.col("inside") / F.col("vertices"))
 
 
+def _cell_coords(level: int):
+    side = F.col("extent") / F.lit(float(2 ** level))
+    top = F.lit(2 ** level - 1)
+    return [F.least(F.greatest(F.floor((F.col("u" + a) - F.col("o" + a)) / side),
+                               F.lit(0)), top).cast("long").alias("c" + a)
+            for a in "xyz"]
+
+
 def _cells(upper: DataFrame, level: int) -> DataFrame:
     """Upper-jaw octree cells at ``level``: bounding box, a member point and
     whether all members coincide (a leaf)."""
-    side = F.col("extent") / F.lit(float(2 ** level))
-    top = F.lit(2 ** level - 1)
-    coords = [F.least(F.greatest(F.floor((F.col("u" + a) - F.col("o" + a)) / side),
-                                 F.lit(0)), top).cast("long").alias("c" + a)
-              for a in "xyz"]
-    cells = upper.select("patient_id", *coords, "ux", "uy", "uz").groupBy(
+    cells = upper.select("patient_id", *_cell_coords(level), "ux", "uy",
+                         "uz").groupBy(
         "patient_id", "cx", "cy", "cz").agg(
         *[F.min("u" + a).alias("lo" + a) for a in "xyz"],
         *[F.max("u" + a).alias("hi" + a) for a in "xyz"],
-        F.min(F.struct("ux", "uy", "uz")).alias("rep"))
+        F.min(F.struct("ux", "uy", "uz")).alias("rep"),
+        F.count(F.lit(1)).alias("n"))
     leaf = F.lit(True)
     for a in "xyz":
         leaf = leaf & (F.col("lo" + a) == F.col("hi" + a))
     return cells.withColumn("leaf", leaf)
 
 
-def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
+def jaw_gap(points: DataFrame, max_levels: int = 64,
+            small_cell: int = 16) -> DataFrame:
     """Least distance between each patient's lower and upper vertices.
 
     Exact, without pairing every lower vertex with every upper vertex: a
@@ -178,7 +184,9 @@ def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
     cell's box (a lower bound) and to one of its points (an upper bound);
     the patient's best upper bound so far prunes every pair whose lower
     bound exceeds it, and the surviving pairs move to the cell's children.
-    Cells whose points all coincide are final.  The pair holding the true
+    Cells whose points all coincide are final, and a surviving cell with at
+    most ``small_cell`` points is compared with those points directly
+    instead of being split further.  The pair holding the true
     minimum is never pruned, and the bound is always a real distance, so
     the result is exact; the work concentrates on the vertices that face
     the other jaw, however far apart the jaws are.  Each round is
@@ -219,9 +227,9 @@ def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
     best = None
     for level in range(max_levels + 1):
         # The round's pairs are written once and read twice below.
-        cand = cand.select("patient_id", "file_path", "vertex_id", "x", "y",
-                           "z", "cx", "cy", "cz", "lb", "ub", "leaf"
-                           ).checkpoint(eager=True)
+        cols = ["patient_id", "file_path", "vertex_id", "x", "y", "z", "cx",
+                "cy", "cz", "lb", "ub", "leaf", "n"]
+        cand = cand.select(*cols).checkpoint(eager=True)
         found = cand.groupBy("patient_id").agg(F.min("ub").alias("found"))
         best = (found if best is None else
                 best.join(found, "patient_id", "full_outer").select(
@@ -234,12 +242,24 @@ def jaw_gap(points: DataFrame, max_levels: int = 64) -> DataFrame:
             break
         if level == max_levels:
             raise RuntimeError("jaw_gap did not separate the points")
+        vertex = ["patient_id", "file_path", "vertex_id", "x", "y", "z"]
+        # Small cells: exact distances to their few points, final next round.
+        members = upper.select("patient_id", *_cell_coords(level), "ux", "uy",
+                               "uz")
+        d = F.sqrt(sum((F.col(a) - F.col("u" + a)) ** 2 for a in "xyz"))
+        exact = (alive.where(F.col("n") <= small_cell)
+                 .select(*vertex, "cx", "cy", "cz")
+                 .join(members, ["patient_id", "cx", "cy", "cz"])
+                 .groupBy(*vertex, "cx", "cy", "cz").agg(F.min(d).alias("lb"))
+                 .withColumns({"ub": F.col("lb"), "leaf": F.lit(True),
+                               "n": F.lit(1).cast("long")}))
         children = _cells(upper, level + 1).withColumns(
             {"p" + a: F.floor(F.col("c" + a) / 2).cast("long") for a in "xyz"})
-        cand = bounds(
-            alive.select("patient_id", "file_path", "vertex_id", "x", "y", "z",
-                         *[F.col("c" + a).alias("p" + a) for a in "xyz"])
+        split = bounds(
+            alive.where(F.col("n") > small_cell)
+            .select(*vertex, *[F.col("c" + a).alias("p" + a) for a in "xyz"])
             .join(children, ["patient_id", "px", "py", "pz"]))
+        cand = split.select(*cols).unionByName(exact.select(*cols))
     result = stats.select("patient_id", (F.col("n_lower") * F.col("n_upper"))
                           .alias("pairs"))
     return result.join(best, "patient_id").select(
