@@ -237,3 +237,16 @@ def duplicate_content(listing: DataFrame) -> DataFrame:
               .where(F.col("copies") >= 2))
     return hashed.join(groups, "content_sha256").select(
         "path", "content_sha256", "copies")
+
+
+def raw_ingest_daily(raw_files: DataFrame) -> DataFrame:
+    """Per UTC day of modification: raw files landed, their bytes, and how
+    many were unreadable (null content).  ``raw_files`` has one row per path
+    with ``modification_time``, ``readable`` and ``n_bytes``."""
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("modification_time") / F.lit(86_400_000_000))
+        .cast("int"))
+    return raw_files.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.count(F.when(~F.col("readable"), 1)).alias("unreadable"))

@@ -160,3 +160,22 @@ def failure_reasons(parsed: DataFrame) -> DataFrame:
     return failed.groupBy("error_message").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("file_path").alias("files"))
+
+
+def result_history(results: DataFrame) -> DataFrame:
+    """Per file path: stored results, runs, first and last write, and how
+    often the status changed from one write to the next (null statuses are
+    skipped).  The change count is a window over one file's results, which
+    are few; exact repeats count once."""
+    from pyspark.sql import Window
+    rows = results.where(F.col("status").isNotNull()).distinct()
+    w = Window.partitionBy("file_path").orderBy("written_at", "run_id",
+                                                "status", "inference_result")
+    flips = rows.withColumn(
+        "flip", (F.lag("status").over(w) != F.col("status")).cast("int"))
+    return flips.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_distinct("run_id").alias("runs"),
+        F.min("written_at").alias("first_written"),
+        F.max("written_at").alias("last_written"),
+        F.coalesce(F.sum("flip"), F.lit(0)).cast("long").alias("status_changes"))

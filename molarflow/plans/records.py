@@ -234,6 +234,17 @@ def stage_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.lit(False)).alias("stale"))
 
 
+def result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: stored inference results across runs and status changes."""
+    return rec.result_history(read_table(spark, tables_dir, RESULT_RECORDS))
+
+
+def raw_ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw image files landed per UTC day, their bytes and unreadable ones."""
+    from ..operators.catalog import raw_ingest_daily as daily
+    return daily(raw_files(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return.
 
 _PARSED_LINES = """
@@ -388,3 +399,23 @@ SELECT raw.file_path, raw.modification_time, coalesce(records, 0) AS records,
        coalesce(latest_record < raw.modification_time, false) AS stale
 FROM raw LEFT JOIN ok ON raw.file_path = ok.file_path
 """
+
+RESULT_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM result_records WHERE status IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(status) OVER (
+      PARTITION BY file_path ORDER BY written_at, run_id, status, inference_result
+    ) <> status THEN 1 ELSE 0 END AS flip
+  FROM r)
+SELECT file_path, count(*) AS results, count(DISTINCT run_id) AS runs,
+       min(written_at) AS first_written, max(written_at) AS last_written,
+       sum(flip)::BIGINT AS status_changes
+FROM f GROUP BY file_path
+"""
+
+RAW_INGEST_DAILY_SQL = _RAW + """
+SELECT (modification_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS files,
+       coalesce(sum(n), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE NOT readable) AS unreadable
+FROM raw GROUP BY 1
+"""

@@ -55,6 +55,8 @@ CASES = {
                               records.PREPROCESS_THEN_INFER_SQL),
     "stage_latency": (records.stage_latency, records.STAGE_LATENCY_SQL),
     "label_consensus": (models.label_consensus, models.LABEL_CONSENSUS_SQL),
+    "result_history": (records.result_history, records.RESULT_HISTORY_SQL),
+    "raw_ingest_daily": (records.raw_ingest_daily, records.RAW_INGEST_DAILY_SQL),
 }
 
 
