@@ -94,11 +94,20 @@ def run_event_counts(events: DataFrame, store: str, checkpoint: str,
         rows = (batch.select(hour.alias("hour"), "event_id", "patient_id")
                 .distinct()
                 .withColumn("span", F.floor(F.col("hour") / (24 * span_days))))
-        rows.write.mode("append").partitionBy("span").parquet(events_path)
+        rows = rows.persist()
+        lo, hi = rows.agg(F.min("hour"), F.max("hour")).first()
+        if lo is None:
+            rows.unpersist()
+            return
+        (rows.sortWithinPartitions("hour").write.mode("append")
+         .partitionBy("span").parquet(events_path))
         touched = rows.select("span", "hour").distinct()
-        # The semi-join on the partition column lets dynamic partition
-        # pruning read only the touched spans.
-        stored = spark.read.parquet(events_path)
+        # Literal bounds prune spans (partitions) and row groups (hour is
+        # sorted within files); the semi-join then keeps exactly the
+        # touched hours.
+        stored = spark.read.parquet(events_path).where(
+            F.col("span").between(lo // (24 * span_days), hi // (24 * span_days))
+            & F.col("hour").between(lo, hi))
         counts = (stored.join(touched, ["span", "hour"], "left_semi")
                   .groupBy("hour").agg(
                       F.count_distinct("event_id").alias("events"),
@@ -106,6 +115,7 @@ def run_event_counts(events: DataFrame, store: str, checkpoint: str,
                   .withColumn("batch_id", F.lit(batch_id)))
         counts.write.mode("overwrite").parquet(
             _batch_folder(counts_path, batch_id))
+        rows.unpersist()
 
     writer = events.writeStream.foreachBatch(upsert)
     return _run(writer, checkpoint, once)

@@ -99,3 +99,16 @@ def test_stream_preprocess(spark, scratch):
             f"{out}/ckpt"))
     got = st.read_features(spark, f"{out}/features")
     assert_same(spark_rows(got), spark_rows(jobs.preprocess_job(spark, tables)))
+
+
+def test_event_counts_ignore_an_empty_batch(spark, scratch):
+    tables = data_dir("sf0.01")
+    schema = spark.read.parquet(f"{tables}/pose_events.parquet").schema
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    pq.write_table(pq.read_table(f"{tables}/pose_events.parquet").slice(0, 0),
+                   os.path.join(inbox, "empty.parquet"))
+    out = os.path.join(scratch, "out")
+    stream = spark.readStream.schema(schema).parquet(inbox)
+    st.run_event_counts(stream, f"{out}/store", f"{out}/ckpt")
+    assert not os.path.exists(f"{out}/store/counts")
