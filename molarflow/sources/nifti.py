@@ -124,8 +124,9 @@ def parse_header(raw: bytes) -> dict:
             "affine": aff.reshape(16).astype(np.float64)}
 
 
-def decode_volume(content: bytes, gzipped: bool):
-    """(header, values) of a NIfTI-1 file; values has shape (nz, ny, nx)."""
+def open_volume(content: bytes, gzipped: bool):
+    """(header, raw voxels) of a NIfTI-1 file after validating it; the raw
+    voxels keep their stored type, shape (nz, ny, nx)."""
     if content is None:
         raise NiftiError("content is null")
     if gzipped:
@@ -143,12 +144,24 @@ def decode_volume(content: bytes, gzipped: bool):
     if len(raw) < need:
         raise NiftiError(
             f"data too short: {len(raw)} bytes, {need} needed")
-    values = np.frombuffer(raw, dtype=dtype, count=count,
-                           offset=start).astype(np.float64)
+    voxels = np.frombuffer(raw, dtype=dtype, count=count, offset=start)
+    return hdr, voxels.reshape(hdr["nz"], hdr["ny"], hdr["nx"])
+
+
+def scaled(hdr: dict, raw: np.ndarray) -> np.ndarray:
+    """Intensities as float64: raw * slope + intercept when the slope is
+    finite and non-zero, else raw."""
+    values = raw.astype(np.float64)
     slope, inter = hdr["slope"], hdr["inter"]
     if math.isfinite(slope) and slope != 0.0:
         values = values * slope + inter
-    return hdr, values.reshape(hdr["nz"], hdr["ny"], hdr["nx"])
+    return values
+
+
+def decode_volume(content: bytes, gzipped: bool):
+    """(header, values) of a NIfTI-1 file; values has shape (nz, ny, nx)."""
+    hdr, raw = open_volume(content, gzipped)
+    return hdr, scaled(hdr, raw)
 
 
 def _slice_batches(batches):
@@ -223,14 +236,17 @@ def _slice_batches(batches):
         for row, path in enumerate(paths):
             content = contents[row].as_py()
             try:
-                hdr, volume = decode_volume(content, gz[row])
+                hdr, raw = open_volume(content, gz[row])
             except Exception as exc:
                 add(path, pids[row], None, None, None, FAILED,
                     str(exc) or type(exc).__name__)
                 continue
+            # One slice at a time is widened to doubles, so a task holds the
+            # decompressed file and a batch of slices, not a float64 copy of
+            # the whole volume.
             for k in range(hdr["nz"]):
-                add(path, pids[row], hdr, k, volume[k].reshape(-1), SUCCESS,
-                    None)
+                add(path, pids[row], hdr, k, scaled(hdr, raw[k]).reshape(-1),
+                    SUCCESS, None)
                 if pending >= _BATCH_VALUES:
                     yield flush()
             if pending >= _BATCH_VALUES:
