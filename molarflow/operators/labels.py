@@ -23,6 +23,25 @@ def label_consensus(labels: DataFrame, label_name: str = METAL_ARTIFACT
     return agg.withColumn("consensus", consensus.cast("int"))
 
 
+def reader_agreement(labels: DataFrame, label_name: str = METAL_ARTIFACT
+                     ) -> DataFrame:
+    """Per reader: readings, how many agree or disagree with the patient's
+    consensus, readings on tied patients, and the agreement rate over
+    patients that have a consensus."""
+    rows = labels.where(F.col("label_name") == label_name).distinct()
+    cons = label_consensus(labels, label_name).select("patient_id", "consensus")
+    joined = rows.join(cons, "patient_id")
+    agree = F.col("label") == F.col("consensus")
+    out = joined.groupBy("reader").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(agree, 1)).alias("agreements"),
+        F.count(F.when(~agree, 1)).alias("disagreements"),
+        F.count(F.when(F.col("consensus").isNull(), 1)).alias("ties"))
+    decided = F.col("agreements") + F.col("disagreements")
+    return out.withColumn("agreement_rate", F.when(
+        decided > 0, F.col("agreements") / decided))
+
+
 def holdout_fold(patient_id: F.Column, folds: int = 5) -> F.Column:
     """True for the held-out share (one fold in ``folds``) of patients,
     chosen by a hash of the patient id so that every run agrees."""

@@ -16,6 +16,11 @@ def label_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab.label_consensus(read_table(spark, tables_dir, SCAN_LABELS))
 
 
+def reader_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each reader's labels agree with the consensus."""
+    return lab.reader_agreement(read_table(spark, tables_dir, SCAN_LABELS))
+
+
 def train_and_score(spark: SparkSession, tables_dir: str,
                     model_dir: str | None = None):
     """Train on the labelled volumes outside the held-out fifth of patients,
@@ -55,3 +60,17 @@ SELECT patient_id, count(*) AS readings, count(*) FILTER (WHERE label = 1) AS po
             WHEN 2 * count(*) FILTER (WHERE label = 1) < count(*) THEN 0 END AS consensus
 FROM r GROUP BY patient_id
 """
+
+READER_AGREEMENT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM scan_labels WHERE label_name = 'metal_artifact'),
+c AS ({LABEL_CONSENSUS_SQL}),
+j AS (SELECT r.reader, r.label, c.consensus FROM r JOIN c USING (patient_id))
+SELECT reader, count(*) AS readings,
+       count(*) FILTER (WHERE label = consensus) AS agreements,
+       count(*) FILTER (WHERE label <> consensus) AS disagreements,
+       count(*) FILTER (WHERE consensus IS NULL) AS ties,
+       CASE WHEN count(*) FILTER (WHERE consensus IS NOT NULL) > 0
+            THEN count(*) FILTER (WHERE label = consensus)
+                 / count(*) FILTER (WHERE consensus IS NOT NULL) END AS agreement_rate
+FROM j GROUP BY reader
+"""

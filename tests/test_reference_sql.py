@@ -57,6 +57,7 @@ CASES = {
     "label_consensus": (models.label_consensus, models.LABEL_CONSENSUS_SQL),
     "result_history": (records.result_history, records.RESULT_HISTORY_SQL),
     "raw_ingest_daily": (records.raw_ingest_daily, records.RAW_INGEST_DAILY_SQL),
+    "reader_agreement": (models.reader_agreement, models.READER_AGREEMENT_SQL),
 }
 
 
