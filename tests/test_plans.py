@@ -33,3 +33,31 @@ def test_pose_maxima_are_hash_aggregates(spark):
     text = plan(poses.current_pose(events))
     assert "HashAggregate" in text and "SortAggregate" not in text
     assert "content" not in text
+
+
+def _exchange_outputs(df):
+    """Output column names of every shuffle exchange in the physical plan."""
+    root = df._jdf.queryExecution().executedPlan()
+    if root.nodeName() == "AdaptiveSparkPlan":
+        root = root.initialPlan()
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if "Exchange" in node.nodeName() and "Broadcast" not in node.nodeName():
+            out = node.output()
+            found.append([out.apply(i).name() for i in range(out.size())])
+        children = node.children()
+        todo.extend(children.apply(i) for i in range(children.size()))
+    return found
+
+
+def test_file_bodies_never_reach_a_shuffle(spark):
+    from molarflow.plans import volumes
+    from molarflow.sources import stl
+    tables = data_dir("sf0.01")
+    listing = spark.read.parquet(f"{tables}/scan_files.parquet")
+    for df in (volumes.intensity_range(spark, tables),
+               stl.vertices(stl.mesh_elements(listing))):
+        exchanges = _exchange_outputs(df)
+        assert exchanges, "expected at least one shuffle"
+        assert all("content" not in cols for cols in exchanges)
