@@ -36,7 +36,7 @@ def test_pose_maxima_are_hash_aggregates(spark):
 
 
 def _exchange_outputs(df):
-    """Output column names of every shuffle exchange in the physical plan."""
+    """Output column types of every shuffle exchange in the physical plan."""
     root = df._jdf.queryExecution().executedPlan()
     if root.nodeName() == "AdaptiveSparkPlan":
         root = root.initialPlan()
@@ -45,7 +45,8 @@ def _exchange_outputs(df):
         node = todo.pop()
         if "Exchange" in node.nodeName() and "Broadcast" not in node.nodeName():
             out = node.output()
-            found.append([out.apply(i).name() for i in range(out.size())])
+            found.append([out.apply(i).dataType().typeName()
+                          for i in range(out.size())])
         children = node.children()
         todo.extend(children.apply(i) for i in range(children.size()))
     return found
@@ -60,4 +61,10 @@ def test_file_bodies_never_reach_a_shuffle(spark):
                stl.vertices(stl.mesh_elements(listing))):
         exchanges = _exchange_outputs(df)
         assert exchanges, "expected at least one shuffle"
-        assert all("content" not in cols for cols in exchanges)
+        assert all("binary" not in types for types in exchanges)
+
+
+def test_the_exchange_check_sees_shuffled_bytes(spark):
+    listing = spark.read.parquet(f"{data_dir('sf0.01')}/scan_files.parquet")
+    shuffled = listing.dropDuplicates(["path"])
+    assert any("binary" in types for types in _exchange_outputs(shuffled))
