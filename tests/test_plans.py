@@ -68,3 +68,19 @@ def test_the_exchange_check_sees_shuffled_bytes(spark):
     listing = spark.read.parquet(f"{data_dir('sf0.01')}/scan_files.parquet")
     shuffled = listing.dropDuplicates(["path"])
     assert any("binary" in types for types in _exchange_outputs(shuffled))
+
+
+def _queries_reading_bytes():
+    from molarflow.plans import jobs, meshes, records, storage, studies, volumes
+    return [storage.duplicate_content, storage.file_type_summary,
+            records.text_features, jobs.raw_files, records.stage_latency,
+            volumes.intensity_histogram, volumes.volume_geometry,
+            volumes.bone_components, meshes.mesh_edge_check, meshes.jaw_contacts,
+            meshes.posed_vertex_intensity, studies.study_overview]
+
+
+def test_no_query_shuffles_file_bodies(spark):
+    tables = data_dir("sf0.01")
+    for query in _queries_reading_bytes():
+        exchanges = _exchange_outputs(query(spark, tables))
+        assert all("binary" not in types for types in exchanges), query.__name__
