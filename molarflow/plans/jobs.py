@@ -128,7 +128,7 @@ def incremental_preprocess_run(raw: DataFrame, store: str, mark_path: str,
     write_json_append(preprocess_counted(new), store)
     mark = new.agg(F.max("modification_time").alias("mark"))
     if mark.first()["mark"] is not None:
-        mark.write.mode("overwrite").json(mark_path)
+        write_json_overwrite(mark, mark_path)
 
 
 def read_mark(spark: SparkSession, mark_path: str, default: datetime):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import labels as lab
 from ..operators import volumes as vol
 from ..session import checkpoint_root, fresh_work_dir
+from ..sources.files import replace_folder
 from .tables import SCAN_LABELS, read_table
 from .volumes import decoded
 
@@ -33,10 +34,10 @@ def train_and_score(spark: SparkSession, tables_dir: str,
     model, labelled = lab.train_artifact_model(
         features, label_consensus(spark, tables_dir))
     path = model_dir or fresh_work_dir(spark, "artifact-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     # The held-out accuracy is kept beside the model as a one-line report.
-    lab.holdout_accuracy(model, labelled).write.mode("overwrite").json(
-        f"{path.rstrip('/')}-metrics")
+    replace_folder(lab.holdout_accuracy(model, labelled),
+                   f"{path.rstrip('/')}-metrics", "json")
     accuracy = spark.read.schema("volumes bigint, accuracy double").json(
         f"{path.rstrip('/')}-metrics")
     return lab.score_volumes(model, features), accuracy, path

@@ -15,7 +15,7 @@ from ..operators.stages import safe_map
 from ..session import fresh_work_dir
 from ..sources import snapshots
 from ..sources.files import (directory_files, drop_path_copies,
-                             write_json_overwrite)
+                             replace_folder, write_json_overwrite)
 from .jobs import raw_files, stage_lines
 from .tables import (FEATURE_LINES, RAW_IMAGES_FOLDER, RESULT_RECORDS,
                      SCAN_FILES, read_table)
@@ -35,15 +35,15 @@ def route_lines(spark: SparkSession, parsed: DataFrame, folder: str
     """Write the validated lines once to ``{folder}/validated``, then the ok
     records to ``{folder}/features`` (JSON Lines) and every other line with
     its verdict to ``{folder}/quarantine``; returns the validated table."""
-    parsed.write.mode("overwrite").parquet(f"{folder}/validated")
+    replace_folder(parsed, f"{folder}/validated")
     validated = spark.read.parquet(f"{folder}/validated")
     write_json_overwrite(
         rec.ok_records(validated).select(
             "file_path", "processed_info", "status", "error_message"),
         f"{folder}/features")
-    (validated.where(F.col("verdict") != OK)
-     .select(*rec.LINE_KEY, "line", "written_at", "verdict")
-     .write.mode("overwrite").parquet(f"{folder}/quarantine"))
+    replace_folder(validated.where(F.col("verdict") != OK)
+                   .select(*rec.LINE_KEY, "line", "written_at", "verdict"),
+                   f"{folder}/quarantine")
     return validated
 
 

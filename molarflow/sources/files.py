@@ -110,8 +110,41 @@ def scan_json_records(spark: SparkSession, path: str,
         *[F.col("r")[f.name].alias(f.name) for f in schema.fields])
 
 
+_OUTPUT_NAME = r"^(part-.*|_SUCCESS|_committed_.*|_started_.*|\..*\.crc|_temporary)$"
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent or holds only files that a Spark write
+    leaves (part files, _SUCCESS, checksums): replacing a job's output folder
+    must never delete anything else that happens to be there."""
+    import re
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return
+    if not fs.getFileStatus(hpath).isDirectory():
+        raise ValueError(f"output path {path!r} is a file, not a folder")
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not re.match(_OUTPUT_NAME, name):
+            raise ValueError(
+                f"output folder {path!r} holds {name!r}, which no earlier run "
+                "wrote; refusing to replace it")
+
+
+def replace_folder(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` as the new content of a job's output folder, refusing a
+    folder that holds anything but earlier Spark output."""
+    check_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
 def write_json_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a folder with JSON Lines; null fields are omitted per line."""
+    """Replace a job's output folder with JSON Lines (null fields are
+    omitted per line); a folder holding anything else is refused."""
+    check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").json(path)
 
 

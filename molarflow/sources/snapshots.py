@@ -13,6 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .files import replace_folder
+
 
 def _snapshots(spark: SparkSession, folder: str) -> list[int]:
     jvm = spark.sparkContext._jvm
@@ -56,7 +58,7 @@ def upsert(spark: SparkSession, folder: str, updates: DataFrame,
     target = f"{folder.rstrip('/')}/snapshot={(found[-1] + 1) if found else 0}"
     # The next snapshot number is never a complete snapshot; a folder there
     # can only be the remains of an upsert that failed, so it is replaced.
-    merged.write.mode("overwrite").parquet(target)
+    replace_folder(merged, target)
     return spark.read.parquet(target)
 
 
@@ -64,4 +66,4 @@ def append_run(df: DataFrame, folder: str, run_id: int) -> None:
     """Append rows to a log folder under ``run_id={run_id}``; re-running the
     same run replaces only its own rows.  Read the folder back with
     ``spark.read.parquet(folder)``: ``run_id`` comes from the folder names."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/run_id={run_id}")
+    replace_folder(df, f"{folder.rstrip('/')}/run_id={run_id}")

@@ -22,7 +22,7 @@ from ..operators import records as rec
 from ..operators.poses import latest_value
 from ..operators.stages import (filter_success, infer_records,
                                 preprocess_counted)
-from ..sources.files import directory_files
+from ..sources.files import directory_files, replace_folder
 
 JAW_KEY = ("patient_id", "jaw")
 
@@ -54,8 +54,8 @@ def run_current_pose(events: DataFrame, table: str, checkpoint: str,
                      once: bool = True):
     """Keep a pose change log at ``table`` up to date from an event stream."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(_batch_folder(table, batch_id)))
+        replace_folder(batch.withColumn("batch_id", F.lit(batch_id)),
+                       _batch_folder(table, batch_id))
 
     writer = pose_updates(events).writeStream.outputMode("update").foreachBatch(
         upsert)
@@ -113,8 +113,7 @@ def run_event_counts(events: DataFrame, store: str, checkpoint: str,
                       F.count_distinct("event_id").alias("events"),
                       F.count_distinct("patient_id").alias("patients"))
                   .withColumn("batch_id", F.lit(batch_id)))
-        counts.write.mode("overwrite").parquet(
-            _batch_folder(counts_path, batch_id))
+        replace_folder(counts, _batch_folder(counts_path, batch_id))
         rows.unpersist()
 
     writer = events.writeStream.foreachBatch(upsert)
@@ -142,14 +141,15 @@ def run_feature_upsert(lines: DataFrame, store: str, checkpoint: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = rec.parse_lines(batch).persist()
-        (rec.ok_records(parsed)
-         .select("file_path", "processed_info", "status", "error_message",
-                 "run_id", "written_at", "file_name", "line_no")
-         .write.mode("overwrite").parquet(_batch_folder(records_path, batch_id)))
-        (parsed.where(F.col("verdict") != OK)
-         .select(*rec.LINE_KEY, "line", "written_at", "verdict")
-         .write.mode("overwrite")
-         .parquet(_batch_folder(quarantine_path, batch_id)))
+        replace_folder(
+            rec.ok_records(parsed).select(
+                "file_path", "processed_info", "status", "error_message",
+                "run_id", "written_at", "file_name", "line_no"),
+            _batch_folder(records_path, batch_id))
+        replace_folder(
+            parsed.where(F.col("verdict") != OK)
+            .select(*rec.LINE_KEY, "line", "written_at", "verdict"),
+            _batch_folder(quarantine_path, batch_id))
         parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(upsert)
@@ -180,7 +180,7 @@ def run_inference(lines: DataFrame, results: str, checkpoint: str,
         kept = filter_success(rec.parse_lines(batch))
         out = infer_records(kept, keep=("run_id", "file_name", "line_no",
                                         "file_path"))
-        out.write.mode("overwrite").json(_batch_folder(results, batch_id))
+        replace_folder(out, _batch_folder(results, batch_id), "json")
 
     writer = distinct.writeStream.foreachBatch(append)
     return _run(writer, checkpoint, once)
@@ -206,8 +206,8 @@ def run_preprocess(listing: DataFrame, folder: str, features: str,
         F.octet_length("content").alias("n_bytes")).dropDuplicates(["path"])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        preprocess_counted(batch).write.mode("overwrite").json(
-            _batch_folder(features, batch_id))
+        replace_folder(preprocess_counted(batch),
+                       _batch_folder(features, batch_id), "json")
 
     writer = picked.writeStream.foreachBatch(append)
     return _run(writer, checkpoint, once)

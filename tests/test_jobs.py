@@ -182,3 +182,17 @@ def test_incremental_runs_append_and_move_the_mark(spark, scratch):
                                     first)
     assert len(read_lines(store)) == 3
     assert jobs.read_mark(spark, mark, start) == first
+
+
+def test_outputs_are_replaced_but_foreign_files_are_kept(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    write_raw(raw, {"a.dcm": b"abc"})
+    features = os.path.join(scratch, "features")
+    jobs.preprocess_folder(spark, raw, features)
+    jobs.preprocess_folder(spark, raw, features)          # an earlier output
+    assert len(read_lines(features)) == 1
+    with open(os.path.join(features, "notes.txt"), "w") as fh:
+        fh.write("keep me")
+    with pytest.raises(ValueError):
+        jobs.preprocess_folder(spark, raw, features)
+    assert os.path.exists(os.path.join(features, "notes.txt"))
