@@ -110,6 +110,7 @@ def scan_json_records(spark: SparkSession, path: str,
         *[F.col("r")[f.name].alias(f.name) for f in schema.fields])
 
 
+# Names a Spark write leaves in its output folder.
 _OUTPUT_NAME = r"^(part-.*|_SUCCESS|_committed_.*|_started_.*|\..*\.crc|_temporary)$"
 
 
