@@ -46,9 +46,19 @@ def study_manifest(patients: DataFrame) -> DataFrame:
             .select(pid, F.inline(paths)))
 
 
+def stored_among(listing: DataFrame, paths: DataFrame) -> DataFrame:
+    """The distinct ``paths`` that the listing holds.
+
+    The listing is streamed past the (size-checked, broadcast) wanted paths,
+    so the full storage listing is never shuffled for a small manifest.
+    """
+    wanted = broadcast_if_small(paths.select("path").distinct())
+    return listing.select("path").join(wanted, "path", "left_semi").distinct()
+
+
 def missing_assets(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Expected study files whose path is not stored (exact comparison)."""
-    stored = listing.select("path")
+    stored = stored_among(listing, manifest)
     return manifest.join(stored, "path", "left_anti").select(
         "patient_id", "asset", "path")
 
@@ -62,7 +72,7 @@ def study_completeness(manifest: DataFrame, listing: DataFrame) -> DataFrame:
         manifest.where(F.col("asset") == "cbct").select(
             "patient_id", "asset",
             F.regexp_replace("path", r"\.gz$", "").alias("path")))
-    stored = listing.select("path").withColumn("found", F.lit(True))
+    stored = stored_among(listing, candidates).withColumn("found", F.lit(True))
     hits = candidates.join(stored, "path", "left")
     flags = hits.groupBy("patient_id").agg(*[
         F.coalesce(F.max(F.when(F.col("asset") == a, F.col("found"))),
