@@ -1,0 +1,2 @@
+"""Readers and writers: binary file listings, JSON Lines records, NIfTI
+volume and STL mesh decoders, keyed snapshot stores."""
