@@ -9,6 +9,9 @@ graphs run in the same rounds.
 
 Each round's edges are checkpointed to the shared checkpoint folder, which
 cuts the lineage and lets a lost executor recompute only the current round.
+
+``union_roots`` is the in-task counterpart for a graph that already sits in
+one task (a decoded mesh, one slice of a volume): vectorised union-find.
 """
 
 from __future__ import annotations
