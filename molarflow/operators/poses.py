@@ -22,24 +22,22 @@ from ..functions.geometry import POSE_PARAMS, clamp, pose_limit
 JAW_KEY = ("patient_id", "jaw")
 
 
-def event_order() -> F.Column:
-    """(event_time, event_id) as one decimal(38, 0) that sorts the same way.
-
-    A single fixed-width key lets ``max_by`` run in a hash aggregate with
-    partial aggregation, where a struct key would force a sort aggregate.
-    """
-    def big(n: int) -> F.Column:
-        return F.lit(str(n)).cast("decimal(38,0)")
-    micros = F.unix_micros("event_time").cast("decimal(38,0)")
-    # event_id + 2^63 lies in [0, 2^64), below the 10^20 step of one micro.
-    ident = F.col("event_id").cast("decimal(38,0)") + big(2 ** 63)
-    return (micros * big(10 ** 20) + ident).cast("decimal(38,0)")
+def _order() -> F.Column:
+    """(event_time, event_id): the order that decides the latest event."""
+    return F.struct("event_time", "event_id")
 
 
 def latest_value(param: str) -> F.Column:
-    """The value of the latest event that sets ``param`` (null if none)."""
+    """The value of the latest event that sets ``param`` (null if none).
+
+    A max over a (event_time, event_id, value) struct: Spark aggregates it
+    partially on the map side (a sort-based aggregate for struct buffers,
+    which measured faster here than a hash aggregate over a 38-digit decimal
+    key), so a busy jaw never lands whole in one task.
+    """
     valid = (F.col("param") == param) & F.col("value").isNotNull()
-    return F.max_by(F.col("value"), F.when(valid, event_order()))
+    return F.max(F.when(valid, F.struct("event_time", "event_id",
+                                        "value")))["value"]
 
 
 def _pose_value(value: F.Column, param: str) -> F.Column:
@@ -113,9 +111,9 @@ def session_alignment(history: DataFrame) -> DataFrame:
     (translation distance in mm, largest rotation change in degrees).
 
     ``history`` is the output of ``pose_history``; first and last are picked
-    with hash aggregates over the (event_time, event_id) order key.
+    by the (event_time, event_id) order.
     """
-    key = event_order()
+    key = _order()
     agg = history.groupBy("session_id", *JAW_KEY).agg(
         F.count(F.lit(1)).alias("moves"),
         *[F.min_by(F.col(p), key).alias("first_" + p) for p in POSE_PARAMS],

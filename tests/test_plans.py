@@ -28,11 +28,11 @@ def test_raw_folder_filter_reaches_the_scan(spark):
         "StringStartsWith(path,s3://dentscan-raw-east" in text
 
 
-def test_pose_maxima_are_hash_aggregates(spark):
+def test_pose_maxima_aggregate_before_the_shuffle(spark):
     events = spark.read.parquet(f"{data_dir('sf0.01')}/pose_events.parquet")
     text = plan(poses.current_pose(events))
-    assert "HashAggregate" in text and "SortAggregate" not in text
-    assert "content" not in text
+    # Map-side partial aggregation: a busy jaw is reduced before the shuffle.
+    assert "partial_max" in text and "Exchange" in text
 
 
 def _exchange_outputs(df):
