@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir
-from . import (exact_dedup, html_text, mixing, near_dedup, packing, quality_rules, secrets,
+from . import (exact_dedup, html_text, lm_score, mixing, near_dedup, packing, quality_rules, secrets,
                token_files, url_filter)
 from .common import stored
 from .tokens import tokenizer_json
@@ -74,3 +75,10 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page with its main text."""
     return html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability; a seventh of them, by checksum of the
+    id, is held out of what the models learn from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_score.score_documents(_table(spark, tables_dir, "documents"), held_out)
