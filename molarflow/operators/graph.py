@@ -73,8 +73,7 @@ def _is_star_forest(edges: DataFrame, g: list[str]) -> bool:
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame,
-                         group_cols: Sequence[str] = (),
-                         max_rounds: int = 64) -> DataFrame:
+                         group_cols: Sequence[str] = ()) -> DataFrame:
     """Component of every node: the smallest node id in its component.
 
     ``edges`` has the group columns plus ``src`` and ``dst``; ``nodes`` has
@@ -86,12 +85,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame,
     current = (edges.select(*g, "src", "dst")
                .where(F.col("src") != F.col("dst")).distinct()
                .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    # Every round brings the graph nearer to stars, so this ends.
+    while True:
         current = _small_star(_large_star(current, g), g).checkpoint(eager=True)
         if _is_star_forest(current, g):
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = current.select(*g, F.greatest("src", "dst").alias("node"),
                             F.least("src", "dst").alias("center"))
     return (nodes.select(*g, "node").distinct()
@@ -100,15 +98,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame,
                     F.coalesce("center", "node").alias("component")))
 
 
-def component_sizes(labels: DataFrame, group_cols: Sequence[str] = ()
-                    ) -> DataFrame:
-    """Per group: number of components and nodes in the largest one."""
-    g = list(group_cols)
-    sizes = labels.groupBy(*g, "component").agg(F.count(F.lit(1)).alias("n"))
-    return sizes.groupBy(*g).agg(F.count(F.lit(1)).alias("components"),
-                                 F.max("n").alias("largest"))
-
-
 def union_roots(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Component root (smallest member) of each of ``n`` nodes joined by the
     edges (src, dst), for a graph that fits in one task.

@@ -27,6 +27,7 @@ from ..session import fresh_work_dir, refuse_overlap
 from ..sources.files import (directory_files, distinct_paths,
                              scan_binary_files, scan_json_records,
                              write_json_append, write_json_overwrite)
+from ..sources.snapshots import has_files
 from .tables import (FEATURE_LINES, RAW_IMAGES_FOLDER, SCAN_FILES, read_table)
 
 # The previous incremental run's high-water mark.
@@ -126,22 +127,22 @@ def incremental_preprocess_run(raw: DataFrame, store: str, mark_path: str,
     file is new, so the old mark stays in force)."""
     new = raw.where(F.col("modification_time") > F.lit(since))
     write_json_append(preprocess_counted(new), store)
-    mark = new.agg(F.max("modification_time").alias("mark"))
-    if mark.first()["mark"] is not None:
+    # Microseconds as a number: JSON timestamps end at milliseconds.
+    mark = new.agg(F.max(F.unix_micros("modification_time")).alias("mark_us"))
+    if mark.first()["mark_us"] is not None:
         write_json_overwrite(mark, mark_path)
 
 
 def read_mark(spark: SparkSession, mark_path: str, default: datetime):
-    """The high-water mark written by the previous incremental run."""
-    try:
-        row = (spark.read.schema("mark timestamp").json(mark_path)
-               .select(F.unix_micros("mark").alias("us")).first())
-    except Exception:
+    """The high-water mark written by the previous incremental run, or
+    ``default`` when there is none yet."""
+    if not has_files(spark, mark_path):
         return default
-    if row is None or row["us"] is None:
+    row = spark.read.schema("mark_us long").json(mark_path).first()
+    if row is None or row["mark_us"] is None:
         return default
     return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(
-        microseconds=row["us"])
+        microseconds=row["mark_us"])
 
 
 def incremental_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:

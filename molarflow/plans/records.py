@@ -110,7 +110,9 @@ def resume_run(spark: SparkSession, features: DataFrame, stored: DataFrame,
             "run_id", "written_at"]
     everything = stored.select(*cols)
     if snapshots.has_files(spark, log):
-        everything = everything.unionByName(spark.read.parquet(log).select(*cols))
+        # A stopped first write leaves a log without any readable file.
+        everything = everything.unionByName(
+            spark.read.schema(everything.schema).parquet(log).select(*cols))
     todo = rec.resume_inference(features, rec.latest_results(everything))
     run_id = (everything.agg(F.max("run_id")).first()[0] or 0) + 1
     new = todo.withColumn("written_at", F.current_timestamp())

@@ -1,7 +1,7 @@
 """Stream queries over stored tables.
 
-Each query reads its table as a file stream (one micro-batch per landed
-file, in stored order), runs the streaming job until everything available
+Each query reads its table as a file stream (micro-batches of landed files,
+bounded by their size), runs the streaming job until everything available
 has been processed, and returns the table the job maintains.  State,
 checkpoints and outputs live in a fresh folder under the shared checkpoint
 root.
@@ -18,13 +18,17 @@ from .tables import (FEATURE_LINES, POSE_EVENTS, RAW_IMAGES_FOLDER, SCAN_FILES,
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A named table read as a stream of Parquet files."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(tables_dir))
+                 bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """A named table, one file or a folder of them, as a stream."""
+    path = table_path(tables_dir, name)
+    stream = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxBytesPerTrigger", bytes_per_batch))
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(where).isDirectory():
+        return stream.parquet(path)
+    # A file stream watches a folder, so a single file is picked from its own.
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_current_pose(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ A file in neither form gives a FAILED mesh row and no other rows.
 
 from __future__ import annotations
 
+import re
 import struct
 
 import numpy as np
@@ -53,18 +54,26 @@ _FACET_KEYWORDS = {0: "facet", 1: "normal", 5: "outer", 6: "loop",
 _FACET_NUMBERS = [2, 3, 4, 8, 9, 10, 12, 13, 14, 16, 17, 18]
 
 
+# The first line's name ends with the line, or where the facets begin.
+_SOLID_NAME = re.compile(
+    rb"\s*solid\b[^\r\n]*?(?=\s+facet\s+normal\s|\s+endsolid\b|[\r\n]|$)")
+_END = re.compile(rb"(?:^|\s)endsolid\b")
+
+
 class StlError(ValueError):
     pass
 
 
 def _ascii_corners(content: bytes) -> np.ndarray:
+    # Names may hold any letters and words, so they are left out first.
+    name = _SOLID_NAME.match(content)
+    if not name:
+        raise StlError("ASCII STL must start with 'solid'")
+    last = max((m.end() for m in _END.finditer(content)), default=len(content))
     try:
-        text = content.decode("ascii")
+        tokens = content[name.end():last].decode("ascii").split()
     except UnicodeDecodeError as exc:
         raise StlError("neither binary STL nor ASCII text") from exc
-    tokens = text.split()
-    if not tokens or tokens[0] != "solid":
-        raise StlError("ASCII STL must start with 'solid'")
     try:
         first = tokens.index("facet")
     except ValueError:

@@ -23,6 +23,7 @@ from ..operators.poses import latest_value
 from ..operators.stages import (filter_success, infer_records,
                                 preprocess_counted)
 from ..sources.files import directory_files, replace_folder
+from ..sources.snapshots import has_files
 
 JAW_KEY = ("patient_id", "jaw")
 
@@ -121,7 +122,10 @@ def run_event_counts(events: DataFrame, store: str, checkpoint: str,
 
 
 def read_event_counts(spark: SparkSession, store: str) -> DataFrame:
-    log = spark.read.parquet(f"{store.rstrip('/')}/counts")
+    """Events and patients by hour; no rows before the first event."""
+    path = f"{store.rstrip('/')}/counts"
+    log = (spark.read.parquet(path) if has_files(spark, path) else
+           spark.createDataFrame([], "hour long, events long, patients long, batch_id long"))
     latest = log.groupBy("hour").agg(
         F.max_by(F.struct("events", "patients"), F.col("batch_id")).alias("c"))
     start = F.timestamp_micros(F.col("hour") * F.lit(3_600_000_000))
