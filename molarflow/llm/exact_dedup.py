@@ -55,13 +55,15 @@ def exact_duplicates(docs: DataFrame, sample_rows: int = 200_000,
               .groupBy(F.col("text_sha256").alias(heavy))
               .agg(F.min(choice).alias(best), F.count(F.lit(1)).alias("group_size")))
 
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")
-    df = df.withColumn(slot, F.when(F.col("text_sha256").isin(common), spread)
-                       .otherwise(F.lit(0)))
+    df = df.withColumn(slot, F.pmod(F.xxhash64("doc_id"), F.when(
+        F.col("text_sha256").isin(common), F.lit(slots)).otherwise(F.lit(1))))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    equal = Window.partitionBy(body, slot)
-    first = free_name(df, "_first")
-    df = (df.repartitionByRange(parts, body, slot)
+    # Splitters are sampled to the driver, so they hold the beginning of the
+    # bytes and a digest of the rest instead of whole texts.
+    start, first = free_name(df, "_start"), free_name(df, "_first")
+    equal = Window.partitionBy(start, "text_sha256", slot, body)
+    df = (df.withColumn(start, F.substring(body, 1, 32))
+          .repartitionByRange(parts, start, "text_sha256", slot)
           .withColumn(first, F.row_number().over(equal.orderBy(F.desc(size), "doc_id")))
           .withColumn("keep_id", F.first("doc_id").over(
               equal.orderBy(F.desc(size), "doc_id")))
