@@ -125,8 +125,20 @@ def link_similar(sets: list, registers, sides, percent: int):
     return group
 
 
+def _maybe_in(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str, bits: int = 26) -> DataFrame:
+    """Rows of ``df`` whose key may be among the wanted ones, found without a
+    shuffle: a filter of 2 ** ``bits`` bits is broadcast, 64 in each row."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << bits))
+    masks = (wanted.select(place(wanted_key).alias("place"))
+             .groupBy(F.shiftright("place", 6).alias("cell"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("mask")))
+    return (df.withColumn("place", place(key))
+            .join(F.broadcast(masks), F.shiftright("place", 6) == F.col("cell"))
+            .where("(shiftrightunsigned(mask, int(place % 64)) & 1) = 1").select(df.columns))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
-                    block_bytes: int = 8 << 20) -> DataFrame:
+                    block_shingles: int = 1 << 20) -> DataFrame:
     """Groups of documents whose shingle sets are linked by a Jaccard similarity
     of at least ``percent`` %, directly or through others.
 
@@ -137,7 +149,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     missed with a probability of 3 in 100,000, a closer one more rarely still.
     An empty table gives an empty result.
 
-    ``block_bytes``: text that one task compares with as much again.
+    ``block_shingles``: what one task compares with as many again.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
@@ -160,7 +172,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         describe, "doc_id long, n_shingles long, node long, bands array<long>"), "shingles")
 
     sets = stored(rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "shingle-sets")
+        F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("size"),
+        F.any_value("bands").alias("bands")), "shingle-sets")
     keys = sets.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n"))
     edges = (keys.join(shared.where("n > 1").select("band", "dst"), "band")
@@ -168,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     edges = stored(edges, "candidates")
     ends = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     candidates = stored(connected_components(edges, ends).join(
-        sets.select("node", "first_id"), "node"), "candidate-groups")
+        sets.select("node", "first_id", "size"), "node"), "candidate-groups")
 
     def compare(table: pa.Table) -> pa.Table:
         import numpy as np
@@ -188,10 +201,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         linked = group != np.arange(len(nodes))
         return pa.table({"src": nodes[linked], "dst": nodes[group[linked]]})
 
-    found = texts.join(candidates.withColumnRenamed("first_id", "doc_id"), "doc_id")
-    blocks = candidates.join(docs.select(F.col("doc_id").cast("long").alias("first_id"), F.octet_length(
-        F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("size")), "first_id").groupBy(
-        "component").agg(F.ceil(F.sum("size") / block_bytes).cast("int").alias("blocks"))
+    found = _maybe_in(texts, "doc_id", candidates, "first_id").join(
+        candidates.select("node", "component", F.col("first_id").alias("doc_id")), "doc_id")
+    blocks = candidates.groupBy("component").agg(
+        F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
     side, other = F.col("side"), F.col("other")
     links = (found.join(blocks, "component")
              .withColumn("side", F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).cast("int"))

@@ -75,7 +75,7 @@ def test_groups_compared_block_by_block_are_the_same(spark):
     rows = [(i, " ".join(base[:i % 40 + 1] + ["x"] * (i % 3) + base[i % 40 + 1:])) for i in range(120)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     whole = near_dedup.near_duplicates(df).orderBy("doc_id").collect()
-    assert whole == near_dedup.near_duplicates(df, block_bytes=20_000).orderBy("doc_id").collect()
+    assert whole == near_dedup.near_duplicates(df, block_shingles=4_000).orderBy("doc_id").collect()
     assert {r.component_id for r in whole} == {0}
 
 
