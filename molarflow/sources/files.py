@@ -63,16 +63,15 @@ def distinct_paths(listing: DataFrame, *columns: str | Column,
     return projected if unique_paths else projected.dropDuplicates(["path"])
 
 
-def drop_path_copies(listing: DataFrame, max_copies: int = 1_000_000
-                     ) -> DataFrame:
+def drop_path_copies(listing: DataFrame) -> DataFrame:
     """Keep one row per path without moving file bodies through a shuffle.
 
-    For a listing read from Parquet, each row has a stable identity (its file
-    and row index).  Only (path, identity) pairs are shuffled to find the
-    copies beyond the first; the copies, counted first, are dropped with a
-    broadcast anti-join, so the bytes stay where they were read.  When there
-    are more than ``max_copies`` copies, or the listing is not a Parquet
-    scan, rows are de-duplicated by a shuffle on the path.
+    In a listing read from Parquet each row has a stable identity, its file
+    and row index, and only (path, identity) pairs are shuffled to find the
+    copies beyond the first.  They are sent to the scan as bit masks: at most
+    a bit for each row of the listing, and a file name for every 1024 rows,
+    however many copies there are.  A listing from elsewhere has no such
+    identity, and its rows are de-duplicated by a shuffle on the path.
     """
     from pyspark.errors import AnalysisException
 
@@ -85,15 +84,20 @@ def drop_path_copies(listing: DataFrame, max_copies: int = 1_000_000
     first = ident.groupBy("path").agg(
         F.min(F.struct("_mf", "_mr")).alias("_first"),
         F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    copies = (ident.join(first, "path")
-              .where(F.struct("_mf", "_mr") != F.col("_first"))
-              .select("_mf", "_mr"))
-    if copies.limit(max_copies + 1).count() > max_copies:
-        return listing.dropDuplicates(["path"])
-    tagged = listing.withColumns({"_mf": F.col("_metadata.file_path"),
-                                  "_mr": F.col("_metadata.row_index")})
-    return (tagged.join(F.broadcast(copies), ["_mf", "_mr"], "left_anti")
-            .drop("_mf", "_mr"))
+    # Sixteen masks of 64 rows each.
+    bits = [F.expr(f"bit_or(if(shiftright(_mr, 6) % 16 = {i}, "
+                   "shiftleft(1L, int(_mr % 64)), 0L))") for i in range(16)]
+    masks = (ident.join(first, "path")
+             .where(F.struct("_mf", "_mr") != F.col("_first"))
+             .groupBy("_mf", F.shiftright("_mr", 10).alias("_block"))
+             .agg(F.array(*bits).alias("_masks")))
+    tagged = listing.withColumns({
+        "_mf": F.col("_metadata.file_path"), "_mr": F.col("_metadata.row_index"),
+        "_block": F.shiftright(F.col("_metadata.row_index"), 10)})
+    is_copy = F.expr("shiftrightunsigned(_masks[int(shiftright(_mr, 6) % 16)], "
+                     "int(_mr % 64)) & 1") == 1
+    return (tagged.join(F.broadcast(masks), ["_mf", "_block"], "left")
+            .where(~F.coalesce(is_copy, F.lit(False))).select(listing.columns))
 
 
 def scan_json_records(spark: SparkSession, path: str,

@@ -48,3 +48,17 @@ def test_glob_filter_and_no_recursion(spark, scratch):
     got = sorted(os.path.basename(r.path) for r in
                  files.scan_binary_files(spark, folder, glob="*.dcm").collect())
     assert got == ["a.dcm"]
+
+
+def test_mostly_repeated_paths_leave_one_row_each(spark, scratch):
+    """Over 1024 rows a file, so that files have several blocks of masks."""
+    rows = spark.range(0, 20_000, 1, 2).selectExpr(
+        "if(id % 10 = 0, concat('once-', id), concat('copy-', id % 7)) as path",
+        "cast(id as string) as content")
+    rows.write.parquet(f"{scratch}/listing")
+    listing = spark.read.parquet(f"{scratch}/listing")
+    kept = files.drop_path_copies(listing)
+    assert kept.columns == listing.columns
+    paths = [r.path for r in kept.collect()]
+    assert len(paths) == len(set(paths)) == 2_007
+    assert files.drop_path_copies(listing.where("path like 'once-%'")).count() == 2_000
