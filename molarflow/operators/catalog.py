@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.text import file_type, study_patient
 from ..functions.uri import (object_uri, split_object_uri, top_prefix,
                              with_trailing_slash)
-from .joins import broadcast_if_small
 
 ASSETS = ("cbct", "lower", "upper")
 
@@ -49,11 +48,11 @@ def study_manifest(patients: DataFrame) -> DataFrame:
 def stored_among(listing: DataFrame, paths: DataFrame) -> DataFrame:
     """The distinct ``paths`` that the listing holds.
 
-    The listing is streamed past the (size-checked, broadcast) wanted paths,
-    so the full storage listing is never shuffled for a small manifest.
+    Wanted paths below Spark's broadcast threshold are sent to the listing,
+    which then stays where it is; otherwise both sides are shuffled by path.
     """
-    wanted = broadcast_if_small(paths.select("path").distinct())
-    return listing.select("path").join(wanted, "path", "left_semi").distinct()
+    return listing.select("path").join(
+        paths.select("path"), "path", "left_semi").distinct()
 
 
 def missing_assets(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -104,8 +103,8 @@ def audit_paths(required: DataFrame, inventory: DataFrame,
     passes.  An unsplittable URI is an ERROR.
 
     Prefix existence is an equi-join: the inventory's keys are cut to each
-    length that a required prefix of the same bucket has, de-duplicated
-    map-side, and matched on (bucket, cut key).  No object row is paired with
+    length that a required prefix of the same bucket has, and only those equal
+    to a required prefix go on, de-duplicated map-side.  No object row is paired with
     more than the few distinct prefix lengths, so a bucket holding most of the
     inventory does not land in one task.
     """
@@ -121,13 +120,16 @@ def audit_paths(required: DataFrame, inventory: DataFrame,
     file_hits = (objects.join(files, ["bucket", "key"], "left_semi")
                  .distinct().withColumn("file_found", F.lit(True)))
 
-    lengths = (req.where(~F.col("is_file") & F.col("bucket").isNotNull())
-               .select("bucket", F.length("key").alias("cut")).distinct())
-    cut = (objects.join(broadcast_if_small(lengths), "bucket")
-           .select("bucket", F.expr("substring(key, 1, cut)").alias("key"),
-                   "cut")
-           .where(F.length("key") == F.col("cut"))
-           .select("bucket", "key").distinct()
+    prefixes = (req.where(~F.col("is_file") & F.col("bucket").isNotNull())
+                .select("bucket", "key").distinct())
+    # One row per bucket, so that a join by bucket does not multiply objects.
+    lengths = prefixes.groupBy("bucket").agg(
+        F.collect_set(F.length("key")).alias("cuts"))
+    cut = (objects.join(lengths, "bucket")
+           .select("bucket", "key", F.explode("cuts").alias("cut"))
+           .where(F.length("key") >= F.col("cut"))
+           .select("bucket", F.expr("substring(key, 1, cut)").alias("key"))
+           .join(prefixes, ["bucket", "key"], "left_semi").distinct()
            .withColumn("prefix_found", F.lit(True)))
 
     graded = (req.join(file_hits, ["bucket", "key"], "left")
