@@ -7,6 +7,8 @@ processed in parallel and no mesh is gathered in one place.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,8 +175,7 @@ def _cells(upper: DataFrame, level: int) -> DataFrame:
     return cells.withColumn("leaf", leaf)
 
 
-def jaw_gap(points: DataFrame, max_levels: int = 64,
-            small_cell: int = 16) -> DataFrame:
+def jaw_gap(points: DataFrame, small_cell: int = 16, finest: int = 60) -> DataFrame:
     """Least distance between each patient's lower and upper vertices.
 
     Exact, without pairing every lower vertex with every upper vertex: a
@@ -186,7 +187,8 @@ def jaw_gap(points: DataFrame, max_levels: int = 64,
     bound exceeds it, and the surviving pairs move to the cell's children.
     Cells whose points all coincide are final, and a surviving cell with at
     most ``small_cell`` points is compared with those points directly
-    instead of being split further.  The pair holding the true
+    instead of being split further, as is every cell of level ``finest``,
+    where cell numbers would no longer fit a long.  The pair holding the true
     minimum is never pruned, and the bound is always a real distance, so
     the result is exact; the work concentrates on the vertices that face
     the other jaw, however far apart the jaws are.  Each round is
@@ -225,7 +227,7 @@ def jaw_gap(points: DataFrame, max_levels: int = 64,
     cells = _cells(upper, 0)
     cand = bounds(lower.join(cells, "patient_id"))
     best = None
-    for level in range(max_levels + 1):
+    for level in count():
         # The round's pairs are written once and read twice below.
         cols = ["patient_id", "file_path", "vertex_id", "x", "y", "z", "cx",
                 "cy", "cz", "lb", "ub", "leaf", "n"]
@@ -240,14 +242,13 @@ def jaw_gap(points: DataFrame, max_levels: int = 64,
                  .where((F.col("lb") <= F.col("best")) & ~F.col("leaf")))
         if alive.limit(1).count() == 0:
             break
-        if level == max_levels:
-            raise RuntimeError("jaw_gap did not separate the points")
         vertex = ["patient_id", "file_path", "vertex_id", "x", "y", "z"]
         # Small cells: exact distances to their few points, final next round.
+        small = (F.col("n") <= small_cell) | F.lit(level >= finest)
         members = upper.select("patient_id", *_cell_coords(level), "ux", "uy",
                                "uz")
         d = F.sqrt(sum((F.col(a) - F.col("u" + a)) ** 2 for a in "xyz"))
-        exact = (alive.where(F.col("n") <= small_cell)
+        exact = (alive.where(small)
                  .select(*vertex, "cx", "cy", "cz")
                  .join(members, ["patient_id", "cx", "cy", "cz"])
                  .groupBy(*vertex, "cx", "cy", "cz").agg(F.min(d).alias("lb"))
@@ -256,7 +257,7 @@ def jaw_gap(points: DataFrame, max_levels: int = 64,
         children = _cells(upper, level + 1).withColumns(
             {"p" + a: F.floor(F.col("c" + a) / 2).cast("long") for a in "xyz"})
         split = bounds(
-            alive.where(F.col("n") > small_cell)
+            alive.where(~small)
             .select(*vertex, *[F.col("c" + a).alias("p" + a) for a in "xyz"])
             .join(children, ["patient_id", "px", "py", "pz"]))
         cand = split.select(*cols).unionByName(exact.select(*cols))
@@ -276,27 +277,29 @@ def jaw_contacts(points: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """
     side = float(tolerance)
     cell = [F.floor(F.col(a) / F.lit(side)).cast("long") for a in "xyz"]
-    pts = points.select("patient_id", "jaw", "vertex_id", "x", "y", "z",
+    # A patient can have several meshes of one jaw, each with its own numbers.
+    vertex = F.struct("file_path", "vertex_id").alias("vertex")
+    pts = points.select("patient_id", "jaw", vertex, "x", "y", "z",
                         *[c.alias("c" + a) for c, a in zip(cell, "xyz")])
     offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)
                         for dz in (-1, 0, 1)])
     lower = (pts.where(F.col("jaw") == "lower")
-             .select("patient_id", "vertex_id", "x", "y", "z",
+             .select("patient_id", "vertex", "x", "y", "z",
                      *[F.col("c" + a) for a in "xyz"],
                      F.explode(offsets).alias("o"))
-             .select("patient_id", "vertex_id", "x", "y", "z",
+             .select("patient_id", "vertex", "x", "y", "z",
                      *[(F.col("c" + a) + F.col("o")[i]).alias("c" + a)
                        for i, a in enumerate("xyz")]))
     upper = pts.where(F.col("jaw") == "upper").select(
-        "patient_id", F.col("vertex_id").alias("uid"),
+        "patient_id", F.col("vertex").alias("uid"),
         *[F.col(a).alias("u" + a) for a in "xyz"],
         *[F.col("c" + a) for a in "xyz"])
     d2 = sum((F.col(a) - F.col("u" + a)) ** 2 for a in "xyz")
     close = (lower.join(upper, ["patient_id", "cx", "cy", "cz"])
              .where(d2 <= F.lit(side * side)))
     per = close.groupBy("patient_id").agg(
-        F.count_distinct("vertex_id").alias("lower_contacts"),
+        F.count_distinct("vertex").alias("lower_contacts"),
         F.count_distinct("uid").alias("upper_contacts"))
     both = points.groupBy("patient_id").agg(
         F.count(F.when(F.col("jaw") == "lower", 1)).alias("lower_vertices"),
