@@ -30,6 +30,10 @@ _STRICT = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "mode": "PERMISSIVE",
+    # The parser's default limits would reject valid lines.
+    "maxNestingDepth": str(2 ** 31 - 1),
+    "maxNumLen": str(2 ** 31 - 1),
+    "maxStringLen": str(2 ** 31 - 1),
 }
 
 _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from molarflow.functions import geometry, text, uri
+from molarflow.functions import geometry, json_lines, text, uri
 
 POSES = [
     ((10, 0, 0), (0, 0, 0), (11, 2, 3)),
@@ -78,3 +78,12 @@ def test_stage_texts(spark):
     assert got[1] == "AI 推論結果: 針對 'None' 偵測到特定模式。"
     assert got[0] == text.processed_info_py(20)
     assert got[1] == text.inference_text_py(None)
+
+
+@pytest.mark.parametrize("extra", ["1" * 1200, "[" * 1100 + "]" * 1100])
+def test_large_extra_fields_keep_a_line_valid(spark, extra):
+    line = f'{{"file_path": "a", "status": "SUCCESS", "more": {extra}}}'
+    df = spark.createDataFrame([(line,), (line + "}",)], "value string")
+    found = [r.v for r in df.select(json_lines.verdict(
+        json_lines.parse_record(F.col("value"))).alias("v")).collect()]
+    assert found == ["ok", "malformed"]
