@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..session import fresh_work_dir
+from ..sources.files import replace_folder
 from .tables import OBJECT_INVENTORY, REQUIRED_PATHS, SCAN_FILES, read_table
 
 
@@ -31,9 +33,17 @@ def preflight(spark: SparkSession, tables_dir: str):
     Every failing path is listed, not only the first; the overall flag is
     true only if every job passed, and true when nothing is required.
     """
-    audit = cat.audit_paths(read_table(spark, tables_dir, REQUIRED_PATHS),
-                            read_table(spark, tables_dir, OBJECT_INVENTORY),
-                            extra_keys=("job_name",))
+    return preflight_parts(_required_by_job(spark, tables_dir))
+
+
+def _required_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat.audit_paths(read_table(spark, tables_dir, REQUIRED_PATHS),
+                           read_table(spark, tables_dir, OBJECT_INVENTORY),
+                           extra_keys=("job_name",))
+
+
+def preflight_parts(audit: DataFrame):
+    """The parts of ``preflight`` from graded paths."""
     per_job = cat.job_preflight(audit)
     failures = audit.where(~F.col("passed"))
     overall = per_job.agg(F.coalesce(F.bool_and("passed"), F.lit(True))
@@ -41,9 +51,30 @@ def preflight(spark: SparkSession, tables_dir: str):
     return per_job, failures, overall
 
 
+def run_preflight(spark: SparkSession, tables_dir: str, report: str) -> bool:
+    """Write the preflight check under ``report`` and return its overall flag.
+
+    The folders ``paths`` (every grade), ``jobs``, ``failures`` (every failing
+    path) and ``overall`` are JSON Lines; an earlier report is replaced.
+    """
+    audit = _required_by_job(spark, tables_dir)
+    replace_folder(audit, f"{report}/paths", "json")
+    graded = spark.read.schema(audit.schema).json(f"{report}/paths")
+    for name, part in zip(("jobs", "failures", "overall"),
+                          preflight_parts(graded)):
+        replace_folder(part, f"{report}/{name}", "json")
+    return spark.read.schema("passed boolean").json(
+        f"{report}/overall").first()["passed"]
+
+
 def preflight_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per job: checks, errors, warnings and whether it may start."""
-    return preflight(spark, tables_dir)[0]
+    """Per job: checks, errors, warnings and whether it may start.  The failing
+    paths and the overall flag are written beside it (``run_preflight``)."""
+    report = fresh_work_dir(spark, "preflight")
+    run_preflight(spark, tables_dir, report)
+    return spark.read.schema(
+        "job_name string, checks long, errors long, warnings long, "
+        "passed boolean").json(f"{report}/jobs")
 
 
 def inventory_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,3 +80,14 @@ def test_nothing_required_passes(spark, tmp_path):
     assert overall.first().passed is True
     summary = storage.audit_summary(spark, str(tmp_path)).first()
     assert (summary.checks, summary.passed) == (0, True)
+
+
+def test_preflight_report_is_written(spark, tables, scratch):
+    report = f"{scratch}/report"
+    assert storage.run_preflight(spark, tables, report) is False
+    failures = spark.read.json(f"{report}/failures").collect()
+    assert sorted(r.uri for r in failures) == [
+        "not a uri", "s3://b/jobs/gone.py.missing"]
+    assert [r.passed for r in spark.read.json(f"{report}/overall").collect()] == [False]
+    assert spark.read.json(f"{report}/jobs").count() == 3
+    assert storage.run_preflight(spark, tables, report) is False
