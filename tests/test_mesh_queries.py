@@ -274,3 +274,27 @@ def test_study_overview(spark, tables, tmp_path):
     assert (three.lower_vertices, three.upper_vertices) == (0, None)
     assert not three.cbct_found and three.nx is None
     assert out["0000004"].lower_vertices is None
+
+
+def test_contacts_count_vertices_of_every_mesh(spark):
+    """Two lower meshes of one patient number their vertices alike."""
+    from molarflow.operators import meshes
+    points = spark.createDataFrame(
+        [("p", "a", "lower", 0, 0.0, 0.0, 0.0), ("p", "b", "lower", 0, 0.1, 0.0, 0.0),
+         ("p", "c", "upper", 0, 0.0, 0.2, 0.0), ("p", "c", "upper", 1, 9.0, 0.0, 0.0)],
+        "patient_id string, file_path string, jaw string, vertex_id long, "
+        "x double, y double, z double")
+    assert [tuple(r) for r in meshes.jaw_contacts(points).collect()] == [("p", 2, 2, 2, 1)]
+
+
+def test_jaw_gap_of_points_too_close_to_separate(spark):
+    """Distinct points that still share a cell at the finest level."""
+    from molarflow.operators import meshes
+    upper = [(i * 1e-30, 0.0, 0.0) for i in range(20)] + [(1.0, 0.0, 0.0)]
+    points = spark.createDataFrame(
+        [("p", "l", "lower", 0, 0.0, 3.0, 0.0)]
+        + [("p", "u", "upper", i, *xyz) for i, xyz in enumerate(upper)],
+        "patient_id string, file_path string, jaw string, vertex_id long, "
+        "x double, y double, z double")
+    row = meshes.jaw_gap(points, finest=4).first()
+    assert (row.min_gap, row.pairs) == (3.0, 21)
