@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored, text_or_empty
-from .tokens import worker_encoder
+from .tokens import lots_of_texts, worker_encoder
 
 END = b"\0\0\0\0"
 
@@ -41,10 +41,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048,
 
         encoder, key = worker_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some, rows, ids = batch.slice(at, 500), [], []
-                for doc, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
-                    data = encoder.encode(text) + END
+            for some in lots_of_texts(batch):
+                rows, ids = [], []
+                for doc, data in zip(some.column(0).to_pylist(),
+                                     encoder.encode_all(some.column(1).to_pylist())):
+                    data += END
                     n, start = len(data) // 4, 0
                     for piece in range(-(-n // capacity)):
                         size = (n - 1) % capacity + 1 if piece == 0 else capacity

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import text_or_empty
-from .tokens import worker_encoder
+from .tokens import lots_of_texts, worker_encoder
 
 END = b"\0\0\0\0"
 
@@ -39,10 +39,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str,
 
         encoder, part, start = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            # A few megabytes of text at a time bound the ids held in memory.
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                ids = [encoder.encode(t) + END for t in some.column(1).to_pylist()]
+            for some in lots_of_texts(batch):
+                ids = [x + END for x in encoder.encode_all(some.column(1).to_pylist())]
                 ends = np.cumsum([0] + [len(x) // 4 for x in ids])
                 yield pa.RecordBatch.from_arrays([
                     some.column(0), pa.array(np.full(len(ids), part, np.int32)),

@@ -99,8 +99,9 @@ def test_source_mix_meets_its_targets(spark):
 def test_encoder_agrees_with_the_library():
     encoder = TextEncoder(tokenizer_json())
     odd = ["a  b", "a \n b ", "it's  don't", "x\n\ny", "é中 a b", "A.\nB 3.5, ###", " ", "\x1c x"]
-    for text in [*texts().values(), *odd]:
-        assert encoder.encode(text) == encoder.whole(text)
+    every = [*texts().values(), *odd]
+    assert encoder.encode_all(every) == [encoder.whole(text) for text in every]
+    assert encoder.encode_all([]) == []
 
 
 def test_token_files_round_trip(spark, docs, none):
