@@ -14,7 +14,7 @@ from molarflow.llm.common import stored
 from molarflow.llm.exact_dedup import exact_duplicates
 from molarflow.llm.mixing import mix_sources
 from molarflow.llm.near_dedup import near_duplicates
-from molarflow.llm.packing import pack_documents
+from molarflow.llm.packing import pack_documents, packed_sequences
 from molarflow.llm.quality_rules import judge_quality, measure_quality
 from molarflow.llm.tokens import tokenizer_json
 
@@ -42,7 +42,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_json())
+    """One row for each training sequence, with its token ids."""
+    return packed_sequences(pack_documents(docs, tokenizer_json()))
 
 
 STAGES = [

@@ -26,15 +26,14 @@ from .tokens import lots_of_texts, worker_encoder
 END = b"\0\0\0\0"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048,
-                 with_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """The token ids of every whole text, with id 0 as its end, cut into pieces.
 
     Only documents of more than ``capacity`` ids are cut, into pieces of that
     length; the first one may be shorter.  Columns: row_key (unique for each
     row of ``docs``), doc_id, piece (from 0), start (the document's ids before
-    it), length, ids_crc32 and, if asked for, ids.  The row keys follow the
-    tasks, so store the result before reading it twice.
+    it), length, ids_crc32 and ids.  The row keys follow the tasks, so store the
+    result before reading it twice.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
@@ -56,14 +55,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048,
                     key += 1
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (
                     pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-                if with_ids:
-                    ends = np.cumsum([0] + [len(x) // 4 for x in ids])
-                    columns.append(pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+                ends = np.cumsum([0] + [len(x) // 4 for x in ids])
+                columns.append(pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = ("row_key long, doc_id long, piece int, start long, length long, ids_crc32 long"
-              + ", ids array<int>" * with_ids)
+    schema = ("row_key long, doc_id long, piece int, start long, length long, ids_crc32 long, "
+              "ids array<int>")
     names = [x.split()[0] for x in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
         cut, schema)
@@ -126,13 +124,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, lot: int = 50_000) -> D
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The packed pieces' ids joined: sequence_id and ids, one row a sequence."""
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(
-        F.sort_array(F.collect_list(F.struct("offset", "ids"))), lambda x: x["ids"])).alias("ids"))
+    """One row a sequence: sequence_id, its ids, and pieces, which says where
+    each document's piece lies in it (offset, length, doc_id, piece)."""
+    inside = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    return packed.groupBy("sequence_id").agg(inside.alias("inside")).select(
+        "sequence_id", F.flatten(F.col("inside.ids")).alias("ids"),
+        F.transform("inside", lambda x: x.dropFields("ids")).alias("pieces"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Where every piece of every document lies; see ``token_pieces`` and
-    ``pack_pieces``.  A null or empty text is one piece with the end id."""
-    return pack_pieces(stored(token_pieces(docs, tokenizer, capacity, with_ids=False),
-                              "token-pieces"), capacity)
+    """Every piece of every document with its ids, sequence_id and offset; see
+    ``token_pieces`` and ``pack_pieces``.  A null or empty text is one piece
+    with the end id."""
+    pieces = stored(token_pieces(docs, tokenizer, capacity), "token-pieces")
+    # Only keys and lengths decide where a piece goes; the ids join afterwards.
+    placed = pack_pieces(pieces.select("row_key", "piece", "length"), capacity)
+    return pieces.join(placed.drop("length"), ["row_key", "piece"])

@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from molarflow.llm import common, exact_dedup, mixing, near_dedup, packing, quality_rules, token_files
 from molarflow.llm.tokens import TextEncoder, tokenizer_json
 from molarflow.session import fresh_work_dir
@@ -133,6 +134,18 @@ def test_packed_sequences_hold_every_document(spark, docs, none):
     assert packing.pack_documents(none, tokenizer_json()).count() == 0
 
 
+def test_pipeline_ends_in_sequences_with_their_tokens(spark, docs):
+    encoder = TextEncoder(tokenizer_json())
+    whole = {(doc, encoder.whole(text or "") + bytes(4)) for doc, text, *_ in ROWS}
+    parts = collections.defaultdict(dict)
+    for r in corpus_pipeline.pack(spark, docs.dropDuplicates(["doc_id"]), "").collect():
+        assert len(r.ids) == sum(p.length for p in r.pieces) <= 2048
+        for p in r.pieces:
+            parts[p.doc_id][p.piece] = r.ids[p.offset:p.offset + p.length]
+    assert whole == {(doc, b"".join(i.to_bytes(4, "little") for k in sorted(x) for i in x[k]))
+                     for doc, x in parts.items()}
+
+
 def test_quality_measures(docs, none):
     for r in quality_rules.judge_quality(quality_rules.measure_quality(docs)).collect():
         text = texts()[r.doc_id]
