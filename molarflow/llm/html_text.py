@@ -31,27 +31,31 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 IMPLIED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog fieldset search".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog fieldset search".split())
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement adsense alert banner breadcrumb breadcrumbs byline comment "
-    "comments consent cookie cookies copyright dialog discussion disqus footer gdpr login masthead "
+    "ad ads advert adverts advertisement adsense alert banner breadcrumb breadcrumbs consent "
+    "cookie cookies copyright dialog discussion footer gdpr login masthead "
     "menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
-    "promoted promotion related replies reply respond share sharing sidebar signup social sponsor "
+    "promoted promotion related share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription toolbar widget".split())
+# Readers write long texts too, so length says nothing for these.
+READER_NAMES = frozenset("comment comments disqus replies reply respond".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, characters in links, inherited score, parent element)."""
+    """Collects blocks (text, characters in links, element, parent element) and
+    elements (tag, number of the outer one, what its names hint at)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, int]] = []
-        # Open elements: tag, score handed down, number, hidden.
-        self.open: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
+        self.blocks: list[tuple[str, int, int, int]] = []
+        self.elements: list[tuple[str, int, str]] = [("", 0, "")]
+        # Open elements: tag, number, hidden.
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.parts: list[str] = []
-        self.links, self.in_link, self.count = 0, 0, 0
+        self.links, self.in_link = 0, 0
 
     def flush(self) -> None:
         if self.parts:
@@ -59,7 +63,7 @@ class _Blocks(HTMLParser):
             if text:
                 parent = next((e for e in reversed(self.open) if e[0] in BLOCKS and e[0] != "p"),
                               self.open[0])
-                self.blocks.append((text, self.links, self.open[-1][1], parent[2]))
+                self.blocks.append((text, self.links, self.open[-1][1], parent[1]))
             self.parts, self.links = [], 0
 
     def close_to(self, at: int) -> None:
@@ -80,24 +84,22 @@ class _Blocks(HTMLParser):
                     break
                 if self.open[at][0] in BLOCKS:
                     break
-        _, score, _, hidden = self.open[-1]
-        if tag in BOILERPLATE_TAGS or tag == "header" and score <= 0:
-            score -= 8
-        elif tag in ("article", "main") and score >= 0:
-            score = 3.0
+        _, outer, hidden = self.open[-1]
+        hint = "form" if tag == "form" else ""
         if attrs:
             given = dict(attrs)
             if "hidden" in given or given.get("aria-hidden") == "true":
                 hidden = True
             names = {n.lower() for k in ("class", "id", "role") if given.get(k)
                      for n in _NAME.findall(given[k])}
-            if names & BOILERPLATE_NAMES and tag not in ("html", "body", "article", "main"):
-                score -= 8
-            elif names & CONTENT_NAMES and score >= 0:
-                score = max(score, 2.0)
-        self.count += 1
+            if tag in ("article", "main"):
+                hint = "reader" if "comment" in names else ""
+            elif tag not in ("html", "body"):
+                hint = ("reader" if names & READER_NAMES else "boilerplate" if names & BOILERPLATE_NAMES
+                        else hint or ("content" if names & CONTENT_NAMES else ""))
         self.in_link += tag == "a"
-        self.open.append((tag, score, self.count, hidden or tag in HIDDEN))
+        self.open.append((tag, len(self.elements), hidden or tag in HIDDEN))
+        self.elements.append((tag, outer, hint))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -108,12 +110,52 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.open[-1][3]:
+        if not self.open[-1][2]:
             self.parts.append(data)
             if self.in_link:
                 self.links += len(data.strip())
 
 
+def element_scores(page: _Blocks) -> list[float]:
+    """What each element's place in the page says about its text.
+
+    Tags like nav count in full.  Hints by name, and forms, cost less the more
+    unlinked text they hold, unless the page has its main article elsewhere.
+    What lies around the main article, such as a layout named after its
+    sidebar or a form around the whole page, is not judged by hints at all.
+    """
+    n = len(page.elements)
+    text, place, by_readers = [0] * n, [0.0] * n, [False] * n
+    for words, links, at, _ in page.blocks:
+        text[at] += len(words) - links
+    for at in range(n - 1, 0, -1):
+        text[page.elements[at][1]] += text[at]
+    for at, (tag, outer, hint) in enumerate(page.elements):
+        place[at] = place[outer]
+        by_readers[at] = by_readers[outer] or hint == "reader"
+        if tag in BOILERPLATE_TAGS or tag == "header" and place[at] <= 0:
+            place[at] -= 8
+        elif tag in ("article", "main") and place[at] >= 0:
+            place[at] = 3.0
+        elif hint == "content" and place[at] >= 0:
+            place[at] = max(place[at], 2.0)
+    main = max((at for at in range(n) if page.elements[at][0] in ("article", "main") and place[at] > 0),
+               key=lambda at: (not by_readers[at], text[at]), default=0)
+    around, at = {main}, main
+    while at:
+        at = page.elements[at][1]
+        around.add(at)
+    cost = [0.0] * n
+    for at, (_, outer, hint) in enumerate(page.elements):
+        cost[at] = cost[outer]
+        if at not in around and hint not in ("", "content"):
+            own = 8.0
+            if hint != "reader" and (place[at] >= 3 or not main):
+                own = min(6.0, max(0.0, 6.0 - 6.0 * math.log10(max(text[at], 1) / 100)))
+            cost[at] = max(cost[at], own)
+    return [p - c for p, c in zip(place, cost)]
+
+
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """The labelling with the least cost: a node that goes against the sign of
     its score costs the score's size, an edge between two labels its weight.
@@ -182,11 +224,11 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.flush()
+    places = element_scores(page)
     scores, edges, last = [], [], {}
-    for i, (text, links, score, parent) in enumerate(page.blocks):
+    for i, (text, links, element, parent) in enumerate(page.blocks):
         length = len(text)
-        score += math.log10(length + 1) - 1.0 - 3.0 * min(1.0, links / length)
-        scores.append(score)
+        scores.append(places[element] + math.log10(length + 1) - 1.0 - 3.0 * min(1.0, links / length))
         if i:
             edges.append((i - 1, i, 0.8 if page.blocks[i - 1][3] == parent else 0.2))
         if last.get(parent, i - 1) != i - 1:

@@ -23,6 +23,29 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_names_and_forms_do_not_cost_an_article_its_text():
+    long = "This part of the article explains at length what was found and why it matters. " * 5
+    for name in ('id="discussion"', 'id="related-work"', 'id="http-cookies"'):
+        part = f"<section {name}><h2>A heading</h2><p>{long}</p></section>"
+        assert html_text.main_text(f"<article><p>{long}</p>{part}</article>").split("\n") == [
+            long.strip(), "A heading", long.strip()]
+        # Without an article the names weigh more, until a section has several paragraphs.
+        part = f"<section {name}>" + f"<p>{long}</p>" * 5 + "</section>"
+        assert html_text.main_text(f"<p>{long}</p>{part}").count("explains") == 30
+    assert "By A. Writer" in html_text.main_text(
+        f'<article><h1>Title</h1><p class="byline">By A. Writer</p><p>{long}</p></article>')
+    whole = html_text.main_text(PAGE)
+    for start, end in (('<div class="layout with-sidebar">', "</div>"), ("<form>", "</form>"),
+                       ('<div class="comments-open">', "</div>")):
+        assert html_text.main_text(PAGE.replace("<article>", start + "<article>").replace(
+            "</article>", "</article>" + end)) == whole
+    # Long reader comments, teasers and notices beside the article stay out.
+    for extra in (f'<section id="comments"><article><p>{long * 9}</p></article></section>',
+                  f'<div class="related"><article><p>{long[:90]}</p></article></div>',
+                  f'<div class="cookie-consent"><p>{long * 9}</p></div>'):
+        assert html_text.main_text(PAGE + extra) == whole
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rnd = random.Random(4)
     for _ in range(60):
