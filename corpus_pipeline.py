@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from molarflow.llm.common import stored
 from molarflow.llm.exact_dedup import exact_duplicates
 from molarflow.llm.mixing import mix_sources
-from molarflow.llm.near_dedup import near_duplicates
+from molarflow.llm.near_dedup import near_duplicates, with_row_keys
 from molarflow.llm.packing import pack_documents, packed_sequences
 from molarflow.llm.quality_rules import judge_quality, measure_quality
 from molarflow.llm.tokens import tokenizer_json
@@ -30,8 +30,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows, key = with_row_keys(docs)
+    copies = near_duplicates(rows, key=key).where("not kept").select(F.col("row_key").alias(key))
+    return rows.join(copies, key, "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import stored
+from .common import free_name, stored
 from .tokens import Remembered
 
 BANDS, ROWS = 56, 8
@@ -137,18 +137,26 @@ def _maybe_in(df: DataFrame, key: str, wanted: DataFrame, wanted_key: str, bits:
             .where("(shiftrightunsigned(mask, int(place % 64)) & 1) = 1").select(df.columns))
 
 
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a key for each row, and that column's name."""
+    key = free_name(docs, "row_key")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
-                    block_shingles: int = 1 << 20) -> DataFrame:
+                    block_shingles: int = 1 << 20, key: str | None = None) -> DataFrame:
     """Groups of documents whose shingle sets are linked by a Jaccard similarity
     of at least ``percent`` %, directly or through others.
 
     Returns a row for each row of ``docs``: doc_id, n_shingles, component_id
-    (the smallest doc_id of the group) and kept (doc_id = component_id).  Texts
-    without words (and null ones) are linked with nothing.  Rows that share a
-    doc_id are one document as far as ``kept`` goes.  A pair exactly at 80 % is
+    (the smallest doc_id of the group) and kept (true for one row of each group,
+    which has that doc_id).  Texts without words (and null ones) are linked with
+    nothing.  Rows may share a doc_id or have none.  A pair exactly at 80 % is
     missed with a probability of 3 in 100,000, a closer one more rarely still.
     An empty table gives an empty result.
 
+    ``key``: a column of a stored table with a different number in each row, as
+    from ``with_row_keys``; the result then has it too, as row_key.
     ``block_shingles``: what one task compares with as many again.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,15 +172,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
             count, node, bands = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(count, pa.int64()), pa.array(node, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), batch.column(2)],
+                ["doc_id", "n_shingles", "node", "bands", "row_key"])
 
-    texts = docs.select(F.col("doc_id").cast("long"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    keyed, name = (docs, key) if key else with_row_keys(docs.select("doc_id", "text"))
+    texts = keyed.select(F.col("doc_id").cast("long"), F.coalesce(
+        F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"), F.col(name).alias("row_key"))
     rows = stored(texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, node long, bands array<long>"), "shingles")
+        describe, "doc_id long, n_shingles long, node long, bands array<long>, row_key long"), "shingles")
 
     sets = stored(rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("size"),
+        # The smallest doc_id comes first, a missing one last.
+        F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "row_key")).alias("first"), F.any_value("n_shingles").alias("size"),
         F.any_value("bands").alias("bands")), "shingle-sets")
     keys = sets.select("node", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n"))
@@ -181,28 +192,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     edges = stored(edges, "candidates")
     ends = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     candidates = stored(connected_components(edges, ends).join(
-        sets.select("node", "first_id", "size"), "node"), "candidate-groups")
+        sets.select("node", F.col("first.row_key").alias("row_key"), "size"), "node"), "candidate-groups")
 
     def compare(table: pa.Table) -> pa.Table:
         import numpy as np
 
-        # Rows that share an id with a candidate have another set.
         shingler, kept = Shingler(width), {}
         for node, side, text in zip(*(table.column(c).to_pylist() for c in ("node", "side", "text"))):
-            s = shingler.shingles(text)
-            if len(s) and shingler.digest(s.tobytes()) - (1 << 63) == node:
-                kept[node] = (side, s)
+            kept[node] = (side, shingler.shingles(text))
         nodes = np.array(sorted(kept), np.int64)
-        if not len(nodes):
-            return pa.table({"src": nodes, "dst": nodes})
         found = [kept[n][1] for n in nodes.tolist()]
         group = link_similar(found, np.stack([shingler.registers(s) for s in found]),
                              np.array([kept[n][0] for n in nodes.tolist()]), percent)
         linked = group != np.arange(len(nodes))
         return pa.table({"src": nodes[linked], "dst": nodes[group[linked]]})
 
-    found = _maybe_in(texts, "doc_id", candidates, "first_id").join(
-        candidates.select("node", "component", F.col("first_id").alias("doc_id")), "doc_id")
+    found = _maybe_in(texts, "row_key", candidates, "row_key").join(
+        candidates.select("node", "component", "row_key"), "row_key")
     blocks = candidates.groupBy("component").agg(
         F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
     side, other = F.col("side"), F.col("other")
@@ -215,11 +221,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
              .groupBy("component", "a", "b").applyInArrow(compare, "src long, dst long"))
     groups = connected_components(stored(links, "links"), candidates.select("node"))
 
-    linked = groups.join(sets.select("node", "first_id"), "node")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = linked.join(smallest, "component").select("node", "component_id")
+    linked = groups.join(sets.select("node", "first"), "node")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("kept_row"))
+    found = linked.join(smallest, "component").select("node", "kept_row")
     every = sets.join(found, "node", "left").select(
-        "node", F.coalesce("component_id", "first_id").alias("component_id"))
-    return (rows.drop("bands").join(every, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        "node", F.coalesce("kept_row", "first").alias("kept_row"))
+    alone = F.isnull("kept_row")
+    return rows.drop("bands").join(every, "node", "left").select(
+        "doc_id", "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("kept_row.doc_id")).alias("component_id"),
+        (alone | (F.col("row_key") == F.col("kept_row.row_key"))).alias("kept"),
+        *["row_key"] * bool(key))

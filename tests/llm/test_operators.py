@@ -71,6 +71,15 @@ def test_near_duplicates(docs, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    other = " ".join(f"other{i}" for i in range(100))
+    rows = [(1, PROSE), (2, PROSE + " end"), (2, other), (3, other + " end"),
+            (None, "x " + PROSE[::-1]), (None, "x " + PROSE[::-1] + " end"), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()]
+    assert len(left) == 4 and {rows[0], rows[2], rows[6]} < set(left)
+
+
 def test_groups_compared_block_by_block_are_the_same(spark):
     base = [f"w{i}" for i in range(200)]
     rows = [(i, " ".join(base[:i % 40 + 1] + ["x"] * (i % 3) + base[i % 40 + 1:])) for i in range(120)]
