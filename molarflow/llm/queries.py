@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_work_dir
 from . import (exact_dedup, html_text, lm_score, mixing, near_dedup, packing, quality_rules, secrets,
                token_files, url_filter)
+from . import vector_codes as quantiser
 from .common import stored
 from .tokens import tokenizer_json
 
@@ -82,3 +83,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     id, is held out of what the models learn from."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return lm_score.score_documents(_table(spark, tables_dir, "documents"), held_out)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable vector's code by product quantisation, and its error."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    books = quantiser.learn_codebooks(vectors)
+    coded = stored(quantiser.encode_vectors(vectors, books), "vector-codes")
+    return quantiser.add_label_error(coded).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(quantiser.codebooks_digest(books)).alias("codebooks_sha256"))
