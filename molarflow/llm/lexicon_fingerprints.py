@@ -22,19 +22,21 @@ from .common import SPACE, text_or_empty, words
 LEXICONS = 64
 # Of the second family's hashes, so many are needed to rely on it alone.
 ENOUGH = 12
+# Lexicons of up to so many words (some 50 MB) are sent to every executor.
+SENT_WORDS = 1_000_000
 
 
 def _distinct_words(text: Column) -> Column:
     return F.array_distinct(words(F.lower(text)))
 
 
-def build_lexicon(docs: DataFrame, least_idf: float = 2.8, most_idf: float = 7.6) -> DataFrame:
+def build_lexicon(docs: DataFrame, least_idf: float = 2.8, most_idf: float = 6.2) -> DataFrame:
     """word and slot: the words of the band, each with the small lexicons it is
     in (one or two).
 
     A word's inverse document frequency is ln(documents / documents with it).
     All documents are counted.  The band bounds the lexicon: it holds at most
-    e ** most_idf (about 2,000) times as many words as a document has distinct
+    e ** most_idf (about 500) times as many words as a document has distinct
     ones on average.
     """
     documents = docs.count()
@@ -59,17 +61,20 @@ def fingerprint_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     one.  A mark is the number of a small lexicon (two hex digits) and the hash
     of the text's sorted words in it (four).  A text without any word of the
     lexicon has one mark for the whole text, and one without words has none.
-    ``lexicon``: a stored table from ``build_lexicon``.
+    ``lexicon``: a stored table from ``build_lexicon``; while it is small enough to
+    be sent to every executor, the texts' words are not shuffled.
     """
     key = [c for c in texts.columns if c != "text"]
     text = text_or_empty()
     # Every text also has the empty word, so that none is lost in the join.
     nothing = texts.sparkSession.range(1).select(F.lit("").alias("word"), F.array(F.lit(-1)).alias("slots"))
+    slots = lexicon.union(nothing).select(F.col("word").alias("_word"), F.col("slots").alias("_slots"))
+    if lexicon.count() <= SENT_WORDS:
+        slots = F.broadcast(slots)
     whole = F.regexp_replace(F.lower(text), SPACE, "")
     found = (texts.withColumn("_whole", F.when(whole != "", _hash_digits(whole)))
              .select(*key, "_whole", F.explode(F.array_append(_distinct_words(text), F.lit(""))).alias("_word"))
-             .join(lexicon.union(nothing).select(F.col("word").alias("_word"), F.col("slots").alias("_slots")),
-                   "_word")
+             .join(slots, "_word")
              .select(*key, "_whole", "_word", F.explode("_slots").alias("_slot"))
              .groupBy(*key, "_whole", "_slot").agg(F.sort_array(F.collect_list("_word")).alias("_words")))
     mark = F.concat(F.lpad(F.lower(F.hex("_slot")), 2, "0"), _hash_digits(F.col("_words")))
