@@ -100,6 +100,41 @@ def drop_path_copies(listing: DataFrame) -> DataFrame:
             .where(~F.coalesce(is_copy, F.lit(False))).select(listing.columns))
 
 
+def write_binary_files(files: DataFrame, folder: str) -> int:
+    """Write each row of ``files`` (name, content) as a file of its own.
+
+    ``name`` may hold folders.  A file appears under its name only once it is
+    whole, and replaces an older one, so a task or a job that runs again leaves
+    the same files.  ``folder`` is a path or address on storage that every
+    executor reaches.  Returns the number of files written.
+    """
+    def write(batches):
+        import posixpath
+        import uuid
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        if "://" in folder or folder.startswith("file:"):
+            storage, root = fs.FileSystem.from_uri(
+                "file://" + folder[5:] if folder.startswith("file:/") and folder[5:7] != "//" else folder)
+        else:
+            storage, root = fs.LocalFileSystem(), folder
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                target = posixpath.join(root, name)
+                parent, base = posixpath.split(target)
+                storage.create_dir(parent, recursive=True)
+                partial = posixpath.join(parent, f".{base}-{uuid.uuid4().hex}")
+                with storage.open_output_stream(partial) as out:
+                    out.write(content.as_buffer())
+                storage.move(partial, target)
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)], pa.int64())], ["files"])
+
+    done = files.select("name", "content").mapInArrow(write, "files long")
+    return done.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
 def scan_json_records(spark: SparkSession, path: str,
                       schema: T.StructType = FEATURE_SCHEMA) -> DataFrame:
     """Records of JSON Lines files under a declared schema, no inference.
