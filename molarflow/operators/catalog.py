@@ -161,6 +161,27 @@ def job_preflight(audit: DataFrame) -> DataFrame:
     return per_job.withColumn("passed", F.col("errors") == 0)
 
 
+def preflight_messages(audit: DataFrame) -> DataFrame:
+    """The graded message of every audited path, and one row, without a uri, for
+    the overall result; warnings do not fail it."""
+    level, uri = F.col("level"), F.col("uri")
+    message = (F.when(F.col("bucket").isNull(), F.concat(
+        F.lit("[ERROR] Unexpected error checking S3 path "), uri, F.lit(": Invalid bucket name")))
+        .when(F.col("is_file"), F.concat(F.when(level == "OK", "[OK] S3 file exists: ")
+                                         .otherwise("[ERROR] S3 path does not exist: "), uri))
+        .otherwise(F.concat(F.when(level == "OK", "[OK] S3 directory/prefix exists and contains objects: ")
+                            .otherwise("[WARN] S3 directory/prefix exists but is empty: "), uri)))
+    failed = F.coalesce(F.bool_or(level == "ERROR"), F.lit(False))
+    overall = audit.agg(failed.alias("failed")).select(
+        F.lit(None).cast("string").alias("uri"), F.lit(None).cast("boolean").alias("is_file"),
+        F.when(F.col("failed"), "ERROR").otherwise("OK").alias("level"),
+        F.when(F.col("failed"), "\u274c Some critical configuration checks failed. Please review the errors "
+               "above and correct them.")
+        .otherwise("[OK] All critical configuration checks passed. The issue might be within the PySpark "
+                   "script logic or more subtle AWS permissions.").alias("message"))
+    return audit.select("uri", "is_file", "level", message.alias("message")).union(overall)
+
+
 def inventory_gaps(listing: DataFrame, inventory: DataFrame) -> DataFrame:
     """Stored files that the inventory does not list: path and length."""
     listed = inventory.select(object_uri(F.col("bucket"), F.col("key"))

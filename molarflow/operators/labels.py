@@ -48,30 +48,34 @@ def holdout_fold(patient_id: F.Column, folds: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(patient_id), F.lit(folds)) == 0
 
 
-def train_artifact_model(features: DataFrame, consensus: DataFrame,
-                         folds: int = 5):
-    """Fit a logistic regression on labelled volumes outside the held-out
-    fold.  Returns (model, labelled rows with a ``holdout`` flag)."""
+def artifact_pipeline():
+    """Scaled volume features into a logistic regression."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    labelled = (features.join(
-        consensus.where(F.col("consensus").isNotNull())
-        .select("patient_id", F.col("consensus").cast("double").alias("label")),
-        "patient_id")
-        .withColumn("holdout", holdout_fold(F.col("patient_id"), folds)))
-    pipeline = Pipeline(stages=[
+    return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features",
                         handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label",
                            maxIter=100, regParam=0.01),
     ])
+
+
+def train_artifact_model(features: DataFrame, consensus: DataFrame,
+                         folds: int = 5):
+    """Fit a logistic regression on labelled volumes outside the held-out
+    fold.  Returns (model, labelled rows with a ``holdout`` flag)."""
+    labelled = (features.join(
+        consensus.where(F.col("consensus").isNotNull())
+        .select("patient_id", F.col("consensus").cast("double").alias("label")),
+        "patient_id")
+        .withColumn("holdout", holdout_fold(F.col("patient_id"), folds)))
     # One small row per labelled volume; cached because fitting passes over
     # it once per optimiser step.
     train = labelled.where(~F.col("holdout")).cache()
-    model = pipeline.fit(train)
+    model = artifact_pipeline().fit(train)
     train.unpersist()
     return model, labelled
 
@@ -94,3 +98,44 @@ def holdout_accuracy(model, labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("volumes"),
         F.avg((F.col("predicted") == F.col("label")).cast("double"))
         .alias("accuracy"))
+
+
+def judge_by_others(features: DataFrame, consensus: DataFrame, folds: int = 5) -> DataFrame:
+    """Predicted label of every volume, by a model that saw nothing of its patient.
+
+    Patients are dealt to ``folds`` groups by a hash of their id, and each group is
+    judged by a model learned from the others' volumes.  Where these have fewer
+    than two different labels, the prediction is the one they have, or 0.
+    """
+    fold = F.pmod(F.xxhash64("patient_id"), F.lit(folds))
+    labelled = features.join(consensus.where("consensus is not null").select(
+        "patient_id", F.col("consensus").cast("double").alias("label")), "patient_id")
+    judged = None
+    for held_out in range(folds):
+        train, own = labelled.where(fold != held_out), features.where(fold == held_out)
+        seen = [r.label for r in train.select("label").distinct().collect()]
+        if len(seen) > 1:
+            part = score_volumes(artifact_pipeline().fit(train), own)
+        else:
+            part = own.withColumn("predicted", F.lit(int(seen[0]) if seen else 0))
+        part = part.select("file_path", "patient_id", "predicted")
+        judged = part if judged is None else judged.union(part)
+    return judged
+
+
+def accuracy_by_group(labels: DataFrame, judged: DataFrame, patients: DataFrame,
+                      label_name: str = METAL_ARTIFACT) -> DataFrame:
+    """How many readings the predictions agree with, per reader and per site.
+
+    A reading counts once for each judged volume of its patient.  Patients without
+    a site, or not on the roster, form one group without a name.
+    """
+    readings = labels.where(F.col("label_name") == label_name).distinct().join(judged, "patient_id")
+    sites = patients.groupBy("patient_id").agg(F.max("site").alias("site"))
+    groups = F.explode(F.array(
+        F.struct(F.lit("reader").alias("dimension"), F.col("reader").alias("name")),
+        F.struct(F.lit("site").alias("dimension"), F.col("site").alias("name")))).alias("g")
+    right = F.count_if(F.col("predicted") == F.col("label"))
+    return (readings.join(sites, "patient_id", "left").select("predicted", "label", groups)
+            .groupBy("g.dimension", "g.name").agg(F.count("*").alias("readings"), right.alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("readings")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import meshes as mesh_ops
 from ..operators import poses as pose_ops
+from ..operators import registration
 from ..operators import volumes as vol
 from ..sources import nifti, stl
 from .tables import POSE_EVENTS, SCAN_FILES, read_table
@@ -122,3 +123,10 @@ def jaw_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occlusal contacts: posed vertices of each jaw within 0.5 mm of the
     other jaw, per patient."""
     return mesh_ops.jaw_contacts(posed_vertices(spark, tables_dir))
+
+
+def jaw_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pose that aligns each jaw scan with the bone in its patient's CT."""
+    listing = read_table(spark, tables_dir, SCAN_FILES)
+    poses = pose_ops.current_pose(read_table(spark, tables_dir, POSE_EVENTS))
+    return registration.register_jaws(registration.mesh_points(listing), registration.bone_masks(listing), poses)

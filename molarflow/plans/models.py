@@ -8,7 +8,7 @@ from ..operators import labels as lab
 from ..operators import volumes as vol
 from ..session import checkpoint_root, fresh_work_dir
 from ..sources.files import replace_folder
-from .tables import SCAN_LABELS, read_table
+from .tables import PATIENTS, SCAN_LABELS, read_table
 from .volumes import decoded
 
 
@@ -52,6 +52,15 @@ def metal_artifact_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
+def artifact_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the metal artifact model per reader and per site."""
+    checkpoint_root(spark)
+    labels = read_table(spark, tables_dir, SCAN_LABELS)
+    features = vol.volume_features(decoded(spark, tables_dir)).checkpoint(eager=True)
+    judged = lab.judge_by_others(features, lab.label_consensus(labels))
+    return lab.accuracy_by_group(labels, judged, read_table(spark, tables_dir, PATIENTS))
+
+
 # Reference SQL (DuckDB dialect) stating what the query above returns.
 
 LABEL_CONSENSUS_SQL = """

@@ -77,6 +77,11 @@ def preflight_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "passed boolean").json(f"{report}/jobs")
 
 
+def preflight_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A graded message for every required path, and the overall result."""
+    return cat.preflight_messages(path_audit(spark, tables_dir))
+
+
 def inventory_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored files that the storage inventory does not list."""
     return cat.inventory_gaps(read_table(spark, tables_dir, SCAN_FILES),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import resample
 from ..operators import volumes as vol
 from ..sources import nifti
 from .tables import SCAN_FILES, read_table
@@ -95,3 +96,8 @@ def slice_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slices whose mean intensity departs from the rest of their volume,
     for catching scanner faults."""
     return vol.slice_outliers(decoded(spark, tables_dir))
+
+
+def volume_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CT volume on a grid of 0.4 mm cubes along the world axes."""
+    return resample.resample_volumes(read_table(spark, tables_dir, SCAN_FILES))
