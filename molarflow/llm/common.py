@@ -39,3 +39,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` and all others in one struct, so that an
+    operator's own columns cannot replace them; ``restored`` undoes it."""
+    others = [c for c in docs.columns if c not in used]
+    return docs.select(*[c for c in used if c in docs.columns],
+                       F.struct(*others, F.lit(0).alias("_")).alias("other_columns"))
+
+
+def restored(df: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``df`` with the columns of ``docs``, from which it was made."""
+    inside = df.schema["other_columns"].dataType.names
+    return df.select(*[F.col(f"other_columns.`{c}`") if c in inside else F.col(f"`{c}`") for c in docs.columns])

@@ -123,13 +123,44 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, lot: int = 50_000) -> D
             .groupBy("_lot").applyInArrow(place, schema))
 
 
-def packed_sequences(packed: DataFrame) -> DataFrame:
-    """One row a sequence: sequence_id, its ids, and pieces, which says where
-    each document's piece lies in it (offset, length, doc_id, piece)."""
-    inside = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
-    return packed.groupBy("sequence_id").agg(inside.alias("inside")).select(
-        "sequence_id", F.flatten(F.col("inside.ids")).alias("ids"),
-        F.transform("inside", lambda x: x.dropFields("ids")).alias("pieces"))
+def packed_sequences(pieces: DataFrame, capacity: int = 2048, lots: int = 1) -> DataFrame:
+    """One row for each sequence that ``pieces`` (from ``token_pieces``) fill.
+
+    Columns: sequence_id, ids, and pieces, which says where each document's piece
+    lies in it (offset, length, doc_id, piece).  Ids move once, to the task that
+    places their lot and writes its sequences; ``lots`` sets how many there are.
+    An empty table gives an empty result.
+    """
+    def fill(table: pa.Table) -> pa.Table:
+        import numpy as np
+
+        table = table.sort_by([("length", "descending"), ("row_key", "ascending"), ("piece", "ascending")])
+        sequence, offset = place_by_sum_of_squares(table.column("length").to_numpy(), capacity)
+        order = np.lexsort((offset, sequence))
+        sequence, offset = sequence[order], offset[order]
+        table = table.take(pa.array(order)).combine_chunks()
+        first = np.flatnonzero(np.append(True, sequence[1:] != sequence[:-1]))
+        starts = np.append(first, len(sequence)).astype(np.int32)
+        ends = np.append(0, table.column("length").to_numpy().cumsum()).astype(np.int32)
+        inside = pa.StructArray.from_arrays(
+            [pa.array(offset.astype(np.int64)), *[table.column(c).chunk(0) for c in ("length", "doc_id", "piece")]],
+            ["offset", "length", "doc_id", "piece"])
+        return pa.table({
+            "sequence_id": (table.column("_lot")[0].as_py() << 32) + sequence[first].astype(np.int64),
+            "ids": pa.ListArray.from_arrays(ends[starts], table.column("ids").chunk(0).flatten()),
+            "pieces": pa.ListArray.from_arrays(starts, inside)})
+
+    return (pieces.select("row_key", "doc_id", "piece", "length", "ids",
+                          F.pmod(F.xxhash64("row_key", "piece"), F.lit(lots)).alias("_lot"))
+            .groupBy("_lot").applyInArrow(fill, "sequence_id long, ids array<int>, pieces array<struct<"
+                                          "offset:long,length:long,doc_id:long,piece:int>>"))
+
+
+def pack_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, lot_bytes: int = 48 << 20) -> DataFrame:
+    """The training sequences of all whole texts, with their token ids; see
+    ``packed_sequences``.  A lot holds about ``lot_bytes`` of text."""
+    size = docs.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 0
+    return packed_sequences(token_pieces(docs, tokenizer, capacity), capacity, -(-size // lot_bytes) or 1)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:

@@ -129,18 +129,22 @@ def test_token_files_round_trip(spark, docs, none):
 
 def test_packed_sequences_hold_every_document(spark, docs, none):
     pieces = common.stored(packing.token_pieces(docs, tokenizer_json(), 64), "pieces")
-    packed = packing.pack_pieces(pieces, 64)
-    sequences = {r.sequence_id: r.ids for r in packing.packed_sequences(packed).collect()}
-    found = collections.defaultdict(list)
-    for r in packed.orderBy("row_key", "piece").collect():
-        assert sequences[r.sequence_id][r.offset:r.offset + r.length] == r.ids
+    rows = packing.packed_sequences(pieces, 64, lots=2).collect()
+    placed = []
+    for r in rows:
+        assert [p.offset for p in r.pieces] == [sum(p.length for p in r.pieces[:i]) for i in range(len(r.pieces))]
+        placed += [(p.doc_id, p.piece, r.ids[p.offset:p.offset + p.length]) for p in r.pieces]
+    found, cut = collections.defaultdict(list), pieces.orderBy("row_key", "piece").collect()
+    assert sorted(placed) == sorted((r.doc_id, r.piece, r.ids) for r in cut)
+    for r in cut:
         found[r.row_key] += r.ids
     encoder = TextEncoder(tokenizer_json())
     whole = [encoder.whole(t or "") + bytes(4) for _, t, *_ in ROWS]
     assert sorted(whole) == sorted(b"".join(i.to_bytes(4, "little") for i in x) for x in found.values())
-    assert all(len(s) <= 64 for s in sequences.values())
-    assert len(sequences) <= 1.05 * sum(map(len, sequences.values())) / 64 + 1
+    assert all(len(r.ids) <= 64 for r in rows) and len({r.sequence_id for r in rows}) == len(rows)
+    assert len(rows) <= 1.05 * sum(len(r.ids) for r in rows) / 64 + 2
     assert packing.pack_documents(none, tokenizer_json()).count() == 0
+    assert packing.pack_sequences(none, tokenizer_json()).count() == 0
 
 
 def test_pipeline_ends_in_sequences_with_their_tokens(spark, docs):
