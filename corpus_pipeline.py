@@ -10,22 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molarflow.llm.common import stored
+from molarflow.llm.common import only, restored, stored
 from molarflow.llm.exact_dedup import exact_duplicates
 from molarflow.llm.mixing import mix_sources
 from molarflow.llm.near_dedup import near_duplicates, with_row_keys
-from molarflow.llm.packing import pack_documents, packed_sequences
+from molarflow.llm.packing import pack_sequences
 from molarflow.llm.quality_rules import judge_quality, measure_quality
 from molarflow.llm.tokens import tokenizer_json
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    measured = stored(measure_quality(docs), "measured")
-    return judge_quality(measured).where("kept").select(docs.columns)
+    """Documents that fail a quality rule go; so do those without a text."""
+    measured = stored(measure_quality(only(docs, "lang", "text")), "measured")
+    return restored(judge_quality(measured).where("kept"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return exact_duplicates(docs).where("kept").select(docs.columns)
+    """Of documents with equal texts, white space aside, one stays."""
+    return restored(exact_duplicates(only(docs, "doc_id", "text")).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A document is repeated as often as the mix takes it."""
-    return (mix_sources(docs).where("copies > 0")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    mixed = mix_sources(only(docs, "doc_id", "text", "source")).where("copies > 0")
+    return restored(mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each training sequence, with its token ids."""
-    return packed_sequences(pack_documents(docs, tokenizer_json()))
+    return pack_sequences(docs, tokenizer_json())
 
 
 STAGES = [
