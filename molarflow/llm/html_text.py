@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,6 +42,7 @@ BOILERPLATE_NAMES = frozenset(
 READER_NAMES = frozenset("comment comments disqus replies reply respond".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class _Blocks(HTMLParser):
@@ -52,8 +53,10 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
         self.elements: list[tuple[str, int, str]] = [("", 0, "")]
-        # Open elements: tag, number, hidden.
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Open elements: tag, number, hidden, and the number of the block that
+        # text in them belongs to.  Pages may leave any number of them open.
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+        self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
         self.links, self.in_link = 0, 0
 
@@ -61,15 +64,24 @@ class _Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                parent = next((e for e in reversed(self.open) if e[0] in BLOCKS and e[0] != "p"),
-                              self.open[0])
-                self.blocks.append((text, self.links, self.open[-1][1], parent[1]))
+                self.blocks.append((text, self.links, self.open[-1][1], self.open[-1][3]))
             self.parts, self.links = [], 0
 
     def close_to(self, at: int) -> None:
-        self.in_link -= sum(e[0] == "a" for e in self.open[at:])
+        for tag, *_ in self.open[at:]:
+            self.open_tags[tag] -= 1
+            self.in_link -= tag == "a"
         del self.open[at:]
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers take these for comments, whatever they hold.
+        return self.parse_bogus_comment(i)
+
+    def parse_comment(self, i, report=True):
+        # A comment that never ends takes the rest of the page.
+        at = super().parse_comment(i, report)
+        return len(self.rawdata) if at < 0 else at
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.flush()
@@ -77,14 +89,14 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag in IMPLIED:
+        if tag in IMPLIED and any(self.open_tags[t] for t in IMPLIED[tag]):
             for at in range(len(self.open) - 1, 0, -1):
                 if self.open[at][0] in IMPLIED[tag]:
                     self.close_to(at)
                     break
                 if self.open[at][0] in BLOCKS:
                     break
-        _, outer, hidden = self.open[-1]
+        _, outer, hidden, block = self.open[-1]
         hint = "form" if tag == "form" else ""
         if attrs:
             given = dict(attrs)
@@ -98,16 +110,16 @@ class _Blocks(HTMLParser):
                 hint = ("reader" if names & READER_NAMES else "boilerplate" if names & BOILERPLATE_NAMES
                         else hint or ("content" if names & CONTENT_NAMES else ""))
         self.in_link += tag == "a"
-        self.open.append((tag, len(self.elements), hidden or tag in HIDDEN))
+        self.open_tags[tag] += 1
+        self.open.append((tag, len(self.elements), hidden or tag in HIDDEN,
+                          len(self.elements) if tag in BLOCKS and tag != "p" else block))
         self.elements.append((tag, outer, hint))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.flush()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self.close_to(at)
-                return
+        if self.open_tags[tag]:
+            self.close_to(next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at][0] == tag))
 
     def handle_data(self, data):
         if not self.open[-1][2]:
@@ -220,8 +232,10 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 
 def main_text(html: str | None) -> str:
     """The blocks labelled as content, in page order, joined by newlines."""
-    page = _Blocks()
-    page.feed(html or "")
+    page, html = _Blocks(), html or ""
+    # A tag that never ends shows nothing, nor does what follows it.
+    unended = _TAG_START.search(html, html.rfind(">") + 1)
+    page.feed(html[:unended.start()] if unended else html)
     page.close()
     page.flush()
     places = element_scores(page)
