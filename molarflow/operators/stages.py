@@ -29,22 +29,15 @@ def filter_success(df: DataFrame) -> DataFrame:
     return df.where(F.col("status") == F.lit(SUCCESS))
 
 
-def preprocess_files(files: DataFrame, trust_length: bool = False) -> DataFrame:
+def preprocess_files(files: DataFrame) -> DataFrame:
     """Stage 1: one feature record per file.
 
     A readable file gets its byte count; a file whose content is null gets a
-    FAILED record with the message Python gives for ``len(None)``.  With
-    ``trust_length`` the count comes from the ``length`` column and the bytes
-    are never read, which is exact for a binary file scan (its content is
-    never null) and lets the scan skip reading file bodies.
+    FAILED record with the message Python gives for ``len(None)``.
     """
-    if trust_length:
-        counted = files.select("path", F.lit(True).alias("readable"),
-                               F.col("length").alias("n_bytes"))
-    else:
-        counted = files.select(
-            "path", F.col("content").isNotNull().alias("readable"),
-            F.octet_length(F.col("content")).alias("n_bytes"))
+    counted = files.select(
+        "path", F.col("content").isNotNull().alias("readable"),
+        F.octet_length(F.col("content")).alias("n_bytes"))
     return preprocess_counted(counted)
 
 

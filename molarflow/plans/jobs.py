@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from ..functions.json_lines import FEATURE_SCHEMA, RESULT_SCHEMA
 from ..operators import records as rec
 from ..operators.stages import (filter_success, infer_records,
-                                preprocess_counted, preprocess_files)
+                                preprocess_counted)
 from ..session import fresh_work_dir, refuse_overlap
 from ..sources.files import (directory_files, distinct_paths,
                              scan_binary_files, scan_json_records,
-                             write_json_append, write_json_overwrite)
+                             write_json_overwrite)
 from ..sources.snapshots import has_files
 from .tables import (FEATURE_LINES, RAW_IMAGES_FOLDER, SCAN_FILES, read_table)
 
@@ -38,10 +38,18 @@ PREVIOUS_MARK = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
 def preprocess_folder(spark: SparkSession, raw: str, features: str) -> None:
     """Stage 1 over a folder: binary scan (not recursive), one record per
-    file, JSON Lines replacing ``features``."""
+    file, JSON Lines replacing ``features``.
+
+    Every file is opened and its bytes are counted where they are read.  A file
+    that cannot be read is missing there, but not in the listing, and so gets a
+    FAILED record.
+    """
     refuse_overlap(features=features, raw=raw)
-    files = scan_binary_files(spark, raw).select("path", "length")
-    write_json_overwrite(preprocess_files(files, trust_length=True), features)
+    listed = scan_binary_files(spark, raw).select("path")
+    read = scan_binary_files(spark, raw, skip_unreadable=True).select(
+        "path", F.octet_length("content").alias("n_bytes"))
+    files = listed.join(read, "path", "left").withColumn("readable", F.isnotnull("n_bytes"))
+    write_json_overwrite(preprocess_counted(files), features)
 
 
 def inference_folder(spark: SparkSession, features: str, results: str,
@@ -121,16 +129,23 @@ def preprocess_then_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_preprocess_run(raw: DataFrame, store: str, mark_path: str,
                                since: datetime) -> None:
-    """Stage 1 over raw files modified after ``since``; appends the records to
+    """Stage 1 over raw files modified after ``since``; adds the records to
     ``store`` (older records are untouched) and writes the new mark, the
     greatest modification time processed, to ``mark_path`` (nothing when no
-    file is new, so the old mark stays in force)."""
+    file is new, so the old mark stays in force).
+
+    The records lie in a folder named after ``since``.  A run that stopped before
+    it wrote the mark starts from the same one again, and replaces them.
+    """
     new = raw.where(F.col("modification_time") > F.lit(since))
-    write_json_append(preprocess_counted(new), store)
     # Microseconds as a number: JSON timestamps end at milliseconds.
-    mark = new.agg(F.max(F.unix_micros("modification_time")).alias("mark_us"))
-    if mark.first()["mark_us"] is not None:
-        write_json_overwrite(mark, mark_path)
+    mark = new.agg(F.max(F.unix_micros("modification_time")).alias("mark_us"),
+                   F.unix_micros(F.lit(since)).alias("since_us")).first()
+    if mark.mark_us is None:
+        return
+    write_json_overwrite(preprocess_counted(new.where(
+        F.unix_micros("modification_time") <= mark.mark_us)), f"{store.rstrip('/')}/since={mark.since_us}")
+    write_json_overwrite(raw.sparkSession.createDataFrame([(mark.mark_us,)], "mark_us long"), mark_path)
 
 
 def read_mark(spark: SparkSession, mark_path: str, default: datetime):
@@ -152,6 +167,8 @@ def incremental_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = f"{work}/features"
     incremental_preprocess_run(raw_files(spark, tables_dir), store,
                                f"{work}/mark", PREVIOUS_MARK)
+    if not has_files(spark, store):
+        return spark.createDataFrame([], FEATURE_SCHEMA)
     return scan_json_records(spark, store, FEATURE_SCHEMA)
 
 

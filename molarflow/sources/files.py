@@ -16,14 +16,15 @@ from ..functions.text import file_name
 
 
 def scan_binary_files(spark: SparkSession, path: str, glob: str | None = None,
-                      recursive: bool = False) -> DataFrame:
+                      recursive: bool = False, skip_unreadable: bool = False) -> DataFrame:
     """One row per file with its bytes, as Spark's binary file source reads it.
 
     The source skips zero-byte files and names starting with '.' or '_', and
     does not enter subfolders unless ``recursive`` is set.  The columns are
-    renamed to the listing schema (``modification_time``).
+    renamed to the listing schema (``modification_time``).  A file whose bytes
+    cannot be read fails the query, or is left out with ``skip_unreadable``.
     """
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("ignoreCorruptFiles", skip_unreadable)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
@@ -186,7 +187,3 @@ def write_json_overwrite(df: DataFrame, path: str) -> None:
     omitted per line); a folder holding anything else is refused."""
     check_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").json(path)
-
-
-def write_json_append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").json(path)

@@ -139,7 +139,8 @@ def read_event_counts(spark: SparkSession, store: str) -> DataFrame:
 def run_feature_upsert(lines: DataFrame, store: str, checkpoint: str,
                        once: bool = True):
     """Validate stage-1 lines as they arrive: ok records go to the feature
-    change log, all others to quarantine with their verdict."""
+    change log, all others to quarantine with their verdict.  A line that comes
+    again, in the same batch or later, counts once."""
     records_path = f"{store.rstrip('/')}/records"
     quarantine_path = f"{store.rstrip('/')}/quarantine"
 
@@ -156,7 +157,8 @@ def run_feature_upsert(lines: DataFrame, store: str, checkpoint: str,
             _batch_folder(quarantine_path, batch_id))
         parsed.unpersist()
 
-    writer = lines.writeStream.foreachBatch(upsert)
+    distinct = lines.dropDuplicates(list(rec.LINE_KEY))
+    writer = distinct.writeStream.foreachBatch(upsert)
     return _run(writer, checkpoint, once)
 
 

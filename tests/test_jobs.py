@@ -25,10 +25,11 @@ def write_raw(folder, files):
 
 def read_lines(folder):
     out = []
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".json"):
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                out += [json.loads(line) for line in fh if line.strip()]
+    for at, _, names in os.walk(folder):
+        for name in sorted(names):
+            if name.endswith(".json"):
+                with open(os.path.join(at, name), encoding="utf-8") as fh:
+                    out += [json.loads(line) for line in fh if line.strip()]
     return out
 
 
@@ -184,6 +185,42 @@ def test_incremental_runs_append_and_move_the_mark(spark, scratch):
     assert jobs.read_mark(spark, mark, start) == first
 
 
+def test_a_stop_before_the_mark_repeats_no_record(spark, scratch, monkeypatch):
+    from datetime import datetime, timezone
+
+    at = datetime(2025, 3, 2, tzinfo=timezone.utc)
+    raw = spark.createDataFrame([("s3://b/x.dcm", at, 3, True), ("s3://b/y.dcm", at, None, False)],
+                                "path string, modification_time timestamp, n_bytes long, readable boolean")
+    store, mark, start = f"{scratch}/store", f"{scratch}/mark", datetime(2025, 3, 1, tzinfo=timezone.utc)
+    write = jobs.write_json_overwrite
+    with monkeypatch.context() as stopped:
+        def until_mark(df, path):
+            if path == mark:
+                raise KeyboardInterrupt
+            write(df, path)
+        stopped.setattr(jobs, "write_json_overwrite", until_mark)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.incremental_preprocess_run(raw, store, mark, start)
+    assert len(read_lines(store)) == 2 and jobs.read_mark(spark, mark, start) == start
+    jobs.incremental_preprocess_run(raw, store, mark, start)
+    assert len(read_lines(store)) == 2 and jobs.read_mark(spark, mark, start) == at
+
+
+def test_an_unreadable_file_gives_a_failed_record(spark, scratch):
+    raw, features = os.path.join(scratch, "raw"), os.path.join(scratch, "features")
+    os.makedirs(raw)
+    for name in ("good.dcm", "bad.dcm"):
+        with open(os.path.join(raw, name), "wb") as f:
+            f.write(b"12345")
+    # A checksum that does not fit makes the storage refuse the file.
+    with open(os.path.join(raw, ".bad.dcm.crc"), "wb") as f:
+        f.write(b"crc\0" + (512).to_bytes(4, "big") + b"\1\2\3\4")
+    jobs.preprocess_folder(spark, raw, features)
+    got = {r["file_path"].rsplit("/", 1)[-1]: r for r in read_lines(features)}
+    assert {n: r["status"] for n, r in got.items()} == {"good.dcm": "SUCCESS", "bad.dcm": "FAILED"}
+    assert "5" in got["good.dcm"]["processed_info"] and got["bad.dcm"]["error_message"]
+
+
 def test_outputs_are_replaced_but_foreign_files_are_kept(spark, scratch):
     raw = os.path.join(scratch, "raw")
     write_raw(raw, {"a.dcm": b"abc"})

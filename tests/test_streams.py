@@ -77,7 +77,7 @@ def test_stream_feature_upsert(spark, scratch):
     expected = records.feature_line_validation(spark, tables).where(
         "verdict <> 'ok'").select("run_id", "file_name", "line_no", "verdict")
     assert_same(spark_rows(quarantined.select(
-        "run_id", "file_name", "line_no", "verdict").distinct()),
+        "run_id", "file_name", "line_no", "verdict")),
         spark_rows(expected))
 
 
