@@ -17,14 +17,16 @@ OFFSET = (10.0, -5.0, 2.0)
 ROTATION_AXIS, ROTATION_DEGREES = "x", 30.0
 
 
-def _elements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stl.mesh_elements(read_table(spark, tables_dir, SCAN_FILES))
+def _elements(spark: SparkSession, tables_dir: str, *wanted: str,
+              first_vertices: int | None = None) -> DataFrame:
+    return stl.mesh_elements(read_table(spark, tables_dir, SCAN_FILES),
+                             wanted=wanted, first_vertices=first_vertices)
 
 
 def mesh_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vertices of every jaw scan; an undecodable file gives one
     FAILED row with null coordinates."""
-    el = _elements(spark, tables_dir)
+    el = _elements(spark, tables_dir, "mesh", "vertex")
     ok = F.col("element") == "vertex"
     failed = (F.col("element") == "mesh") & (F.col("status") == "FAILED")
     return el.where(ok | failed).select(
@@ -34,25 +36,26 @@ def mesh_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mesh_faces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles of every decoded jaw scan as vertex id triples."""
-    return stl.faces(_elements(spark, tables_dir))
+    return stl.faces(_elements(spark, tables_dir, "face"))
 
 
 def translate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded vertex moved by a fixed offset."""
-    v = stl.vertices(_elements(spark, tables_dir))
+    v = stl.vertices(_elements(spark, tables_dir, "vertex"))
     return mesh_ops.translate_points(v, *OFFSET).select(
         "file_path", "jaw", "vertex_id", "x", "y", "z")
 
 
 def rotate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded vertex rotated about the x axis by a fixed angle."""
-    v = stl.vertices(_elements(spark, tables_dir))
+    v = stl.vertices(_elements(spark, tables_dir, "vertex"))
     return mesh_ops.rotate_points(v, ROTATION_AXIS, ROTATION_DEGREES).select(
         "file_path", "jaw", "vertex_id", "x", "y", "z")
 
 
-def posed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = stl.vertices(_elements(spark, tables_dir)).drop("component")
+def posed(spark: SparkSession, tables_dir: str,
+          first_vertices: int | None = None) -> DataFrame:
+    v = stl.vertices(_elements(spark, tables_dir, "vertex", first_vertices=first_vertices)).drop("component")
     p = pose_ops.current_pose(read_table(spark, tables_dir, POSE_EVENTS))
     return mesh_ops.apply_poses(v, p)
 
@@ -65,27 +68,29 @@ def posed_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three posed points of every mesh."""
-    return mesh_ops.preview_points(posed_vertices(spark, tables_dir))
+    points = posed(spark, tables_dir, first_vertices=3)
+    return mesh_ops.preview_points(points.select(
+        "file_path", "patient_id", "jaw", "vertex_id", "x", "y", "z"))
 
 
 def mesh_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertex count, bounding box and centroid of every decoded mesh."""
-    return mesh_ops.mesh_extent(stl.vertices(_elements(spark, tables_dir)))
+    return mesh_ops.mesh_extent(stl.vertices(_elements(spark, tables_dir, "vertex")))
 
 
 def mesh_surface_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surface area of every decoded mesh."""
-    return mesh_ops.surface_area(_elements(spark, tables_dir))
+    return mesh_ops.surface_area(_elements(spark, tables_dir, "mesh", "face"))
 
 
 def mesh_edge_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open, over-shared and degenerate topology counts per mesh."""
-    return mesh_ops.edge_check(_elements(spark, tables_dir))
+    return mesh_ops.edge_check(_elements(spark, tables_dir, "mesh", "face"))
 
 
 def mesh_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Separate surface pieces of every decoded mesh."""
-    return mesh_ops.mesh_components(stl.vertices(_elements(spark, tables_dir)))
+    return mesh_ops.mesh_components(stl.vertices(_elements(spark, tables_dir, "vertex")))
 
 
 def jaw_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

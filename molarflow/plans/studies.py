@@ -55,7 +55,7 @@ def study_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "max_value")).alias("v")).select(
         "patient_id", *[F.col("v." + c).alias(c) for c in
                         ("nx", "ny", "nz", "min_value", "max_value")])
-    meshes = stl.meshes(stl.mesh_elements(listing)).where(
+    meshes = stl.meshes(stl.mesh_elements(listing, wanted=("mesh",))).where(
         F.col("status") == "SUCCESS")
     counts = meshes.groupBy("patient_id").agg(
         F.max(F.when(F.col("jaw") == "lower", F.col("n_vertices")))

@@ -142,8 +142,8 @@ def vertex_components(n: int, faces: np.ndarray) -> np.ndarray:
     return union_roots(n, src, dst).astype(np.int32)
 
 
-def _element_batches(batches):
-    """mapInArrow body: (file_path, patient_id, jaw, content) -> elements.
+def _element_batches(batches, wanted, first_vertices):
+    """(file_path, patient_id, jaw, content) -> the wanted elements.
 
     Rows of several files are gathered into Arrow batches of about
     ``_ROWS_PER_BATCH`` rows; a large mesh is cut into several batches.
@@ -190,14 +190,21 @@ def _element_batches(batches):
             try:
                 verts, faces = index_vertices(stl_corners(contents[row].as_py()))
             except Exception as exc:
-                add({**key, "_n": 1, "element": "mesh", "status": FAILED,
-                     "error_message": [str(exc) or type(exc).__name__]})
+                if "mesh" in wanted:
+                    add({**key, "_n": 1, "element": "mesh", "status": FAILED,
+                         "error_message": [str(exc) or type(exc).__name__]})
                 continue
             nv, nf = len(verts), len(faces)
-            add({**key, "_n": 1, "element": "mesh", "status": SUCCESS,
-                 "n_vertices": [nv], "n_faces": [nf]})
+            if "mesh" in wanted:
+                add({**key, "_n": 1, "element": "mesh", "status": SUCCESS,
+                     "n_vertices": [nv], "n_faces": [nf]})
             v64 = verts.astype(np.float64)
-            component = vertex_components(nv, faces)
+            if "vertex" in wanted:
+                component = vertex_components(nv, faces)
+                nv = nv if first_vertices is None else min(nv, first_vertices)
+            else:
+                nv = 0
+            nf = nf if "face" in wanted else 0
             for lo in range(0, nv, _ROWS_PER_BATCH):
                 hi = min(nv, lo + _ROWS_PER_BATCH)
                 add({**key, "_n": hi - lo, "element": "vertex",
@@ -239,10 +246,16 @@ def mesh_files(listing: DataFrame, unique_paths: bool = False) -> DataFrame:
                          F.lower(g[3]).alias("jaw"), F.col("content"))
 
 
-def mesh_elements(listing: DataFrame, unique_paths: bool = False) -> DataFrame:
-    """Decode every jaw scan of a listing; copies of a path decode once."""
-    return mesh_files(listing, unique_paths).mapInArrow(_element_batches,
-                                                        ELEMENT_SCHEMA)
+def mesh_elements(listing: DataFrame, unique_paths: bool = False,
+                  wanted: tuple[str, ...] = ("mesh", "vertex", "face"),
+                  first_vertices: int | None = None) -> DataFrame:
+    """Decode every jaw scan of a listing; copies of a path decode once.
+
+    Only the kinds of rows in ``wanted`` leave the decoder, and of each mesh's
+    vertices only the first ``first_vertices``, if that is given.
+    """
+    return mesh_files(listing, unique_paths).mapInArrow(
+        lambda batches: _element_batches(batches, wanted, first_vertices), ELEMENT_SCHEMA)
 
 
 def meshes(elements: DataFrame) -> DataFrame:

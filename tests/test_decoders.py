@@ -155,3 +155,16 @@ def test_header_check_agrees_with_full_decoding(raw, gz):
     if full is not None:
         assert (full["nx"], full["ny"], full["nz"]) == (head["nx"], head["ny"], head["nz"])
         np.testing.assert_array_equal(full["affine"], head["affine"])
+
+
+def test_mesh_decoder_gives_only_what_is_wanted(spark):
+    folder = "s3://b/teeth_data/p/p_ios/p_"
+    listing = spark.createDataFrame(
+        [(f"{folder}LowerJawScan.stl", stl_binary([[(0, 0, 0), (1, 0, 0), (0, 1, 0)], [(9, 0, 0), (8, 0, 0), (0, 1, 0)]])),
+         (f"{folder}UpperJawScan.stl", b"broken")], "path string, content binary")
+    every = stl.mesh_elements(listing).collect()
+    for wanted in (("mesh",), ("vertex",), ("face", "mesh")):
+        got = stl.mesh_elements(listing, wanted=wanted).collect()
+        assert got == [r for r in every if r.element in wanted] and got
+    two = stl.mesh_elements(listing, wanted=("vertex",), first_vertices=2).collect()
+    assert two == [r for r in every if r.element == "vertex" and r.idx < 2]
