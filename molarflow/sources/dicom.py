@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import FAILED, SUCCESS
+from ..session import fresh_work_dir
 
 IMPLICIT, EXPLICIT = "1.2.840.10008.1.2", "1.2.840.10008.1.2.1"
 CT_IMAGE = "1.2.840.10008.5.1.4.1.1.2"
@@ -226,7 +227,10 @@ def stacked_slices(files: DataFrame, tolerance: float = 0.01) -> DataFrame:
     Places come from a pass over the headers alone, so that no task ever holds a
     whole series.
     """
-    heads = _images(files, with_pixels=False)
+    # A small table that is used several times: the files' headers are read once.
+    held = fresh_work_dir(files.sparkSession, "dicom-headers")
+    _images(files, with_pixels=False).write.parquet(held)
+    heads = files.sparkSession.read.parquet(held)
     read = heads.where("error_message is null")
     by_place = Window.partitionBy("series").orderBy("position")
     places = (read.groupBy("series", "position").agg(
