@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target in words.  A source whose target is r times its
-size takes floor(r) certain whole copies of each document; the remaining
-fraction p is the inclusion probability of one more copy.  Documents are then
-ranked by their random odds u / (1 - u) divided by their inclusion odds
-p / (1 - p), and the lowest ranks are taken up to the source's target, so the
-sample has a fixed size in words rather than an expected one.
+size takes floor(r) certain whole copies of each document.  Some documents give
+one more copy.  Each has an inclusion probability p of its own that grows with its
+size, scaled so that the words expected from the source meet its target; p stops at
+1, where the copy is certain.  The others are ranked by their random odds u / (1 - u)
+divided by their inclusion odds p / (1 - p), and the lowest ranks are taken up to the
+target, so the sample has a fixed size in words rather than an expected one.
 
 ``u`` is a hash of the document, so reruns agree.  The cut through the ranking
 is found from counts by rank cell and then within the one cell that holds it,
@@ -59,14 +60,36 @@ def _odds(p: Column) -> Column:
     return p / (1 - p)
 
 
+def inclusion_scales(groups: DataFrame, favour: float) -> DataFrame:
+    """Each source's ``scale``, for which the chances least(1, scale * size **
+    favour) bring ``need`` words on average, and the ``certain`` words among them.
+
+    ``groups`` has source, need, size and n (documents of that size).
+    """
+    larger = Window.partitionBy("source").orderBy(F.desc("size"))
+    likes = _likes(favour)
+    # Where this size is the largest one without certainty.
+    tried = (groups.withColumn("certain", F.coalesce(F.sum(F.col("n") * F.col("size")).over(
+                larger.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("scale", F.try_divide(F.col("need") - F.col("certain"), F.sum(
+                 F.col("n") * F.col("size") * likes).over(larger.rowsBetween(0, Window.unboundedFollowing)))))
+    return tried.where(F.col("scale") * likes < 1).groupBy("source").agg(
+        F.max_by("scale", "size").alias("scale"), F.max_by("certain", "size").alias("certain"))
+
+
+def _likes(favour: float) -> Column:
+    return F.pow(F.greatest("size", F.lit(1)).cast("double"), F.lit(float(favour)))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
-                max_repeat: float = 3.0, seed: int = 11) -> DataFrame:
+                max_repeat: float = 3.0, favour: float = 0.5, seed: int = 11) -> DataFrame:
     """``docs`` with how often each document enters the mix.
 
     Added columns (one of the same name is replaced): size (words), source_size
     and target (of its source, in words), copies (0 to ``max_repeat``) and taken
     (size times copies).  The words taken from a source differ from its target
-    by less than one document.  Documents that share doc_id and size share
+    by less than one document.  The chance of one more copy grows with size to the
+    power of ``favour``; 0 gives all documents of a source the same.  Documents that share doc_id and size share
     their rank and are taken together.  A null text has size 0; a null source
     is a source of its own.  An empty table gives an empty result.
     """
@@ -74,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
     df = docs.drop(*added)
     if "source" not in df.columns:
         df = df.withColumn("source", F.lit(None).cast("string"))
-    u, key, copies, cut = (free_name(df, x) for x in ("_u", "_source", "_whole", "_cut"))
+    u, key, chosen = (free_name(df, x) for x in ("_u", "_source", "_chosen"))
     df = (df.withColumn("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
           # Odds need 0 < u < 1; 52 bits keep every step exact.
           .withColumn(u, (F.shiftrightunsigned(F.xxhash64(
@@ -84,40 +107,50 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
     sizes = ranks.groupBy("source").agg(F.sum("size").alias("source_size"))
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     plan = stored(source_targets(sizes, weights, max_repeat)
-                  .withColumn(copies, F.floor(ratio + 1e-12))
-                  .withColumn("p", F.greatest(ratio - F.col(copies), F.lit(0.0)))
-                  .withColumn("need", F.col("target") - F.col(copies) * F.col("source_size")),
+                  .withColumn("whole", F.floor(ratio + 1e-12))
+                  .withColumn("need", F.greatest(
+                      F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))),
                   "mix-plan").withColumnRenamed("source", key)
+    groups = ranks.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).join(
+        plan.select(key, "need"), F.col("source").eqNullSafe(F.col(key))).drop(key)
+    scales = inclusion_scales(groups.where("need > 0"), favour).withColumnRenamed("source", "s")
+    plan = stored(plan.join(scales, F.col(key).eqNullSafe(F.col("s")), "left").drop("s"), "mix-scales")
 
     # Rank r = odds(u) / odds(p), and r / (1 + r) as a cell number.
-    rank = _odds(F.col(u)) / _odds(F.col("p"))
-    ranked = (ranks.join(plan.where("p > 0"), F.col("source").eqNullSafe(F.col(key)))
-              .withColumn("rank", rank)
-              .withColumn("cell", F.floor(F.col("rank") / (1 + F.col("rank")) * CELLS)))
+    def rank(scale: str) -> Column:
+        p = F.col(scale) * _likes(favour)
+        return F.when(p < 1, _odds(F.col(u)) / _odds(p))
+
+    def cell(r: Column) -> Column:
+        return F.floor(r / (1 + r) * CELLS)
+
+    ranked = (ranks.join(plan.where("scale > 0"), F.col("source").eqNullSafe(F.col(key)))
+              .withColumn("rank", rank("scale")).where("rank is not null")
+              .withColumn("cell", cell(F.col("rank"))))
     before = Window.partitionBy(key).orderBy("cell").rowsBetween(
         Window.unboundedPreceding, -1)
     cells = (ranked.groupBy(key, "cell").agg(F.sum("size").alias("n"))
              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
-    edge = (cells.join(plan.select(F.col(key).alias("k"), "need"),
+    edge = (cells.join(plan.select(F.col(key).alias("k"), (F.col("need") - F.col("certain")).alias("left")),
                        F.col(key).eqNullSafe(F.col("k")))
-            .where("before < need and before + n >= need")
-            .select("k", F.col("cell").alias("c"), "before"))
+            .where("before < left and before + n >= left")
+            .select("k", F.col("cell").alias("c"), "before", "left"))
     upto = Window.partitionBy(key).orderBy("rank")
     # The last rank whose documents still bring the sum nearer to the target.
     cuts = (ranked.join(edge, F.col(key).eqNullSafe(F.col("k")) & (F.col("cell") == F.col("c")))
             .withColumn("sum", F.col("before") + F.sum("size").over(upto))
-            .where(F.col("sum") - F.col("need") <= F.col("need") - (F.col("sum") - F.col("size")))
-            .groupBy(F.col(key).alias("k")).agg(F.max(u).alias(cut)))
-    low = edge.select(F.col("k").alias("e"), F.col("c"))
+            .where(F.col("sum") - F.col("left") <= F.col("left") - (F.col("sum") - F.col("size")))
+            .groupBy(F.col(key).alias("k")).agg(F.max("rank").alias("cut")))
+    # All of the cells before the edge are taken, and of its own those up to the cut.
     plan = stored(
-        plan.join(cuts, F.col(key).eqNullSafe(F.col("k")), "left")
-        .join(low, F.col(key).eqNullSafe(F.col("e")), "left")
-        # No document of the cell fits: cut at the cell's lower end.
-        .withColumn("r", F.col("c") / F.greatest(F.lit(CELLS) - F.col("c"), F.lit(1)) * _odds(F.col("p")))
-        .select(key, "source_size", "target", copies,
-                F.coalesce(cut, F.col("r") / (1 + F.col("r")), F.lit(0.0)).alias(cut)),
+        plan.join(cuts, F.col(key).eqNullSafe(F.col("k")), "left").drop("k")
+        .join(edge.select("k", "c"), F.col(key).eqNullSafe(F.col("k")), "left")
+        .select(key, "source_size", "target", F.struct("whole", "scale", "c", "cut").alias(chosen)),
         "mix-cuts")
+    r = rank(f"{chosen}.scale")
+    more = F.when(F.col(f"{chosen}.scale") * _likes(favour) >= 1, True).otherwise(
+        (cell(r) < F.col(f"{chosen}.c")) | (r <= F.col(f"{chosen}.cut")))
     return (df.join(plan, F.col("source").cast("string").eqNullSafe(F.col(key)))
-            .withColumn("copies", (F.col(copies) + (F.col(u) <= F.col(cut)).cast("int")).cast("int"))
+            .withColumn("copies", (F.col(f"{chosen}.whole") + F.coalesce(more, F.lit(False)).cast("int")).cast("int"))
             .withColumn("taken", F.col("size") * F.col("copies"))
             .select(*[c for c in docs.columns if c not in added], *added))
