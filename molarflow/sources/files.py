@@ -16,21 +16,28 @@ from ..functions.text import file_name
 
 
 def scan_binary_files(spark: SparkSession, path: str, glob: str | None = None,
-                      recursive: bool = False, skip_unreadable: bool = False) -> DataFrame:
+                      recursive: bool = False, skip_unreadable: bool = False,
+                      small_files: bool = False) -> DataFrame:
     """One row per file with its bytes, as Spark's binary file source reads it.
 
     The source skips zero-byte files and names starting with '.' or '_', and
     does not enter subfolders unless ``recursive`` is set.  The columns are
     renamed to the listing schema (``modification_time``).  A file whose bytes
     cannot be read fails the query, or is left out with ``skip_unreadable``.
+    Spark plans a task for every few dozen files, however small they are; with
+    ``small_files``, up to sixteen such tasks become one where there are many.
     """
     reader = spark.read.format("binaryFile").option("ignoreCorruptFiles", skip_unreadable)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(path).withColumnRenamed("modificationTime",
-                                               "modification_time")
+    files = reader.load(path).withColumnRenamed("modificationTime",
+                                                "modification_time")
+    if not small_files:
+        return files
+    tasks = files.rdd.getNumPartitions()
+    return files.coalesce(max(4 * spark.sparkContext.defaultParallelism, -(-tasks // 16)))
 
 
 def directory_files(listing: DataFrame, folder: str) -> DataFrame:

@@ -50,6 +50,20 @@ def test_glob_filter_and_no_recursion(spark, scratch):
     assert got == ["a.dcm"]
 
 
+def test_many_small_files_share_tasks(spark, scratch):
+    for i in range(70):
+        with open(os.path.join(scratch, f"{i}.dcm"), "wb") as f:
+            f.write(bytes([i]))
+    size = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(size, "1")  # a task for every file
+    try:
+        found = files.scan_binary_files(spark, scratch, small_files=True)
+        assert found.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+        assert sorted(r.content for r in found.collect()) == [bytes([i]) for i in range(70)]
+    finally:
+        spark.conf.unset(size)
+
+
 def test_mostly_repeated_paths_leave_one_row_each(spark, scratch):
     """Over 1024 rows a file, so that files have several blocks of masks."""
     rows = spark.range(0, 20_000, 1, 2).selectExpr(
