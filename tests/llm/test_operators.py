@@ -147,6 +147,17 @@ def test_packed_sequences_hold_every_document(spark, docs, none):
     assert packing.pack_sequences(none, tokenizer_json()).count() == 0
 
 
+def test_a_lot_of_many_sequences_keeps_every_piece(spark):
+    pieces = spark.range(4 * packing.SEQUENCES).selectExpr(
+        "id row_key", "id doc_id", "0 piece", "20 + id * 7 % 30 length").selectExpr(
+        "*", "transform(sequence(1, length), i -> int(doc_id * 100 + i)) ids")
+    rows = packing.packed_sequences(pieces, 64).collect()
+    placed = {p.doc_id: r.ids[p.offset:p.offset + p.length] for r in rows for p in r.pieces}
+    assert placed == {r.doc_id: r.ids for r in pieces.collect()}
+    assert packing.SEQUENCES < len(rows) == len({r.sequence_id for r in rows})
+    assert all(len(r.ids) == sum(p.length for p in r.pieces) <= 64 for r in rows)
+
+
 def test_pipeline_ends_in_sequences_with_their_tokens(spark, docs):
     encoder = TextEncoder(tokenizer_json())
     whole = {(doc, encoder.whole(text or "") + bytes(4)) for doc, text, *_ in ROWS}
